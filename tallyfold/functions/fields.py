@@ -46,37 +46,44 @@ def metadata_field(key: Column) -> Column:
     return F.concat(F.lit(METADATA_PREFIX), key)
 
 
+def unjoined(joined: Column | str) -> Column:
+    """Flattened names or types, which come joined by dots, as an array."""
+    return F.split(joined, r"\.")
+
+
+def entries(flattened: str) -> Column:
+    """A column of ``names``, ``types`` and ``texts`` as an array of ``name``, ``type`` and ``text``."""
+    texts = F.col(f"{flattened}.texts")
+    names, types = unjoined(f"{flattened}.names"), unjoined(f"{flattened}.types")
+    return F.slice(F.arrays_zip(names.alias("name"), types.alias("type"), texts.alias("text")), 1, F.size(texts))
+
+
 def with_values(fields: Column) -> Column:
     """The entries of a field array that are neither null nor an object."""
     return F.filter(fields, lambda field: field["text"].isNotNull())
 
 
-def shared_type(value_type: Column) -> Column:
-    """Aggregate: the narrowest type that all of a name's values fit.
+def shared_type(value_type: str) -> Column:
+    """Aggregate over a column of types: the narrowest type that all of a name's values fit.
 
     A name with nothing but nulls is a string, unless it also holds objects; then it is no field, and the
-    result is null. The types seen are gathered as bits, which keeps this a hash aggregate.
+    result is null.
     """
-    types = (*VALUELESS_TYPES, *NUMBER_TYPES, "boolean", "array", "string")
 
-    def bits(*names: str) -> int:
-        return sum(1 << types.index(name) for name in names)
-
-    position = F.find_in_set(value_type, F.lit(",".join(types))) - 1
-    seen = F.bit_or(F.call_function("shiftleft", F.lit(1), position))
-
-    def nothing_but(*names: str) -> Column:
-        return seen.bitwiseAND(~bits(*VALUELESS_TYPES, *names)) == 0
-
-    return (
-        F.when(seen == bits("null"), "string")
-        .when(nothing_but(), None)
-        .when(nothing_but("bigint"), "bigint")
-        .when(nothing_but(*INTEGER_TYPES), "decimal")
-        .when(nothing_but(*NUMBER_TYPES), "double")
-        .when(nothing_but("boolean"), "boolean")
-        .when(nothing_but("array"), "array")
-        .otherwise("string")
+    def nothing_but(*types: str) -> str:
+        return f"every({value_type} IN {(*VALUELESS_TYPES, *types)})"
+
+    return F.expr(
+        f"""CASE
+            WHEN every({value_type} = 'null') THEN 'string'
+            WHEN {nothing_but()} THEN NULL
+            WHEN {nothing_but("bigint")} THEN 'bigint'
+            WHEN {nothing_but(*INTEGER_TYPES)} THEN 'decimal'
+            WHEN {nothing_but(*NUMBER_TYPES)} THEN 'double'
+            WHEN {nothing_but("boolean")} THEN 'boolean'
+            WHEN {nothing_but("array")} THEN 'array'
+            ELSE 'string'
+        END"""
     )
 
 

@@ -11,6 +11,7 @@ import math
 import re
 import sys
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -20,11 +21,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tallyfold.functions.numbers import NUMERIC_TEXT
+
 # These functions travel with each task, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_VALUE = [("type", pa.string()), ("text", pa.string())]
-_FIELD = [("name", pa.string()), *_VALUE]
+_NUMERIC_TEXT = re.compile(NUMERIC_TEXT)
 _SURROGATE_ESCAPE = re.compile(rb"\\u[dD][89a-fA-F]")
 _ROWS_AT_A_TIME = 256
 
@@ -66,6 +68,19 @@ def _describe(value) -> tuple[str, str | None]:
     return "boolean" if kind is bool else "array", _compact(value)
 
 
+def _describe_free_form(value) -> tuple[str, str | None]:
+    """Whatever spells a finite number is a double, as for ``parse_number``; other values are strings."""
+    kind, text = _describe(value)
+    if text is None:
+        return kind, None
+    if spelled := _NUMERIC_TEXT.fullmatch(text):
+        with suppress(OverflowError):
+            number = float(spelled[1]) if spelled[1] else float.fromhex(spelled[2])
+            if math.isfinite(number):
+                return _describe(number)
+    return "string", text
+
+
 def value_at(*path: str) -> Part:
     """``type`` and ``text`` of the value under a path of keys; the type is ``null`` if there is none."""
 
@@ -74,36 +89,41 @@ def value_at(*path: str) -> Part:
             value = value.get(key) if type(value) is dict else None
         return _describe(value)
 
-    return Part(pa.struct(_VALUE), take)
+    return Part(pa.struct({"type": pa.string(), "text": pa.string()}), take)
 
 
-def flattened(untyped_under: str, with_paths: bool = False) -> Part:
-    """``name``, ``type`` and ``text`` of every member at any depth, nulls and objects included.
+def flattened(free_form_key: str, with_paths: bool = False) -> Part:
+    """The ``names``, ``types`` and ``texts`` of all members at any depth, nulls and objects included.
 
-    Values below the top-level key ``untyped_under`` get the type ``untyped``. With paths there is one
-    entry per key ``path``. Without, there is one per name, and a value wins over a null or an object.
+    Names and types are joined by dots, which no name contains; as two strings they are cheap to copy,
+    hash and compare. With ``paths`` every key path is listed. Without, a name is listed once: a value wins
+    over a null or an object, a deeper one over a shallower, and a later one over an earlier.
     """
 
     def take(document):
-        found = {}
-        pending = [((), "", document)]
-        for path, prefix, members in pending:
-            untyped = path[:1] == (untyped_under,)
+        names, types, texts = [], [], []
+        objects = [((), "", document)]
+        for path, prefix, members in objects:
+            describe = _describe_free_form if path and path[0] == free_form_key else _describe
             for key, value in members.items():
                 name = prefix + key.replace(".", "_")
-                kind, text = _describe(value)
+                kind, text = describe(value)
                 if kind == "object":
-                    pending.append(((*path, key), name + "_", value))
-                elif untyped and text is not None:
-                    kind = "untyped"
-                if with_paths:
-                    found[path, key] = name, kind, text, [*path, key]
-                elif text is not None or name not in found:
-                    found[name] = name, kind, text
-        return list(found.values())
-
-    members = [*_FIELD, ("path", pa.list_(pa.string()))] if with_paths else _FIELD
-    return Part(pa.list_(pa.struct(members)), take)
+                    objects.append(((*path, key), name + "_", value))
+                names.append(name)
+                types.append(kind)
+                texts.append(text)
+        if with_paths:
+            return ".".join(names), ".".join(types), texts, [[*path, key] for path, _, keys in objects for key in keys]
+        if len(set(names)) < len(names):
+            kept = {names[at]: at for at in sorted(range(len(names)), key=lambda at: texts[at] is not None)}
+            names, types, texts = ([column[at] for at in kept.values()] for column in (names, types, texts))
+        return ".".join(names), ".".join(types), texts
+
+    columns = {"names": pa.string(), "types": pa.string(), "texts": pa.list_(pa.string())}
+    if with_paths:
+        columns["paths"] = pa.list_(pa.list_(pa.string()))
+    return Part(pa.struct(columns), take)
 
 
 COMPACT_TEXT = Part(pa.string(), _compact)

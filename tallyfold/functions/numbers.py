@@ -5,10 +5,10 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A Java floating-point literal: decimal, or hexadecimal with an exponent, and an optional type suffix.
-_DECIMAL = r"(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_HEXADECIMAL = r"0[xX](?:\p{XDigit}++\.?\p{XDigit}*+|\.\p{XDigit}++)[pP][+-]?\d++"
-_NUMERIC_TEXT = rf"^[\x00-\x20]*+[+-]?(?:{_DECIMAL}|{_HEXADECIMAL})[dDfF]?[\x00-\x20]*+\z"
+# A Java floating-point literal between blanks, as a pattern that Java and Python read alike.
+_DECIMAL = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_HEXADECIMAL = r"0[xX](?:[0-9a-fA-F]++\.?[0-9a-fA-F]*+|\.[0-9a-fA-F]++)[pP][+-]?[0-9]++"
+NUMERIC_TEXT = rf"[\x00-\x20]*+(?:([+-]?{_DECIMAL})|([+-]?{_HEXADECIMAL}))[dDfF]?[\x00-\x20]*+"
 
 
 def finite(number: Column) -> Column:
@@ -18,7 +18,7 @@ def finite(number: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite double that ``text`` spells (`` 7 ``, ``007``, ``7d``, ``0x1p3``), or null."""
-    return F.when(text.rlike(_NUMERIC_TEXT), finite(text.try_cast("double")))
+    return F.when(text.rlike(rf"^{NUMERIC_TEXT}\z"), finite(text.try_cast("double")))
 
 
 def double_text(number: Column) -> Column:

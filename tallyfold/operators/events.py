@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions import fields, geohash, json_text, times
-from tallyfold.functions.numbers import double_text, finite, parse_number
+from tallyfold.functions.numbers import finite
 
 ENVELOPE_LIST_KEY = "data"
 
@@ -45,21 +45,6 @@ def as_double(value: Column) -> Column:
     return F.when(value["type"].isin(*fields.NUMBER_TYPES), finite(value["text"].try_cast("double")))
 
 
-def _type_metadata(entries: Column) -> Column:
-    """Senders write metadata as text: what spells a number is a double, and the rest is a string."""
-
-    def typed(entry: Column) -> Column:
-        number = parse_number(entry["text"])
-        as_number = entry.withField("type", F.lit("double")).withField("text", double_text(number))
-        return (
-            F.when(entry["type"] != "untyped", entry)
-            .when(number.isNull(), entry.withField("type", F.lit("string")))
-            .otherwise(as_number)
-        )
-
-    return F.transform(entries, typed)
-
-
 PROJECT_ID = Member("project_id", json_text.value_at(fields.PROJECT_FIELD), as_digits)
 EVENT_DATE = Member("event_date", json_text.value_at(fields.TIME_FIELD), as_string)
 EVENT_TIME = Member("event_time", EVENT_DATE.part, lambda value: times.event_time(value["text"]))
@@ -71,8 +56,8 @@ IP_ADDRESS = Member("ip_address", json_text.value_at("IPAddress"), as_string)
 POSITION = (LATITUDE, LONGITUDE, IP_ADDRESS)
 EVENT_JSON = Member("event_json", json_text.COMPACT_TEXT)
 MEMBER_COUNT = Member("members", json_text.MEMBER_COUNT)
-FIELDS = Member("fields", json_text.flattened(fields.METADATA_KEY), _type_metadata)
-FIELDS_BY_PATH = Member("fields", json_text.flattened(fields.METADATA_KEY, with_paths=True), _type_metadata)
+FIELDS = Member("fields", json_text.flattened(fields.METADATA_KEY))
+FIELDS_BY_PATH = Member("fields", json_text.flattened(fields.METADATA_KEY, with_paths=True))
 
 
 def _parts(members: tuple[Member, ...]) -> dict[str, json_text.Part]:
@@ -100,19 +85,16 @@ def unwrap(records: DataFrame, *members: Member) -> DataFrame:
     list) and ``malformed``.
     """
     envelope = json_text.decode_list(F.col("payload"), ENVELOPE_LIST_KEY, _parts(members))
-    elements = F.col("_envelope.elements")
-    kind = (
-        F.when(F.isnull("_envelope"), "malformed")
-        .when(elements.isNull(), "other")
-        .when(F.col("_envelope.wrapped"), "wrapped")
-        .otherwise("bare")
-    )
-    return records.withColumn("_envelope", envelope).withColumns(
-        {
-            "kind": kind,
-            "elements": F.coalesce(F.array_size(elements), F.lit(0)),
-            "events": F.coalesce(F.array_size(F.array_compact(elements)), F.lit(0)),
-        }
+    return records.withColumn("_envelope", envelope).selectExpr(
+        "*",
+        """CASE
+            WHEN _envelope IS NULL THEN 'malformed'
+            WHEN _envelope.elements IS NULL THEN 'other'
+            WHEN _envelope.wrapped THEN 'wrapped'
+            ELSE 'bare'
+        END AS kind""",
+        "coalesce(array_size(_envelope.elements), 0) AS elements",
+        "coalesce(array_size(array_compact(_envelope.elements)), 0) AS events",
     )
 
 

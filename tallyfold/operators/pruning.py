@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfold.functions.fields import entries
 from tallyfold.operators.skew import Lookup
 from tallyfold.workspace import materialize
 
@@ -20,7 +21,8 @@ def prune_dimensions(dimensioned: DataFrame, dimensions: DataFrame) -> DataFrame
 
     All projects take a step together, in one exact distinct count over their groups and candidates.
     """
-    groups = materialize(dimensioned.groupBy("project_id", "bucket_start", "dimensions").count(), "groups")
+    groups = dimensioned.groupBy("project_id", "bucket_start", "dimensions").count()
+    groups = materialize(groups.withColumn("dimensions", entries("dimensions")), "groups")
     sizes = groups.groupBy("project_id").agg(F.sum("count").alias("events"), F.count("*").alias("rollup_rows"))
     texts = (
         groups.select("project_id", F.inline("dimensions"))

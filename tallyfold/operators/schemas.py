@@ -20,7 +20,7 @@ PER_PROJECT_DAY = ("project_id", "arrival_day")
 
 
 def layout() -> Column:
-    return F.struct(F.col("fields.name").alias("names"), F.col("fields.type").alias("types"))
+    return F.struct("fields.names", "fields.types")
 
 
 def count_layouts(events: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -32,8 +32,9 @@ def count_layouts(events: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def layout_fields(layouts: DataFrame) -> DataFrame:
     """One row per field of each layout: its ``position`` from 0, ``field_name`` and ``value_type``."""
-    named = layouts.select("*", F.posexplode("layout.names").alias("position", "field_name"))
-    return named.withColumn("value_type", F.get("layout.types", "position"))
+    typed = layouts.withColumn("_types", fields.unjoined("layout.types"))
+    named = typed.select("*", F.posexplode(fields.unjoined("layout.names")).alias("position", "field_name"))
+    return named.withColumn("value_type", F.get("_types", "position")).drop("_types")
 
 
 def sightings(layouts: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -47,7 +48,7 @@ def sightings(layouts: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def infer(seen: DataFrame, scope: Sequence[str], *aggregates: Column) -> DataFrame:
     """The ``field_name`` and ``field_type`` rows that sightings add up to, with any further aggregates."""
-    field_type = fields.shared_type(F.col("value_type")).alias("field_type")
+    field_type = fields.shared_type("value_type").alias("field_type")
     return seen.groupBy(*scope, "field_name").agg(field_type, *aggregates).where("field_type IS NOT NULL")
 
 
@@ -58,25 +59,29 @@ def pin(seen: DataFrame, batch_seconds: int = times.BATCH_SECONDS) -> DataFrame:
     return infer(batched.withColumn("rank", batch_rank).where("rank = 1"), [*PER_PROJECT_DAY, "pinned_at"])
 
 
-def with_roles(schema: DataFrame, projects: Projects) -> DataFrame:
-    """The fields that a roll-up sees, each with its ``field_role``. Geohash is added, and replaces any sent."""
-    name, field_type = F.col("field_name"), F.col("field_type")
-    own = F.struct(name, field_type)
-    location = F.struct(F.lit(fields.GEOHASH_FIELD).alias("field_name"), F.lit("string").alias("field_type"))
-    # Every schema has the routing field exactly once, so its row brings Geohash along.
-    brought = F.when(name == fields.PROJECT_FIELD, F.array(own, location)).when(name != fields.GEOHASH_FIELD, F.array(own))
-    scope = [column for column in schema.columns if column not in ("field_name", "field_type")]
-    complete = projects.route(schema.select(*scope, F.inline(brought)), "metric_keys")
-    return complete.withColumn("field_role", fields.role(name, field_type, F.col("metric_keys"))).drop("metric_keys")
+def with_roles(schema: DataFrame, projects: Projects, *settings: str) -> DataFrame:
+    """The fields that a roll-up sees, each with its ``field_role`` and any of its project's ``settings``.
+
+    Geohash is added, and replaces any that was sent. Every schema has the routing field exactly once, so
+    that field's row brings it along.
+    """
+    complete = schema.where(f"field_name != '{fields.GEOHASH_FIELD}'").selectExpr(
+        "* EXCEPT (field_name, field_type)",
+        f"""inline(slice(
+            array((field_name, field_type), ('{fields.GEOHASH_FIELD}' AS field_name, 'string' AS field_type)),
+            1, if(field_name = '{fields.PROJECT_FIELD}', 2, 1)
+        ))""",
+    )
+    role = fields.role(F.col("field_name"), F.col("field_type"), F.col("metric_keys"))
+    return projects.route(complete, "metric_keys", *settings).withColumn("field_role", role).drop("metric_keys")
 
 
 def read_under(events: DataFrame, schema: DataFrame, scope: Sequence[str]) -> DataFrame:
     """One row per event and field of its schema; ``field_text`` is null where no value fits."""
-    joined = Lookup(schema, scope).join(events.withColumn("_names", F.col("fields.name")))
-    found = joined.withColumn("_value", F.expr("get(fields, int(array_position(_names, field_name)) - 1)"))
-    value_type, field_type, text = F.col("_value.type"), F.col("field_type"), F.col("_value.text")
+    listed = events.withColumns({"_names": fields.unjoined("fields.names"), "_types": fields.unjoined("fields.types")})
+    found = Lookup(schema, scope).join(listed).withColumn("_at", F.expr("int(array_position(_names, field_name)) - 1"))
+    value_type, text, field_type = F.get("_types", "_at"), F.get("fields.texts", "_at"), F.col("field_type")
     widened = (field_type == "double") & (value_type != "double")
     converted = F.when(widened, double_text(finite(text.try_cast("double")))).otherwise(text)
-    return found.withColumn("field_text", F.when(fields.fits(value_type, field_type), converted)).drop(
-        "_names", "_value", "fields"
-    )
+    read = found.withColumn("field_text", F.when(fields.fits(value_type, field_type), converted))
+    return read.drop("_names", "_types", "_at", "fields")

@@ -16,16 +16,16 @@ _ROW_OVERHEAD_BYTES = 64
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few partitions; leave large scans as they are."""
+    """Deal a small scan out to all cores before costly work on its rows; leave a large one as it is.
+
+    Spark cuts a small input into one split per core, but a few row groups fill only a few of them.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < 2 * cores else rows
 
 
 def _measured_bytes(rows: DataFrame) -> int:
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    return rows.agg(F.sum(row_bytes)).collect()[0][0] or 0
+    return rows.selectExpr(f"sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES})").collect()[0][0] or 0
 
 
 class Lookup:

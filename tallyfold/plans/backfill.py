@@ -27,12 +27,11 @@ def rebuild_targets(
     once, and a day's schema comes from all of its events, so nothing is lost to pinning.
     """
     records = spark.read.schema(SCHEMAS["archive_records"]).parquet(backup).dropDuplicates(["record_id"])
-    decoded = events.with_arrival_day(events.decode_records(records, *rollup.MEMBERS))
-    with rollup.inferred(decoded, projects, PER_PROJECT_DAY) as (dimensioned, _):
+    decoded = events.with_batch(events.with_arrival_day(events.decode_records(records, *rollup.MEMBERS)))
+    with rollup.inferred_reading(decoded, projects, PER_PROJECT_DAY) as read:
         malformed = decoded.where("kind = 'malformed'").select(*records.columns, "arrival_day")
         replace_partitions(clustered(malformed, ["arrival_day"]), quarantine, ["arrival_day"])
-        located = addresses.locate(events.with_batch(dimensioned))
-        store.replace(rollup.roll_up(located, projects, [*PER_PROJECT_DAY, "batch_start"]))
+        store.replace(rollup.roll_up(read, addresses, "batch_start"))
 
 
 def backfill_rollup_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions import fields
 from tallyfold.functions.numbers import double_text, parse_number
 from tallyfold.functions.statistics import most_frequent
+from tallyfold.operators import schemas
 from tallyfold.operators.events import FIELDS, FIELDS_BY_PATH, PROJECT_ID, with_arrival_day, with_batch, with_project
 from tallyfold.operators.metadata import metadata_entries
 from tallyfold.plans import inputs
@@ -41,10 +42,15 @@ def metadata_key_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten JSON events of any shape into one row per non-null leaf."""
-    leaves = inputs.logged_events(spark, data_dir, FIELDS_BY_PATH).select("line_id", F.inline("fields"))
-    return leaves.where("text IS NOT NULL").selectExpr(
-        "line_id", "name AS field_name", "size(path) AS depth", "type AS field_type", "text AS field_text"
+    events = inputs.logged_events(spark, data_dir, FIELDS_BY_PATH).withColumn("layout", schemas.layout())
+    members = schemas.layout_fields(events).selectExpr(
+        "line_id",
+        "field_name",
+        "size(fields.paths[position]) AS depth",
+        "value_type AS field_type",
+        "fields.texts[position] AS field_text",
     )
+    return members.where("field_text IS NOT NULL")
 
 
 def field_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,23 +60,27 @@ def field_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     ASCII case) or ``object_and_value`` (its path holds an object in other events).
     """
     events = with_project(inputs.logged_events(spark, data_dir, PROJECT_ID, FIELDS_BY_PATH))
-    outline = "transform(fields, f -> struct(f.name, f.path, f.type = 'object' AS is_object, isnotnull(f.text) AS valued))"
-    outlines = events.groupBy("project_id", F.expr(outline).alias("outline")).agg(
+    layouts = events.groupBy("project_id", schemas.layout().alias("layout"), "fields.paths").agg(
         F.count("*").alias("events"), F.min("line_id").alias("line_id")
     )
     # An event counts once for a name, at the first of its paths that has a value.
-    members = (
-        outlines.withColumn("valued_names", F.expr("transform(outline, f -> if(f.valued, f.name, NULL))"))
-        .select("*", F.posexplode("outline").alias("index", "member"))
-        .selectExpr("*", "member.*", "array_position(valued_names, member.name) = index + 1 AS counts")
+    valued_names = F.zip_with(
+        fields.unjoined("layout.names"),
+        fields.unjoined("layout.types"),
+        lambda name, value_type: F.when(fields.holds_value(value_type), name),
     )
-    paths = members.groupBy("project_id", "name", "path").agg(
+    members = schemas.layout_fields(layouts.withColumn("valued_names", valued_names)).selectExpr(
+        "*",
+        "valued_names[position] IS NOT NULL AS valued",
+        "array_position(valued_names, field_name) = position + 1 AS counts",
+    )
+    paths = members.groupBy("project_id", "field_name", F.get("paths", "position")).agg(
         F.expr("any(valued) AS valued"),
-        F.expr("any(is_object) AS is_object"),
+        F.expr("any(value_type = 'object') AS is_object"),
         F.expr("sum(events) FILTER (WHERE counts) AS events"),
         F.expr("min(line_id) FILTER (WHERE valued) AS line_id"),
     )
-    names = paths.where("valued").groupBy("project_id", F.col("name").alias("field_name")).agg(
+    names = paths.where("valued").groupBy("project_id", "field_name").agg(
         F.expr("count(*) > 1 AS same_name"),
         F.expr("any(is_object) AS object_and_value"),
         F.sum("events").alias("events"),
@@ -86,7 +96,7 @@ def field_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_noise_fields(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Strip positions, addresses, installation ids and processing stamps, and write the flat ``events``."""
     output = output or new_folder(spark, "denoised")
-    events = inputs.logged_events(spark, data_dir, FIELDS).withColumn("sent", fields.with_values(F.col("fields")))
+    events = inputs.logged_events(spark, data_dir, FIELDS).withColumn("sent", fields.with_values(fields.entries("fields")))
     kept = events.withColumn("fields", F.filter("sent", lambda field: ~fields.is_noise(field["name"])))
     cleaned = kept.selectExpr("line_id", "arrived_at", "fields", "size(sent) - size(fields) AS dropped")
     return saved(cleaned, f"{output}/events").selectExpr(
@@ -102,7 +112,7 @@ def required_fields_check(spark: SparkSession, data_dir: str) -> DataFrame:
     needs = inputs.projects(spark, data_dir).route(events, "metric_keys").withColumn(
         "required", F.concat(F.lit(list(ALWAYS_REQUIRED)), configured)
     )
-    checks = needs.withColumn("missing", F.array_except("required", fields.with_values(F.col("fields"))["name"]))
+    checks = needs.withColumn("missing", F.array_except("required", fields.with_values(fields.entries("fields"))["name"]))
     batches = checks.withColumn("field_name", F.explode("required")).groupBy(*keys, "batch_start").agg(
         F.count("*").alias("events"), F.expr("count_if(array_contains(missing, field_name)) AS events_missing")
     )

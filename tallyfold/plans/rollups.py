@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions import fields
 from tallyfold.functions.statistics import merge_summaries, summarize
-from tallyfold.operators import rollup, schemas
+from tallyfold.operators import rollup
 from tallyfold.operators.columns import declare_columns
 from tallyfold.operators.events import EVENT_TIME, FIELDS, LATENCY, PROJECT_ID, bucketed, record_events, with_batch
 from tallyfold.operators.pruning import prune_dimensions
@@ -25,10 +25,10 @@ def rollup_dynamic(spark: SparkSession, data_dir: str, output: str | None = None
     output = output or new_folder(spark, "rollups")
     projects = inputs.projects(spark, data_dir)
     events = inputs.logged_events(spark, data_dir, *rollup.MEMBERS)
-    with rollup.inferred(events, projects, PER_PROJECT) as (dimensioned, schema):
-        documents = rollup.roll_up(inputs.address_index(spark, data_dir).locate(dimensioned), projects, PER_PROJECT)
+    with rollup.inferred_reading(events, projects, PER_PROJECT) as read:
+        documents = rollup.roll_up(read, inputs.address_index(spark, data_dir))
         documents = saved(documents, f"{output}/rollups", PER_PROJECT)
-        roles = saved(schemas.with_roles(schema, projects), f"{output}/schemas")
+        roles = saved(read.schema.select("project_id", "field_name", "field_type", "field_role"), f"{output}/schemas")
 
     metrics = Lookup(roles.where("field_role = 'metric'").selectExpr("project_id", "field_name AS metric"), PER_PROJECT)
     cells = metrics.join(documents.withColumn("dims", rollup.dimension_label())).withColumn(
@@ -51,16 +51,17 @@ def project_rollup_wide(spark: SparkSession, data_dir: str, output: str | None =
     output = output or new_folder(spark, "wide-rollups")
     projects = inputs.projects(spark, data_dir)
     events = record_events(inputs.records(spark, data_dir), *rollup.MEMBERS)
-    with rollup.inferred(events, projects, PER_PROJECT) as (dimensioned, schema):
-        documents = rollup.roll_up(inputs.address_index(spark, data_dir).locate(dimensioned), projects, PER_PROJECT)
-        tables = write_wide_tables(documents, declare_columns(schema, projects, PER_PROJECT), output)
+    with rollup.inferred_reading(events, projects, PER_PROJECT) as read:
+        documents = rollup.roll_up(read, inputs.address_index(spark, data_dir))
+        tables = write_wide_tables(documents, declare_columns(read.schema, projects, PER_PROJECT), output)
     return stack_tables(spark, list(tables.values()))
 
 
 def rollup_configured_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll up latency by only the dimensions that a project lists, so that stray fields cannot multiply rows."""
     events = bucketed(inputs.logged_events(spark, data_dir, PROJECT_ID, EVENT_TIME, LATENCY, FIELDS))
-    listed = F.expr("filter(fields, f -> f.text IS NOT NULL AND array_contains(dimension_names, f.name))")
+    sent = fields.with_values(fields.entries("fields"))
+    listed = F.filter(sent, lambda field: F.array_contains("dimension_names", field["name"]))
     return (
         inputs.projects(spark, data_dir)
         .route(events, "dimension_names")
@@ -74,9 +75,9 @@ def rollup_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much the roll-up shrinks each project, and what merging across batches would add."""
     projects = inputs.projects(spark, data_dir)
     events = inputs.logged_events(spark, data_dir, *rollup.MEMBERS)
-    with rollup.inferred(events, projects, PER_PROJECT) as (dimensioned, _):
+    with rollup.inferred_reading(events, projects, PER_PROJECT) as read:
         groups = (
-            with_batch(inputs.address_index(spark, data_dir).locate(dimensioned))
+            with_batch(inputs.address_index(spark, data_dir).locate(read.events))
             .groupBy("project_id", "bucket_start", "geohash", "dimensions")
             .agg(F.count("*").alias("events"), F.count_distinct("batch_start").alias("batches"))
         )
@@ -94,8 +95,8 @@ def dimension_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, step by step, the dimensions that a project must give up to halve its rows."""
     projects = inputs.projects(spark, data_dir)
     events = inputs.logged_events(spark, data_dir, PROJECT_ID, EVENT_TIME, FIELDS)
-    with rollup.inferred(events, projects, PER_PROJECT) as (dimensioned, schema):
-        dimensions = schemas.with_roles(schema, projects).where(
+    with rollup.inferred_reading(events, projects, PER_PROJECT) as read:
+        dimensions = read.schema.where(
             (F.col("field_role") == "dimension") & (F.col("field_name") != fields.GEOHASH_FIELD)
         )
-        return prune_dimensions(dimensioned, dimensions.select("project_id", "field_name"))
+        return prune_dimensions(read.events, dimensions.select("project_id", "field_name"))

@@ -1,7 +1,8 @@
 """Plain file tables."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,18 @@ from pyspark.sql.types import StructType
 from tallyfold.files import Files
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    row_type = f"struct<{schema}>" if isinstance(schema, str) else schema.toNullable()
+    return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
+
+
 def read_table(
     spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """Read a table under its declared schema; one that was never written is empty."""
     if Files(spark).exists(path):
         return spark.read.load(path, file_format, schema, **options)
-    row_type = f"struct<{schema}>" if isinstance(schema, str) else schema.toNullable()
-    return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
+    return no_rows(spark, schema)
 
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -55,15 +60,28 @@ class StreamTable:
     schema: str
     partition_by: tuple[str, ...] = ()
 
+    @cached_property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).fieldNames()
+
     def append(self, rows: DataFrame, output: str, micro_batch: int) -> None:
-        columns = StructType.fromDDL(self.schema).fieldNames()
-        numbered = rows.select(*columns, F.lit(micro_batch).alias("micro_batch"))
+        numbered = rows.select(*self.columns, F.lit(micro_batch).alias("micro_batch"))
         replace_partitions(numbered, f"{output}/{self.name}", [*self.partition_by, "micro_batch"])
 
-    def read(self, spark: SparkSession, output: str, before: int | None = None) -> DataFrame:
-        """All rows, or those that micro-batches ``before`` the given one wrote."""
-        rows = read_table(spark, f"{output}/{self.name}", f"{self.schema}, micro_batch bigint")
-        return (rows if before is None else rows.where(f"micro_batch < {before}")).drop("micro_batch")
+    def read(
+        self, spark: SparkSession, output: str, before: int | None = None, only: Collection[str] | None = None
+    ) -> DataFrame:
+        """All rows, or those that micro-batches ``before`` the given one wrote.
+
+        With ``only``, just those values of the first partition column are listed and read.
+        """
+        path, schema = f"{output}/{self.name}", f"{self.schema}, micro_batch bigint"
+        if only is None:
+            rows = read_table(spark, path, schema)
+        else:
+            folders = [f"{path}/{name}" for name in Files(spark).folders_in(path) if name.partition("=")[2] in only]
+            rows = spark.read.load(folders, "parquet", schema, basePath=path) if folders else no_rows(spark, schema)
+        return (rows if before is None else rows.where(f"micro_batch < {before}")).select(self.columns)
 
 
 @dataclass(frozen=True)

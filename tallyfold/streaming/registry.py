@@ -12,9 +12,12 @@ from tallyfold.operators.schemas import PER_PROJECT_DAY
 from tallyfold.operators.skew import spread
 from tallyfold.sinks.tables import StreamTable
 from tallyfold.streaming.runs import Run
+from tallyfold.workspace import cached
 
 SCHEMA_REGISTRY = StreamTable(
-    "schemas", "project_id string, arrival_day date, field_name string, field_type string, pinned_at timestamp_ntz"
+    "schemas",
+    "project_id string, arrival_day date, field_name string, field_type string, pinned_at timestamp_ntz",
+    partition_by=("arrival_day",),
 )
 ANNOUNCEMENTS = StreamTable(
     "announcements",
@@ -24,20 +27,26 @@ ANNOUNCEMENTS = StreamTable(
 
 def register_schemas(
     layouts: DataFrame, output: str, micro_batch: int, batch_seconds: int = times.BATCH_SECONDS
-) -> None:
-    """Pin the schema of each project and arrival day in ``layouts`` that the registry does not have yet."""
-    known = SCHEMA_REGISTRY.read(layouts.sparkSession, output, before=micro_batch)
+) -> DataFrame:
+    """Pin the schema of each project and arrival day in ``layouts`` that the registry does not have yet.
+
+    Returns the schemas in force on those days. Other days' folders are not even listed.
+    """
+    spark = layouts.sparkSession
+    days = layouts.agg(F.collect_set(F.col("arrival_day").cast("string"))).collect()[0][0]
+    known = SCHEMA_REGISTRY.read(spark, output, before=micro_batch, only=days)
     fresh = layouts.join(known, list(PER_PROJECT_DAY), "left_anti")
-    pinned = schemas.pin(schemas.sightings(fresh, PER_PROJECT_DAY), batch_seconds)
-    SCHEMA_REGISTRY.append(pinned, output, micro_batch)
+    SCHEMA_REGISTRY.append(schemas.pin(schemas.layout_fields(fresh), batch_seconds), output, micro_batch)
+    return SCHEMA_REGISTRY.read(spark, output, only=days)
 
 
 def start_schema_registry(lines: DataFrame, projects: Projects, run: Run) -> StreamingQuery:
     """Keep ``SCHEMA_REGISTRY`` up to date from a stream of event lines."""
 
     def register(batch: DataFrame, micro_batch: int) -> None:
-        events = with_arrival_day(projects.route(line_events(spread(batch), PROJECT_ID, FIELDS)))
-        register_schemas(schemas.count_layouts(events, PER_PROJECT_DAY), run.output, micro_batch)
+        events = with_arrival_day(line_events(spread(batch), PROJECT_ID, FIELDS))
+        with cached(projects.route(schemas.count_layouts(events, PER_PROJECT_DAY))) as layouts:
+            register_schemas(layouts, run.output, micro_batch)
 
     return run.each_micro_batch(lines, register)
 
