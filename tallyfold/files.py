@@ -73,3 +73,9 @@ class Scratch:
 
     def discard(self) -> None:
         self._system.delete(self._located, True)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.discard()

@@ -15,7 +15,7 @@ _PREFIX_LENGTH = r"^[^/]*/(0|[1-9]\d{0,2})\z"
 
 def ipv4_number(text: Column) -> Column:
     """A dotted quad without leading zeros as an unsigned 32-bit number."""
-    octets = F.split(text, r"\.").cast("array<bigint>")
+    octets = [F.substring_index(F.substring_index(text, ".", place), ".", -1).cast("bigint") for place in (1, 2, 3, 4)]
     number = F.shiftleft(octets[0], 24) + F.shiftleft(octets[1], 16) + F.shiftleft(octets[2], 8) + octets[3]
     return F.when(text.rlike(_IPV4), number)
 

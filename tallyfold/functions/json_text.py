@@ -11,7 +11,6 @@ import math
 import re
 import sys
 from collections.abc import Callable, Mapping
-from contextlib import suppress
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -68,16 +67,15 @@ def _describe(value) -> tuple[str, str | None]:
     return "boolean" if kind is bool else "array", _compact(value)
 
 
-def _describe_free_form(value) -> tuple[str, str | None]:
+def _describe_free_form(text: str) -> tuple[str, str]:
     """Whatever spells a finite number is a double, as for ``parse_number``; other values are strings."""
-    kind, text = _describe(value)
-    if text is None:
-        return kind, None
     if spelled := _NUMERIC_TEXT.fullmatch(text):
-        with suppress(OverflowError):
+        try:
             number = float(spelled[1]) if spelled[1] else float.fromhex(spelled[2])
-            if math.isfinite(number):
-                return _describe(number)
+        except OverflowError:
+            number = math.inf
+        if math.isfinite(number):
+            return _describe(number)
     return "string", text
 
 
@@ -104,12 +102,14 @@ def flattened(free_form_key: str, with_paths: bool = False) -> Part:
         names, types, texts = [], [], []
         objects = [((), "", document)]
         for path, prefix, members in objects:
-            describe = _describe_free_form if path and path[0] == free_form_key else _describe
+            is_free_form = path[:1] == (free_form_key,)
             for key, value in members.items():
                 name = prefix + key.replace(".", "_")
-                kind, text = describe(value)
+                kind, text = ("string", value) if type(value) is str else _describe(value)
                 if kind == "object":
                     objects.append(((*path, key), name + "_", value))
+                elif is_free_form and text is not None:
+                    kind, text = _describe_free_form(text)
                 names.append(name)
                 types.append(kind)
                 texts.append(text)
@@ -134,6 +134,8 @@ def _decoding(convert: Callable, arrow_type: pa.DataType, *texts: Column) -> Col
     """Apply ``convert`` to the JSON values of ``texts``; null where one is not strict UTF-8 JSON."""
 
     def decode_json(*batch: pa.Array) -> pa.Array:
+        # JSON integers have no size limit, but Python refuses to convert very long ones by default.
+        sys.set_int_max_str_digits(0)
         decoder = json.JSONDecoder(parse_float=_finite, parse_constant=_refuse)
 
         def parse(raw: bytes | None):

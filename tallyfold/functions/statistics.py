@@ -12,6 +12,11 @@ DEFAULT_AGGREGATIONS = ("min", "max", "avg", "sum", "count")
 DISTINCT_AGGREGATION = "approx_count_distinct"
 KNOWN_AGGREGATIONS = (*DEFAULT_AGGREGATIONS, DISTINCT_AGGREGATION)
 
+# Relative standard errors of distinct counts. The loose one, for the users and targets that every roll-up
+# row has, takes 56 bytes per group instead of 416.
+DISTINCT_ERROR = 0.05
+LOOSE_DISTINCT_ERROR = 0.15
+
 VALUE_STATISTICS = ("min_value", "max_value", "avg_value", "sum_value", "value_count")
 
 

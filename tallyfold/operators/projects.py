@@ -1,44 +1,44 @@
 """Routing events to the projects of a configuration, and checking what those projects ask for."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.fields import metadata_field
+from tallyfold.functions.fields import METADATA_PREFIX
 from tallyfold.functions.statistics import KNOWN_AGGREGATIONS
 from tallyfold.operators.skew import Lookup
 
+# The entries of ``metrics`` with the flattened field that each one reads. Their ``field_type`` plays no role.
+_REQUESTS = f"""transform(coalesce(metrics, array()), entry -> struct(
+    entry.field_name AS field_name,
+    entry.aggregation_type AS aggregation_type,
+    '{METADATA_PREFIX}' || entry.field_name AS source_field
+))"""
 
-def _metric_requests() -> Column:
-    """The entries of ``metrics`` without their ``field_type``, which plays no role."""
-    return F.arrays_zip(
-        F.col("metrics.field_name").alias("field_name"), F.col("metrics.aggregation_type").alias("aggregation_type")
-    )
-
-
-def _fault(request: Column) -> Column:
-    known = F.coalesce(request["aggregation_type"].isin(*KNOWN_AGGREGATIONS), F.lit(False))
-    return F.when(F.coalesce(request["field_name"], F.lit("")) == "", "no_field").when(~known, "unknown_aggregation")
+_FAULT = f"""CASE
+    WHEN coalesce(request.field_name, '') = '' THEN 'no_field'
+    WHEN coalesce(request.aggregation_type, '') NOT IN {KNOWN_AGGREGATIONS} THEN 'unknown_aggregation'
+END"""
 
 
 def check_metrics(projects: DataFrame) -> DataFrame:
     """One row per configured metric with its ``status``, and one at position 0 for a project without."""
-    requests = projects.select("project_id", "project_name", _metric_requests().alias("requests"))
-    entries = requests.select("*", F.posexplode_outer("requests").alias("index", "request"))
-    position = F.coalesce(F.col("index") + 1, F.lit(0))
-    status = F.coalesce(
-        F.when(position == 0, "no_metrics"),
-        _fault(F.col("request")),
-        F.when(F.array_position("requests", F.col("request")) < position, "repeated"),
-        F.lit("ok"),
-    )
-    return entries.select(
-        "project_id",
-        position.alias("metric_position"),
-        "project_name",
-        "request.field_name",
-        "request.aggregation_type",
-        F.when(status == "ok", metadata_field(F.col("request.field_name"))).alias("source_field"),
-        status.alias("status"),
+    status = f"""CASE
+        WHEN index IS NULL THEN 'no_metrics'
+        ELSE coalesce({_FAULT}, if(array_position(requests, request) <= index, 'repeated', 'ok'))
+    END"""
+    return (
+        projects.withColumn("requests", F.expr(_REQUESTS))
+        .select("*", F.posexplode_outer("requests").alias("index", "request"))
+        .withColumn("status", F.expr(status))
+        .selectExpr(
+            "project_id",
+            "coalesce(index + 1, 0) AS metric_position",
+            "project_name",
+            "request.field_name",
+            "request.aggregation_type",
+            "if(status = 'ok', request.source_field, NULL) AS source_field",
+            "status",
+        )
     )
 
 
@@ -49,26 +49,26 @@ class Projects:
 
     * ``dimension_names``: the fields that the project lists as its dimensions.
     * ``metric_keys``: every metadata key that its metrics name, even in a faulty entry.
-    * ``valid_metrics``: its distinct, usable ``(field_name, aggregation_type)`` pairs.
+    * ``valid_metrics``: its distinct, usable entries as ``field_name``, ``aggregation_type`` and ``source_field``.
     """
 
+    _SETTINGS = {
+        "dimension_names": "coalesce(dimensions, array())",
+        "metric_keys": "array_distinct(array_compact(coalesce(metrics.field_name, array())))",
+        "valid_metrics": f"array_distinct(filter({_REQUESTS}, request -> {_FAULT} IS NULL))",
+    }
+
     def __init__(self, projects: DataFrame):
-        settings = {
-            "dimension_names": F.col("dimensions"),
-            "metric_keys": F.array_distinct(F.array_compact("metrics.field_name")),
-            "valid_metrics": F.array_distinct(F.filter(_metric_requests(), lambda request: _fault(request).isNull())),
-        }
-        self._settings = list(settings)
-        columns = [F.coalesce(setting, F.array()).alias(name) for name, setting in settings.items()]
-        self._lookup = Lookup(projects.select("project_id", *columns), ["project_id"])
+        settings = (f"{setting} AS {name}" for name, setting in self._SETTINGS.items())
+        self._lookup = Lookup(projects.selectExpr("project_id", *settings), ["project_id"])
 
     def route(self, rows: DataFrame, *settings: str) -> DataFrame:
         """Keep the rows of configured projects, and add the named settings as columns."""
         if not settings:
             return self._lookup.join(rows, "left_semi")
-        return self._lookup.join(rows).drop(*(name for name in self._settings if name not in settings))
+        return self._lookup.join(rows).drop(*(name for name in self._SETTINGS if name not in settings))
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Keep all rows, and add ``is_configured``."""
         joined = self._lookup.join(rows, "left")
-        return joined.withColumn("is_configured", F.isnotnull("metric_keys")).drop(*self._settings)
+        return joined.withColumn("is_configured", F.isnotnull("metric_keys")).drop(*self._SETTINGS)

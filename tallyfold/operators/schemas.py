@@ -60,20 +60,24 @@ def pin(seen: DataFrame, batch_seconds: int = times.BATCH_SECONDS) -> DataFrame:
 
 
 def with_roles(schema: DataFrame, projects: Projects, *settings: str) -> DataFrame:
-    """The fields that a roll-up sees, each with its ``field_role`` and any of its project's ``settings``.
+    """Add each field's ``field_role``, and any of its project's ``settings``.
 
-    Geohash is added, and replaces any that was sent. Every schema has the routing field exactly once, so
-    that field's row brings it along.
+    A Geohash that was sent is left out, since the roll-up puts its own in that place.
     """
-    complete = schema.where(f"field_name != '{fields.GEOHASH_FIELD}'").selectExpr(
-        "* EXCEPT (field_name, field_type)",
-        f"""inline(slice(
-            array((field_name, field_type), ('{fields.GEOHASH_FIELD}' AS field_name, 'string' AS field_type)),
-            1, if(field_name = '{fields.PROJECT_FIELD}', 2, 1)
-        ))""",
-    )
+    sent = projects.route(schema.where(f"field_name != '{fields.GEOHASH_FIELD}'"), "metric_keys", *settings)
     role = fields.role(F.col("field_name"), F.col("field_type"), F.col("metric_keys"))
-    return projects.route(complete, "metric_keys", *settings).withColumn("field_role", role).drop("metric_keys")
+    return sent.withColumn("field_role", role).drop("metric_keys")
+
+
+def with_geohash_field(roles: DataFrame) -> DataFrame:
+    """Add the Geohash dimension to each schema. The routing field, which each has exactly once, brings it along."""
+    return roles.selectExpr(
+        "* EXCEPT (field_name, field_type, field_role)",
+        f"""stack(2,
+            field_name, field_type, field_role,
+            if(field_role = 'routing', '{fields.GEOHASH_FIELD}', NULL), 'string', 'dimension'
+        ) AS (field_name, field_type, field_role)""",
+    ).where("field_name IS NOT NULL")
 
 
 def read_under(events: DataFrame, schema: DataFrame, scope: Sequence[str]) -> DataFrame:

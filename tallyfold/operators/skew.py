@@ -24,8 +24,9 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < 2 * cores else rows
 
 
-def _measured_bytes(rows: DataFrame) -> int:
-    return rows.selectExpr(f"sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES})").collect()[0][0] or 0
+def total_bytes() -> Column:
+    """Aggregate: a generous measure of the memory that the rows would take in a broadcast."""
+    return F.expr(f"coalesce(sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}), 0)")
 
 
 class Lookup:
@@ -41,7 +42,7 @@ class Lookup:
         limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         self.rows = rows
         self.keys = list(keys)
-        size = _measured_bytes(rows) if max_bytes is None else max_bytes
+        size = rows.select(total_bytes()).collect()[0][0] if max_bytes is None else max_bytes
         self.is_empty = size == 0
         self.is_small = size <= limit
 

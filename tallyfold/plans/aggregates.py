@@ -6,18 +6,22 @@ from pyspark.sql import functions as F
 from tallyfold.functions import times
 from tallyfold.functions.fields import metadata_field
 from tallyfold.functions.numbers import parse_number
-from tallyfold.functions.statistics import DISTINCT_AGGREGATION, named_after, summarize
+from tallyfold.functions.statistics import (
+    DISTINCT_AGGREGATION,
+    DISTINCT_ERROR,
+    LOOSE_DISTINCT_ERROR,
+    named_after,
+    summarize,
+)
 from tallyfold.operators import lateness
 from tallyfold.operators.events import bucketed, feed_metrics, with_arrival_day, with_batch, with_project
 from tallyfold.operators.metadata import metadata_entries, metadata_value, metric_keys
-from tallyfold.operators.rollup import DISTINCT_ERROR
 from tallyfold.operators.skew import Lookup
 from tallyfold.plans import inputs
 from tallyfold.sinks.targets import Targets, daily_target
 from tallyfold.sources.tables import load
 from tallyfold.workspace import materialize, new_folder
 
-LOOSE_DISTINCT_ERROR = 0.15
 PERCENTILE_ACCURACY = 2000
 WATERMARK_DELAYS_MINUTES = (1, 5, 15, 60, 1440)
 

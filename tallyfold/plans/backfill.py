@@ -8,6 +8,7 @@ from tallyfold.functions.statistics import merge_summaries
 from tallyfold.operators import events, rollup
 from tallyfold.operators.locations import AddressIndex
 from tallyfold.operators.projects import Projects
+from tallyfold.operators.reading import inferred_reading
 from tallyfold.operators.schemas import PER_PROJECT_DAY
 from tallyfold.operators.skew import spread
 from tallyfold.plans import inputs
@@ -15,7 +16,7 @@ from tallyfold.sinks.documents import DocumentStore
 from tallyfold.sinks.tables import clustered, replace_partitions, saved, write_table
 from tallyfold.sinks.upsert import UpsertTable
 from tallyfold.sources.tables import SCHEMAS, load
-from tallyfold.workspace import cached, new_folder
+from tallyfold.workspace import cached, new_folder, staged
 
 
 def rebuild_targets(
@@ -27,8 +28,8 @@ def rebuild_targets(
     once, and a day's schema comes from all of its events, so nothing is lost to pinning.
     """
     records = spark.read.schema(SCHEMAS["archive_records"]).parquet(backup).dropDuplicates(["record_id"])
-    decoded = events.with_batch(events.with_arrival_day(events.decode_records(records, *rollup.MEMBERS)))
-    with rollup.inferred_reading(decoded, projects, PER_PROJECT_DAY) as read:
+    decoding = events.with_batch(events.with_arrival_day(events.decode_records(records, *rollup.MEMBERS)))
+    with staged(decoding) as decoded, inferred_reading(decoded, projects, PER_PROJECT_DAY) as read:
         malformed = decoded.where("kind = 'malformed'").select(*records.columns, "arrival_day")
         replace_partitions(clustered(malformed, ["arrival_day"]), quarantine, ["arrival_day"])
         store.replace(rollup.roll_up(read, addresses, "batch_start"))

@@ -46,9 +46,9 @@ def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     members = schemas.layout_fields(events).selectExpr(
         "line_id",
         "field_name",
-        "size(fields.paths[position]) AS depth",
+        "size(get(fields.paths, position)) AS depth",
         "value_type AS field_type",
-        "fields.texts[position] AS field_text",
+        "get(fields.texts, position) AS field_text",
     )
     return members.where("field_text IS NOT NULL")
 

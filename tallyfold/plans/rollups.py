@@ -9,6 +9,7 @@ from tallyfold.operators import rollup
 from tallyfold.operators.columns import declare_columns
 from tallyfold.operators.events import EVENT_TIME, FIELDS, LATENCY, PROJECT_ID, bucketed, record_events, with_batch
 from tallyfold.operators.pruning import prune_dimensions
+from tallyfold.operators.reading import project_reading
 from tallyfold.operators.schemas import PER_PROJECT
 from tallyfold.operators.skew import Lookup
 from tallyfold.plans import inputs
@@ -25,7 +26,7 @@ def rollup_dynamic(spark: SparkSession, data_dir: str, output: str | None = None
     output = output or new_folder(spark, "rollups")
     projects = inputs.projects(spark, data_dir)
     events = inputs.logged_events(spark, data_dir, *rollup.MEMBERS)
-    with rollup.inferred_reading(events, projects, PER_PROJECT) as read:
+    with project_reading(events, projects) as read:
         documents = rollup.roll_up(read, inputs.address_index(spark, data_dir))
         documents = saved(documents, f"{output}/rollups", PER_PROJECT)
         roles = saved(read.schema.select("project_id", "field_name", "field_type", "field_role"), f"{output}/schemas")
@@ -51,7 +52,7 @@ def project_rollup_wide(spark: SparkSession, data_dir: str, output: str | None =
     output = output or new_folder(spark, "wide-rollups")
     projects = inputs.projects(spark, data_dir)
     events = record_events(inputs.records(spark, data_dir), *rollup.MEMBERS)
-    with rollup.inferred_reading(events, projects, PER_PROJECT) as read:
+    with project_reading(events, projects) as read:
         documents = rollup.roll_up(read, inputs.address_index(spark, data_dir))
         tables = write_wide_tables(documents, declare_columns(read.schema, projects, PER_PROJECT), output)
     return stack_tables(spark, list(tables.values()))
@@ -75,7 +76,7 @@ def rollup_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much the roll-up shrinks each project, and what merging across batches would add."""
     projects = inputs.projects(spark, data_dir)
     events = inputs.logged_events(spark, data_dir, *rollup.MEMBERS)
-    with rollup.inferred_reading(events, projects, PER_PROJECT) as read:
+    with project_reading(events, projects) as read:
         groups = (
             with_batch(inputs.address_index(spark, data_dir).locate(read.events))
             .groupBy("project_id", "bucket_start", "geohash", "dimensions")
@@ -95,8 +96,6 @@ def dimension_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, step by step, the dimensions that a project must give up to halve its rows."""
     projects = inputs.projects(spark, data_dir)
     events = inputs.logged_events(spark, data_dir, PROJECT_ID, EVENT_TIME, FIELDS)
-    with rollup.inferred_reading(events, projects, PER_PROJECT) as read:
-        dimensions = read.schema.where(
-            (F.col("field_role") == "dimension") & (F.col("field_name") != fields.GEOHASH_FIELD)
-        )
-        return prune_dimensions(read.events, dimensions.select("project_id", "field_name"))
+    with project_reading(events, projects) as read:
+        dimensions = read.schema.where("field_role = 'dimension'").select("project_id", "field_name")
+        return prune_dimensions(read.events, dimensions)

@@ -33,3 +33,9 @@ SCHEMAS = {
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, without scanning it for a schema."""
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+
+
+def load_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The same table as a stream of its files, also of those that are added later."""
+    # A file stream only accepts a single file if its path is a pattern, hence the braces.
+    return spark.readStream.schema(SCHEMAS[table]).parquet(f"{data_dir}/{{{table}}}.parquet")

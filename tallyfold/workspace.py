@@ -1,4 +1,9 @@
-"""Intermediate results, kept where every executor can reach them and none can lose them."""
+"""Intermediate results, kept so that losing an executor never loses the job.
+
+* ``cached``: small results that several actions of one block share.
+* ``staged``: large or costly results of one block, as a table that is removed afterwards.
+* ``materialize``: results that a returned DataFrame still reads, as a table that stays.
+"""
 
 import tempfile
 from collections.abc import Iterator
@@ -7,6 +12,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfold.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -16,23 +23,38 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyfold-"))
     return context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder. Nothing in it is needed once the application has ended."""
+    return f"{shared_folder(spark)}/tallyfold/{spark.sparkContext.applicationId}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/tallyfold/{purpose}-{uuid4().hex}"
+    """An unused path in the application's folder."""
+    return f"{application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+def _through_table(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a shared table and continue from it, without the lineage."""
+    return _through_table(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table only lasts as long as the block."""
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with Files(spark).new_scratch(application_folder(spark)) as scratch:
+        yield _through_table(rows, f"{scratch.path}/rows")
 
 
 @contextmanager
