@@ -7,6 +7,7 @@ PROJECT_FIELD = "ProjectId"
 TIME_FIELD = "EventDate"
 USER_FIELD = "Identity_UserId"
 TARGET_FIELD = "TargetId"
+DISTINCT_FIELDS = (USER_FIELD, TARGET_FIELD)
 GEOHASH_FIELD = "Geohash"
 METADATA_KEY = "Metadata"
 METADATA_PREFIX = f"{METADATA_KEY}_"
@@ -35,7 +36,7 @@ def is_noise(name: Column) -> Column:
 
 def is_free(name: Column) -> Column:
     """Whether a field is the project's own to define: neither noise nor one with a fixed meaning."""
-    return ~(is_noise(name) | name.isin(PROJECT_FIELD, TIME_FIELD, USER_FIELD, TARGET_FIELD, GEOHASH_FIELD))
+    return ~(is_noise(name) | name.isin(PROJECT_FIELD, TIME_FIELD, *DISTINCT_FIELDS, GEOHASH_FIELD))
 
 
 def holds_value(value_type: Column) -> Column:
@@ -89,7 +90,7 @@ def shared_type(value_type: str) -> Column:
 
 def fits(value_type: Column, field_type: Column) -> Column:
     """Whether a non-null value can be read as ``field_type`` without losing its meaning."""
-    widens = value_type.isin(*NUMBER_TYPES) & field_type.isin(*NUMBER_TYPES) & (value_type < field_type)
+    widens = value_type.isin(*INTEGER_TYPES) & field_type.isin("decimal", "double")
     return (value_type == field_type) | (field_type == "string") | widens
 
 
@@ -100,7 +101,7 @@ def role(name: Column, field_type: Column, metric_keys: Column) -> Column:
         F.when(is_noise(name), "noise")
         .when(name == PROJECT_FIELD, "routing")
         .when(name == TIME_FIELD, "time")
-        .when(name.isin(USER_FIELD, TARGET_FIELD), "distinct")
+        .when(name.isin(*DISTINCT_FIELDS), "distinct")
         .when(configured, "configured")
         .when(field_type.isin(*METRIC_TYPES), "metric")
         .when(F.array_contains(metric_keys, name), "ignored")

@@ -10,8 +10,6 @@ MAX_LENGTH = 12
 ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 _BASE_32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
-_AXIS_BITS = 5 * MAX_LENGTH // 2
-
 
 def is_point(latitude: Column, longitude: Column) -> Column:
     """Whether both numbers are in range; null or false if one is missing or NaN."""
@@ -36,9 +34,10 @@ def encode(latitude: Column, longitude: Column, length: int = DEFAULT_LENGTH) ->
     """The cell that holds a point, or null if it is none. Borders belong to the north and east."""
     if not 1 <= length <= MAX_LENGTH:
         raise ValueError(f"a geohash has 1 to {MAX_LENGTH} characters, not {length}")
-    east = _spaced_bits(grid_index(longitude, 180, _AXIS_BITS))
-    north = _spaced_bits(grid_index(latitude, 90, _AXIS_BITS))
-    code = F.shiftright(F.shiftleft(east, 1) + north, 5 * (MAX_LENGTH - length))
+    axis_bits = (5 * length + 1) // 2
+    east = _spaced_bits(grid_index(longitude, 180, axis_bits))
+    north = _spaced_bits(grid_index(latitude, 90, axis_bits))
+    code = F.shiftright(F.shiftleft(east, 1) + north, 2 * axis_bits - 5 * length)
     cell = F.translate(F.lpad(F.conv(code, 10, 32), length, "0"), _BASE_32, ALPHABET)
     return F.when(is_point(latitude, longitude), cell)
 

@@ -24,20 +24,30 @@ def named_after(subject: str) -> tuple[str, ...]:
     return tuple(f"{aggregation}_{subject}" for aggregation in DEFAULT_AGGREGATIONS)
 
 
+def aggregate(aggregation: str, value: Column | str) -> Column:
+    """One of the known aggregations. An integer sum beyond 64 bits is null, so that no sender can stop a job."""
+    return F.call_function("try_sum" if aggregation == "sum" else aggregation, value)
+
+
 def summarize(value: Column | str, names: tuple[str, ...] = VALUE_STATISTICS) -> list[Column]:
     """Aggregates over the non-null values of a group."""
-    functions = (F.min, F.max, F.avg, F.sum, F.count)
-    return [function(value).alias(name) for function, name in zip(functions, names, strict=True)]
+    return [aggregate(each, value).alias(name) for each, name in zip(DEFAULT_AGGREGATIONS, names, strict=True)]
+
 
+def merge_summaries(names: tuple[str, ...] = VALUE_STATISTICS, integers: bool = False) -> list[Column]:
+    """Aggregates over partial summaries. The mean comes from sums and counts, never from means.
 
-def merge_summaries(names: tuple[str, ...] = VALUE_STATISTICS) -> list[Column]:
-    """Aggregates over partial summaries. The mean comes from sums and counts, never from means."""
+    With ``integers``, a sum that has overflowed stays null, and so does its mean.
+    """
     least, greatest, mean, total, count = names
+    merged_total = F.try_sum(total)
+    if integers:
+        merged_total = F.when(F.every(F.isnotnull(total) | (F.col(count) == 0)), merged_total)
     return [
         F.min(least).alias(least),
         F.max(greatest).alias(greatest),
-        mean_of(F.sum(total), F.sum(count)).alias(mean),
-        F.sum(total).alias(total),
+        mean_of(merged_total, F.sum(count)).alias(mean),
+        merged_total.alias(total),
         F.sum(count).alias(count),
     ]
 

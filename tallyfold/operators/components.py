@@ -3,15 +3,50 @@
 The method is the alternation of large-star and small-star steps from Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014). It never adds to the number of edges, and the steps it needs
 grow with the logarithm of a component's size rather than with the length of its longest chain.
+
+A *link* is an edge that points from a ``node`` to a smaller ``root``.
 """
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.skew import with_group_totals
-from tallyfold.workspace import materialize
+from tallyfold.workspace import Relay
+
+_ARROW_BATCHES_AT_A_TIME = 20
+
+
+def _shorten_chains(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Replace each bounded run of the sorted links by stars that connect the same nodes.
+
+    This only saves star steps. It saves most where near names mean near nodes, as for map cells.
+    """
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def top(member: tuple) -> tuple:
+            while member in parents:
+                parent = parents[member]
+                parents[member] = parents.get(parent, parent)
+                member = parent
+            return member
+
+        for run in map(pa.Table.from_batches, itertools.batched(batches, _ARROW_BATCHES_AT_A_TIME)):
+            parents.clear()
+            for *within, root, node in zip(*run.to_pydict().values(), strict=True):
+                smaller, larger = sorted((top((*within, root)), top((*within, node))))
+                if smaller != larger:
+                    parents[larger] = smaller
+            stars = [(*top(member), member[-1]) for member in parents]
+            yield pa.record_batch(list(zip(*stars, strict=True)), schema=run.schema)
+
+    ordered = links.select(*scope, "root", "node").distinct().orderBy(*scope, "root", "node")
+    return ordered.mapInArrow(to_stars, ordered.schema)
 
 
 def _large_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -43,9 +78,10 @@ def component_roots(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     links = edges.where("source != target").selectExpr(
         *scope, "greatest(source, target) AS node", "least(source, target) AS root"
     )
-    links = materialize(links.distinct(), "links")
+    passes = Relay()
+    links = passes.advance(_shorten_chains(links, scope))
     while not _only_stars(links, scope):
-        links = materialize(_small_star(_large_star(links, scope), scope), "links")
+        links = passes.advance(_small_star(_large_star(links, scope).distinct(), scope))
     return links
 
 

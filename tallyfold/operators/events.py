@@ -130,11 +130,14 @@ def rejection_reason() -> Column:
     )
 
 
+def with_event_time(feed: DataFrame) -> DataFrame:
+    return feed.withColumn("event_time", times.event_time(F.col("event_date")))
+
+
 def feed_events(feed: DataFrame) -> DataFrame:
     """The columnar feed with the columns of decoded JSON events, so that the same steps serve both."""
-    return feed.withColumns(
+    return with_event_time(feed).withColumns(
         {
-            "event_time": times.event_time(F.col("event_date")),
             "latitude": F.col("geolocation.latitude"),
             "longitude": F.col("geolocation.longitude"),
             "event_value": finite(F.col("event_value")),

@@ -6,27 +6,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions import times
-from tallyfold.operators.events import bucketed, feed_events, with_project
+from tallyfold.operators.events import bucketed, with_event_time, with_project
 
 
 def plausible_events(feed: DataFrame) -> DataFrame:
     """Bucketed events with a project, but none from the future: one fast clock would close every bucket."""
-    return bucketed(with_project(feed_events(feed))).where("event_time <= arrived_at")
+    return bucketed(with_project(with_event_time(feed))).where("event_time <= arrived_at")
 
 
-def newest_per_batch(events: DataFrame) -> DataFrame:
-    return events.groupBy("batch_start").agg(F.max("event_time").alias("newest"))
+def batch_watermarks(events: DataFrame, delays_minutes: Sequence[int]) -> DataFrame:
+    """Per ``batch_start`` and ``delay_minutes``, its ``newest`` event time and its ``watermark_time``.
 
-
-def batch_watermarks(newest: DataFrame, delays_minutes: Sequence[int]) -> DataFrame:
-    """Per ``batch_start`` and ``delay_minutes``, the newest event time of all earlier batches less the delay.
-
-    The window sees one row per minute of the calendar, however many events there are.
+    That is the newest event time of all earlier batches less the delay. The window sees one row per
+    minute of the calendar, however many events there are.
     """
     earlier = Window.partitionBy("delay_minutes").orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
-    watermark = F.max("newest").over(earlier) - F.expr("delay_minutes * INTERVAL 1 MINUTE")
-    return newest.withColumn("delay_minutes", F.explode(F.lit(list(delays_minutes)))).select(
-        "batch_start", "delay_minutes", watermark.alias("watermark_time")
+    return (
+        events.groupBy("batch_start")
+        .agg(F.max("event_time").alias("newest"))
+        .withColumn("delay_minutes", F.explode(F.lit(list(delays_minutes))))
+        .withColumn("watermark_time", F.max("newest").over(earlier) - F.expr("delay_minutes * INTERVAL 1 MINUTE"))
     )
 
 

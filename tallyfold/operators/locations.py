@@ -1,10 +1,10 @@
 """Where events happened: their own coordinates, else the block of their IP address."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions import addresses, geohash
-from tallyfold.operators.skew import Lookup
+from tallyfold.operators.skew import Lookup, total_bytes
 from tallyfold.workspace import materialize
 
 _PAGE_BITS = 14
@@ -97,31 +97,83 @@ def _disjoint_ranges(valid: DataFrame) -> DataFrame:
     )
 
 
+class Ipv6Index:
+    """Longest-prefix lookup of IPv6 addresses.
+
+    An address is tried at each prefix length that the database uses, of which there are at most 129. That
+    multiplies rows, so it is meant for distinct addresses rather than for events.
+    """
+
+    def __init__(self, blocks: DataFrame):
+        network, bits, length = F.col("network"), F.col("bits"), F.col("prefix_length")
+        parsed = _with_checked_point(blocks).select(
+            F.struct("network", "latitude", "longitude").alias("block"),
+            addresses.ipv6_bits(addresses.network_address(network)).alias("bits"),
+            addresses.network_length(network, addresses.IPV6_BITS).alias("prefix_length"),
+        )
+        valid = parsed.where(~F.substr(bits, length + 1).contains("1"))
+        prefixes = materialize(valid.select(F.left(bits, length).alias("prefix"), "block"), "ipv6-prefixes")
+        self._lengths, size = prefixes.agg(F.collect_set(F.length("prefix")), total_bytes()).collect()[0]
+        self._prefixes = Lookup(prefixes, ["prefix"], max_bytes=size)
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        """Keep the distinct rows whose ``ip_address`` is IPv6, and add their ``block``: its network and point."""
+        bits, length = F.col("bits"), F.col("prefix_length")
+        candidates = (
+            rows.withColumn("bits", addresses.ipv6_bits(F.col("ip_address")))
+            .where(bits.isNotNull())
+            .withColumn("prefix_length", F.explode(F.lit(self._lengths or [0])))
+            .withColumn("prefix", F.left(bits, length))
+        )
+        best = F.min(F.when(F.isnotnull("block"), F.struct(-length, "block")))["block"]
+        return self._prefixes.join(candidates, "left").groupBy(rows.columns).agg(best.alias("block"))
+
+
 class AddressIndex:
     """Longest-prefix lookup of IPv4 addresses as one equi-join that never multiplies an event.
 
     The address space is cut into pages of 16,384 addresses, and an event only meets the disjoint ranges
     of its own page. Pass ``reusable`` to build the ranges once for many lookups.
+
+    With ``ip6_blocks`` it resolves IPv6 addresses too. That reads the events' addresses more than once, so
+    the events should come from a table, not straight from decoding.
     """
 
-    def __init__(self, blocks: DataFrame, reusable: bool = False):
+    def __init__(self, blocks: DataFrame, ip6_blocks: DataFrame | None = None, reusable: bool = False):
         ranges = _disjoint_ranges(parse_ipv4_blocks(blocks).where("first_address IS NOT NULL"))
         if reusable:
-            ranges = materialize(ranges, "address-ranges")
-        # A range starts at one of a block's two edges or at the start of a page.
-        self._ranges = Lookup(ranges, ["page"], max_bytes=(2 * blocks.count() + _PAGES) * _RANGE_BYTES)
-
-    def resolve(self, events: DataFrame) -> DataFrame:
-        """Add the ``address`` number, ``network``, ``block_latitude`` and ``block_longitude`` of ``ip_address``."""
-        numbered = events.withColumn("address", addresses.ipv4_number(F.col("ip_address")))
+            self._ranges = Lookup(materialize(ranges, "address-ranges"), ["page"])
+        else:
+            # A range starts at one of a block's two edges or at the start of a page.
+            self._ranges = Lookup(ranges, ["page"], max_bytes=(2 * blocks.count() + _PAGES) * _RANGE_BYTES)
+        self._ipv6 = None if ip6_blocks is None else Ipv6Index(ip6_blocks)
+
+    def resolve(self, events: DataFrame, needed: Column | bool = True) -> DataFrame:
+        """Add the ``network``, ``block_latitude`` and ``block_longitude`` of ``ip_address`` where ``needed``.
+
+        ``address`` is its number, if it is IPv4.
+        """
+        asking = events.withColumn("_wanted", F.when(F.lit(needed), F.col("ip_address")))
+        numbered = asking.withColumn("address", addresses.ipv4_number(F.col("_wanted")))
         paged = numbered.withColumn("page", F.shiftright("address", _PAGE_BITS))
         in_range = F.expr("range_start <= address AND address < range_end")
-        return self._ranges.join(paged, "left", in_range).drop("page", "range_start", "range_end")
+        resolved = self._ranges.join(paged, "left", in_range).drop("page", "range_start", "range_end")
+        if self._ipv6 is not None:
+            seen = asking.selectExpr("_wanted AS ip_address").where("contains(ip_address, ':')").distinct()
+            found = Lookup(self._ipv6.resolve(seen).selectExpr("ip_address AS _wanted", "block AS _ipv6"), ["_wanted"])
+            columns = {"network": "network", "block_latitude": "latitude", "block_longitude": "longitude"}
+            resolved = found.join(resolved, "left").withColumns(
+                {column: F.coalesce(column, f"_ipv6.{member}") for column, member in columns.items()}
+            )
+        return resolved.drop("_wanted", "_ipv6")
 
     def locate(self, events: DataFrame, geohash_length: int = geohash.DEFAULT_LENGTH) -> DataFrame:
-        """Resolve, set ``latitude`` and ``longitude`` to the location, and add ``geo_source`` and ``geohash``."""
-        own = geohash.is_point(F.col("latitude"), F.col("longitude"))
-        located = self.resolve(events).withColumns(
+        """Set ``latitude`` and ``longitude`` to the location, and add ``geo_source`` and ``geohash``.
+
+        Events without coordinates also get the columns of ``resolve``; the others need no lookup.
+        """
+        own = F.coalesce(geohash.is_point(F.col("latitude"), F.col("longitude")), F.lit(False))
+        located = self.resolve(events, ~own).withColumns(
             {
                 "geo_source": F.when(own, "coordinates").when(F.isnotnull("block_latitude"), "ip").otherwise("none"),
                 "latitude": F.when(own, F.col("latitude")).otherwise(F.col("block_latitude")),
@@ -129,29 +181,3 @@ class AddressIndex:
             }
         )
         return located.withColumn("geohash", geohash.encode(F.col("latitude"), F.col("longitude"), geohash_length))
-
-
-def resolve_ipv6(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Keep the distinct rows whose ``ip_address`` is IPv6, with their block's network and point.
-
-    An address is tried at each prefix length that the database uses, of which there are at most 129.
-    """
-    network, bits, length = F.col("network"), F.col("bits"), F.col("prefix_length")
-    parsed = _with_checked_point(blocks).select(
-        F.struct("network", "latitude", "longitude").alias("block"),
-        addresses.ipv6_bits(addresses.network_address(network)).alias("bits"),
-        addresses.network_length(network, addresses.IPV6_BITS).alias("prefix_length"),
-    )
-    valid = parsed.where(~F.substr(bits, length + 1).contains("1"))
-    prefixes = materialize(valid.select(F.left(bits, length).alias("prefix"), "block"), "ipv6-prefixes")
-    lengths = prefixes.agg(F.collect_set(F.length("prefix"))).collect()[0][0]
-
-    candidates = (
-        rows.withColumn("bits", addresses.ipv6_bits(F.col("ip_address")))
-        .where(bits.isNotNull())
-        .withColumn("prefix_length", F.explode(F.lit(lengths or [0])))
-        .withColumn("prefix", F.left(bits, length))
-    )
-    best = F.min(F.when(F.isnotnull("block"), F.struct(-length, "block")))["block"]
-    matched = Lookup(prefixes, ["prefix"]).join(candidates, "left")
-    return matched.groupBy(rows.columns).agg(best.alias("block")).select(*rows.columns, "block.*")

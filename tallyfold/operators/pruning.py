@@ -1,4 +1,8 @@
-"""Choosing which dimensions to give up so that a roll-up is much smaller than its events."""
+"""Choosing which dimensions to give up so that a roll-up is much smaller than its events.
+
+A *candidate* is a row for one dimension that a project still has: its ``field_name`` and number of
+``distinct_texts``, next to the project's ``events``, ``rollup_rows`` and the names ``removed`` so far.
+"""
 
 from functools import reduce
 
@@ -7,55 +11,69 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.fields import entries
 from tallyfold.operators.skew import Lookup
-from tallyfold.workspace import materialize
+from tallyfold.workspace import materialize, staged
 
 _TOO_LARGE = "2 * rollup_rows > events"
 
 
-def prune_dimensions(dimensioned: DataFrame, dimensions: DataFrame) -> DataFrame:
-    """Drop dimensions one at a time until a project's roll-up has at most half as many rows as events.
-
-    ``dimensions`` lists each ``project_id`` and ``field_name``. Each step drops the dimension whose loss
-    leaves fewest rows; ties go to the one with more distinct texts, then to the smaller name. The result
-    has a row per project and ``step``, from step 0 at which nothing is dropped yet.
-
-    All projects take a step together, in one exact distinct count over their groups and candidates.
-    """
-    groups = dimensioned.groupBy("project_id", "bucket_start", "dimensions").count()
-    groups = materialize(groups.withColumn("dimensions", entries("dimensions")), "groups")
+def _first_candidates(groups: DataFrame, dimensions: DataFrame) -> DataFrame:
+    """The candidates before anything is removed. A project without dimensions has one, with a null name."""
     sizes = groups.groupBy("project_id").agg(F.sum("count").alias("events"), F.count("*").alias("rollup_rows"))
     texts = (
         groups.select("project_id", F.inline("dimensions"))
-        .groupBy("project_id", F.col("name").alias("field_name"))
+        .selectExpr("project_id", "name AS field_name", "text")
+        .unionByName(dimensions, allowMissingColumns=True)
+        .groupBy("project_id", "field_name")
         .agg(F.count_distinct("text").alias("distinct_texts"))
     )
-    start = sizes.join(dimensions, "project_id", "left").join(texts, ["project_id", "field_name"], "left")
-    start = materialize(start, "pruning-start")
-    steps = [
-        start.groupBy("project_id", "rollup_rows")
-        .agg(F.count("field_name").cast("int").alias("dimensions_left"))
-        .selectExpr("project_id", "0 AS step", "string(NULL) AS removed_field", "dimensions_left", "rollup_rows")
-    ]
-
-    project = Window.partitionBy("project_id")
-    best_first = project.orderBy("rows_without", F.desc_nulls_last("distinct_texts"), "field_name")
-    verdict = {
-        "removed_field": F.first("field_name").over(best_first),
-        "rollup_rows": F.first("rows_without").over(best_first),
-        "dimensions_left": F.count("*").over(project).cast("int") - 1,
-    }
-    remainder = F.expr("filter(dimensions, d -> d.name != field_name AND NOT array_contains(removed, d.name))")
-    candidate = ["project_id", "events", "field_name", "distinct_texts", "removed"]
-
-    candidates = start.where(f"{_TOO_LARGE} AND field_name IS NOT NULL").withColumn("removed", F.array().cast("array<string>"))
-    while not (trying := Lookup(candidates.select(candidate), ["project_id"])).is_empty:
-        trials = trying.join(groups).groupBy(candidate).agg(F.count_distinct("bucket_start", remainder).alias("rows_without"))
-        decided = trials.withColumns(verdict).withColumn("removed", F.array_append("removed", F.col("removed_field")))
-        decided = materialize(decided, "pruning-step")
-        steps.append(
-            decided.where("field_name = removed_field").selectExpr(
-                "project_id", "size(removed) AS step", "removed_field", "dimensions_left", "rollup_rows"
-            )
+    return sizes.join(texts, "project_id", "left").withColumn("removed", F.array().cast("array<string>"))
+
+
+def _remove_best(groups: DataFrame, candidates: Lookup) -> DataFrame:
+    """Count the rows left without each candidate, and mark each project's choice as its ``removed_field``.
+
+    Groups are compared by a 128-bit fingerprint of what remains of them, so no text is shuffled.
+    """
+    remainder = F.expr("filter(dimensions, each -> each.name != field_name AND NOT array_contains(removed, each.name))")
+    fingerprint = [F.xxhash64(F.lit(half), "bucket_start", "remainder") for half in (0, 1)]
+    trials = (
+        candidates.join(groups)
+        .withColumn("remainder", remainder)
+        .groupBy("project_id", "field_name", "distinct_texts", "events", "removed")
+        .agg(F.count_distinct(*fingerprint).alias("rollup_rows"))
+    )
+    best_first = Window.partitionBy("project_id").orderBy("rollup_rows", F.desc("distinct_texts"), "field_name")
+    choice = F.first("field_name").over(best_first)
+    return trials.withColumns(
+        {
+            "removed_field": choice,
+            "removed": F.array_append("removed", choice),
+            "rollup_rows": F.first("rollup_rows").over(best_first),
+        }
+    )
+
+
+def prune_dimensions(events: DataFrame, dimensions: DataFrame) -> DataFrame:
+    """Drop dimensions one at a time until a project's roll-up has at most half as many rows as events.
+
+    ``events`` are those of a ``Reading``, and ``dimensions`` lists each ``project_id`` and ``field_name``.
+    Each step drops the dimension whose loss leaves fewest rows; ties go to the one with more distinct
+    texts, then to the smaller name. All projects take a step together, in one distinct count.
+
+    The result has a row per project and ``step``, from step 0 at which nothing is dropped yet.
+    """
+    counted = events.groupBy("project_id", "bucket_start", "dimensions").count()
+    with staged(counted.withColumn("dimensions", entries("dimensions"))) as groups:
+        start = _first_candidates(groups, dimensions).withColumn("removed_field", F.lit(None).cast("string"))
+        steps = [materialize(start, "pruning-step")]
+        still_open = f"{_TOO_LARGE} AND field_name IS DISTINCT FROM removed_field"
+        while not (candidates := Lookup(steps[-1].where(still_open), ["project_id"])).is_empty:
+            steps.append(materialize(_remove_best(groups, candidates), "pruning-step"))
+    return (
+        reduce(DataFrame.unionByName, steps)
+        .groupBy("project_id", F.size("removed").alias("step"), "removed_field")
+        .agg(
+            F.expr("int(count_if(field_name IS DISTINCT FROM removed_field)) AS dimensions_left"),
+            F.max("rollup_rows").alias("rollup_rows"),
         )
-        candidates = decided.where(f"{_TOO_LARGE} AND field_name != removed_field")
-    return reduce(DataFrame.unionByName, steps)
+    )

@@ -23,6 +23,14 @@ def layout() -> Column:
     return F.struct("fields.names", "fields.types")
 
 
+def layout_digest(flattened: str) -> Column:
+    """32 bytes that stand for the layout of a column of flattened fields, as a short key to join and group by.
+
+    It is never null, or a join would compute it a second time just to check that.
+    """
+    return F.expr(f"coalesce(unhex(sha2({flattened}.types || ' ' || {flattened}.names, 256)), X'')")
+
+
 def count_layouts(events: DataFrame, scope: Sequence[str]) -> DataFrame:
     """One row per scope and ``layout``, with its number of ``events`` and their ``first_arrival``."""
     return events.groupBy(*scope, layout().alias("layout")).agg(
@@ -52,11 +60,24 @@ def infer(seen: DataFrame, scope: Sequence[str], *aggregates: Column) -> DataFra
     return seen.groupBy(*scope, "field_name").agg(field_type, *aggregates).where("field_type IS NOT NULL")
 
 
+def _first_batch(counted: DataFrame, batch_seconds: int) -> DataFrame:
+    """Keep the layouts or sightings of each project and day's first batch, which starts at ``pinned_at``.
+
+    Spark applies such a rank limit before the shuffle too, so a task only sends its own earliest batch.
+    """
+    batched = counted.withColumn("pinned_at", times.batch_start(F.col("first_arrival"), batch_seconds))
+    batch_rank = F.rank().over(Window.partitionBy(*PER_PROJECT_DAY).orderBy("pinned_at"))
+    return batched.withColumn("rank", batch_rank).where("rank = 1")
+
+
 def pin(seen: DataFrame, batch_seconds: int = times.BATCH_SECONDS) -> DataFrame:
     """Per project and arrival day, the schema of the first batch with events, which starts at ``pinned_at``."""
-    batched = seen.withColumn("pinned_at", times.batch_start(F.col("first_arrival"), batch_seconds))
-    batch_rank = F.rank().over(Window.partitionBy(*PER_PROJECT_DAY).orderBy("pinned_at"))
-    return infer(batched.withColumn("rank", batch_rank).where("rank = 1"), [*PER_PROJECT_DAY, "pinned_at"])
+    return infer(_first_batch(seen, batch_seconds), [*PER_PROJECT_DAY, "pinned_at"])
+
+
+def pin_layouts(layouts: DataFrame, batch_seconds: int = times.BATCH_SECONDS) -> DataFrame:
+    """Like ``pin``, but from counted layouts, of which only the first batch's are taken apart."""
+    return infer(layout_fields(_first_batch(layouts, batch_seconds)), [*PER_PROJECT_DAY, "pinned_at"])
 
 
 def with_roles(schema: DataFrame, projects: Projects, *settings: str) -> DataFrame:

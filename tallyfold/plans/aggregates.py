@@ -1,4 +1,4 @@
-"""Roll-ups of the columnar feed, whose columns are known in advance."""
+"""Roll-ups of the columnar feed, which needs no JSON decoding."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,20 +14,28 @@ from tallyfold.functions.statistics import (
     summarize,
 )
 from tallyfold.operators import lateness
-from tallyfold.operators.events import bucketed, feed_metrics, with_arrival_day, with_batch, with_project
+from tallyfold.operators.events import bucketed, feed_events, feed_metrics, with_arrival_day, with_batch, with_project
 from tallyfold.operators.metadata import metadata_entries, metadata_value, metric_keys
 from tallyfold.operators.skew import Lookup
+from tallyfold.operators.typed import flatten_columns, roll_up_columns
 from tallyfold.plans import inputs
 from tallyfold.sinks.targets import Targets, daily_target
-from tallyfold.sources.tables import load
+from tallyfold.sources.tables import load, table_path
 from tallyfold.workspace import materialize, new_folder
 
 PERCENTILE_ACCURACY = 2000
 WATERMARK_DELAYS_MINUTES = (1, 5, 15, 60, 1440)
 
+# Columns of the feed that are too fine or too personal to group by.
+FEED_NOISE = ("event_id", "arrived_at", "event_date", "installation_id", "geolocation", "ip_address", "metadata")
+
 
 def agg_default_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the five statistics of latency, value and every all-numeric metadata key, per bucket and type."""
+    """Compute the five statistics of every metric, per project, bucket and event type.
+
+    The metrics are latency, value, and each metadata key whose values in the project are all numbers.
+    Returns a row per group and metric that has a value there.
+    """
     keys = ["project_id", "bucket_start", "event_type"]
     events = with_project(inputs.feed(spark, data_dir))
     numeric = Lookup(materialize(metric_keys(metadata_entries(events)), "metric-keys"), ["project_id", "meta_key"])
@@ -39,7 +47,10 @@ def agg_default_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agg_approx_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each bucket's distinct users and targets with sketches of a few dozen bytes."""
+    """Estimate each bucket's distinct users and targets with sketches of a few dozen bytes.
+
+    Exact counts would shuffle every id. Returns a row per project and bucket; its ``events`` are exact.
+    """
     return (
         bucketed(with_project(inputs.feed(spark, data_dir)))
         .groupBy("project_id", "bucket_start")
@@ -52,7 +63,11 @@ def agg_approx_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agg_project_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute per bucket the aggregates that each project's configuration asks for over its metadata."""
+    """Compute the aggregates that each project's configuration asks for over its metadata.
+
+    Returns a row per project, bucket and valid entry. A distinct count is in ``distinct_estimate``, any
+    other result in ``exact_value``. Text that is no number only takes part in the two counts.
+    """
     events = inputs.projects(spark, data_dir).route(bucketed(inputs.feed(spark, data_dir)), "valid_metrics")
     aggregation, text, number = F.col("aggregation_type"), F.col("text"), F.col("number")
     values = (
@@ -73,7 +88,10 @@ def agg_project_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_declared_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make a roll-up with fixed columns and exact distinct counts, for readers that need a stable schema."""
+    """Make a roll-up with fixed columns and exact distinct counts, for readers that need a stable schema.
+
+    Returns the statistics of latency and value per project, bucket, geohash, event type and platform.
+    """
     events = inputs.projects(spark, data_dir).route(bucketed(inputs.feed(spark, data_dir)))
     return (
         inputs.address_index(spark, data_dir)
@@ -88,6 +106,22 @@ def rollup_declared_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rollup_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll up the feed by whatever columns it has today, so that a new column needs no change of code.
+
+    Structs are flattened, noise is dropped, numbers become metrics and all else dimensions. Returns a row
+    per project, bucket, geohash and combination of dimensions, with aggregates named like ``max(latency)``.
+    """
+    feed = spark.read.parquet(table_path(data_dir, "app_events"), mergeSchema=True)
+    events = inputs.projects(spark, data_dir).route(bucketed(feed_events(feed)))
+    located = inputs.address_index(spark, data_dir).locate(events).select(*feed.columns, "bucket_start", "geohash")
+    return roll_up_columns(
+        flatten_columns(located.drop(*FEED_NOISE)),
+        keys=["project_id", "bucket_start", "geohash"],
+        distinct=["user_id", "target_id"],
+    )
+
+
 def sink_daily_targets(
     spark: SparkSession,
     data_dir: str,
@@ -95,9 +129,10 @@ def sink_daily_targets(
     file_format: str = "parquet",
     partitions: tuple[int, int] = (0, 150),
 ) -> DataFrame:
-    """Append per-batch counts to the daily targets, in a morning and an afternoon run, and size up each target.
+    """Append each batch's counts to a target per project and arrival day, in a morning and an afternoon run.
 
-    ``partitions`` are the output partition counts of the two runs.
+    ``partitions`` are the output partition counts of the two runs. Returns a row per target, with its
+    numbers of documents and events and the range of its buckets.
     """
     output = output or new_folder(spark, "daily-targets")
     morning, afternoon = (Targets(output, file_format, count) for count in partitions)
@@ -124,20 +159,29 @@ def sink_daily_targets(
 
 
 def metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each day's median and tails of latency, value and arrival delay, which means hide."""
+    """Estimate each day's median and tails of latency, value and arrival delay, which means hide.
+
+    Returns a row per project, arrival day and metric. Each percentile is a value that occurred, and its rank
+    is off by at most one part in ``PERCENTILE_ACCURACY``.
+    """
     keys = ["project_id", "arrival_day"]
     events = with_arrival_day(bucketed(with_project(inputs.feed(spark, data_dir))))
     values = feed_metrics(events, keys, Delay=times.delay_seconds(F.col("event_time"), F.col("arrived_at")))
     percentiles = values.groupBy(*keys, "metric").agg(
-        F.count("*").alias("value_count"), F.percentile_approx("value", [0.5, 0.95, 0.99], PERCENTILE_ACCURACY).alias("p")
+        F.count("*").alias("value_count"),
+        F.percentile_approx("value", [0.5, 0.95, 0.99], PERCENTILE_ACCURACY).alias("p"),
     )
     return percentiles.selectExpr(*keys, "metric", "value_count", "p[0] AS p50", "p[1] AS p95", "p[2] AS p99")
 
 
 def watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many of a project's events a watermark would drop at each of several delays."""
+    """Show how many of a project's events a watermark would drop at each of several delays.
+
+    A longer delay loses less but makes readers wait. Returns a row per project and delay, with the lost
+    events and the number of buckets that would be too low.
+    """
     events = with_batch(lateness.plausible_events(load(spark, data_dir, "app_events")))
-    watermarks = lateness.batch_watermarks(lateness.newest_per_batch(events), WATERMARK_DELAYS_MINUTES)
+    watermarks = lateness.batch_watermarks(events, WATERMARK_DELAYS_MINUTES)
     counts = events.groupBy("project_id", "batch_start", "bucket_start").count()
     return (
         Lookup(materialize(watermarks, "watermarks"), ["batch_start"])

@@ -7,7 +7,7 @@ from tallyfold.functions import times
 from tallyfold.operators import forecast
 from tallyfold.operators.components import label_components
 from tallyfold.operators.events import bucketed, with_arrival_day, with_project
-from tallyfold.operators.skew import Lookup, with_group_totals
+from tallyfold.operators.skew import with_group_totals
 from tallyfold.plans import inputs
 from tallyfold.sinks.tables import saved, write_table
 from tallyfold.sources.tables import load
@@ -32,7 +32,11 @@ def _signed_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_merge_levels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a mergeable sketch of each bucket's users, and derive hourly, daily and overall users from those."""
+    """Write a mergeable sketch of each bucket's users, and derive hourly, daily and overall users from those.
+
+    Distinct counts cannot be added up, but ``sketches`` can, without going back to the events. Returns a row
+    per project, grain and period.
+    """
     output = output or new_folder(spark, "user-sketches")
     sketches = _signed_in(spark, data_dir).groupBy("project_id", "bucket_start").agg(_user_sketch())
     bucket = F.col("bucket_start")
@@ -53,7 +57,8 @@ def distinct_merge_levels(spark: SparkSession, data_dir: str, output: str | None
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, for each hour with activity, a project's users over the trailing 24 hours.
 
-    Events are sketched once per hour; only the sketches are copied to the windows they lie in.
+    Unlike a daily count, this does not fall to nothing at midnight. Events are sketched once per hour; only
+    the sketches are copied to the windows they lie in.
     """
     hour = times.period_number(F.col("event_time"), times.HOUR).alias("hour")
     hourly = _signed_in(spark, data_dir).groupBy("project_id", hour).agg(F.count("*").alias("events"), _user_sketch())
@@ -68,7 +73,10 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the targets that draw at least 2% of a project's events on a day. The counts are exact."""
+    """Name the targets that draw at least 2% of a project's events on a day; roll-ups only count them.
+
+    Returns a row per project, arrival day and such target. Its own count and the day's are both exact.
+    """
     day = ["project_id", "arrival_day"]
     events = with_arrival_day(with_project(load(spark, data_dir, "app_events")).where("target_id IS NOT NULL"))
     counts = events.groupBy(*day, "target_id").agg(F.count("*").alias("estimated_events"))
@@ -82,15 +90,17 @@ def frequent_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link a project's installations into circles through the users who sign in on them.
 
+    A circle lets activity on several devices, signed in or not, be counted as one. Returns a row per
+    installation, with the id and the size of its circle.
+
     Each user is stood in for by their smallest installation. That leaves a graph of installations alone,
     with one edge per sign-in pair even for an account that thousands of devices share.
     """
     node = ["project_id", "installation_id"]
     pairs = load(spark, data_dir, "app_events").select(*node, "user_id").dropna(subset=node).distinct()
     pairs = materialize(pairs, "sign-ins")
-    anchored = with_group_totals(
-        pairs.where("user_id IS NOT NULL"), ["project_id", "user_id"], "installation_id", target=(F.min, "installation_id")
-    )
+    signed_in, user = pairs.where("user_id IS NOT NULL"), ["project_id", "user_id"]
+    anchored = with_group_totals(signed_in, user, "installation_id", target=(F.min, "installation_id"))
     anchored = materialize(anchored, "anchored-sign-ins")
 
     installations = (

@@ -15,7 +15,7 @@ from tallyfold.plans import inputs
 from tallyfold.sinks.documents import DocumentStore
 from tallyfold.sinks.tables import clustered, replace_partitions, saved, write_table
 from tallyfold.sinks.upsert import UpsertTable
-from tallyfold.sources.tables import SCHEMAS, load
+from tallyfold.sources.tables import SCHEMAS, load, table_path
 from tallyfold.workspace import cached, new_folder, staged
 
 
@@ -36,12 +36,16 @@ def rebuild_targets(
 
 
 def backfill_rollup_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild the daily ``targets`` from the backup, and read back each metric per bucket and geohash."""
+    """Rebuild daily targets from the raw backup, to repair days on which the service was down.
+
+    Only the ``targets`` that the backup has events for are replaced, so the job can be repeated. Payloads
+    that are not JSON go to ``backup_quarantine``. Returns a row per target, bucket, geohash and metric.
+    """
     output = output or new_folder(spark, "backfill")
     store = DocumentStore(f"{output}/targets")
     rebuild_targets(
         spark,
-        f"{data_dir}/archive_records.parquet",
+        table_path(data_dir, "archive_records"),
         store,
         f"{output}/backup_quarantine",
         inputs.projects(spark, data_dir),
@@ -69,7 +73,11 @@ def _bucket_totals(records: DataFrame, projects: Projects, recovered: bool) -> D
 
 
 def backfill_missed_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the stream's ``totals``, list the backup's records that it ``missed``, and merge those in once."""
+    """Merge the records that only the backup has into the stream's totals, without rebuilding any day.
+
+    Writes the ``totals`` and the list of ``missed`` records; repeating the merge changes nothing. Returns a
+    row per project and bucket, with how many events were recovered and what the merge did to it.
+    """
     output = output or new_folder(spark, "missed-records")
     projects = inputs.projects(spark, data_dir)
     stream = load(spark, data_dir, "stream_records")
@@ -78,7 +86,7 @@ def backfill_missed_merge(spark: SparkSession, data_dir: str, output: str | None
         "project_id string, bucket_start timestamp_ntz, "
         "events bigint, recovered_events bigint, latency_count bigint, latency_sum double",
         keys=["project_id", "bucket_start"],
-        day_column="bucket_start",
+        time_column="bucket_start",
         merges=[F.sum(name).alias(name) for name in ("events", "recovered_events", "latency_count", "latency_sum")],
     )
     totals.upsert(_bucket_totals(spread(stream), projects, recovered=False), load=0)
@@ -92,7 +100,10 @@ def backfill_missed_merge(spark: SparkSession, data_dir: str, output: str | None
 
 
 def reconcile_stream_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Compare stream and backup over the backup's time span, per shard and hour; write the ``differences``.
+    """Check that stream and backup hold the same records over the backup's time span.
+
+    Writes the ``differences``, and returns per shard and hour how many records match, differ or are on one
+    side only.
 
     Payloads are compared by SHA-256, so only digests are shuffled, and the stream is only read where its
     times or ids overlap the backup's.

@@ -20,14 +20,22 @@ ALWAYS_REQUIRED = (fields.TIME_FIELD, fields.USER_FIELD, fields.TARGET_FIELD)
 
 
 def metadata_typing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each metadata value its number, if it spells one, and the text that a dimension would show."""
+    """Give each metadata value its number, if it spells one, since senders send all metadata as text.
+
+    Returns a row per event and key, with the number and the text that a dimension would show: ``7.0`` for
+    both ``7`` and ``007``.
+    """
     entries = metadata_entries(inputs.once(load(spark, data_dir, "app_events"), "metadata"))
     text = F.coalesce(double_text(F.col("number_value")), "meta_value")
     return entries.select("event_id", "meta_key", "number_value", text.alias("text_value"))
 
 
 def metadata_key_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which metadata keys of a project are metrics, and which stray text keeps a key from being one."""
+    """Tell which metadata keys of a project are metrics, and which stray text keeps a key from being one.
+
+    A single ``n/a`` turns a metric into a dimension. Returns a row per project and key, with its counts of
+    numeric, other and null values and the most frequent other text.
+    """
     keys = ["project_id", "meta_key"]
     value, count = F.col("meta_value"), F.col("count")
     counted = metadata_entries(with_project(load(spark, data_dir, "app_events"))).groupBy(*keys, value).count()
@@ -41,7 +49,10 @@ def metadata_key_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten JSON events of any shape into one row per non-null leaf."""
+    """Flatten JSON events of any shape into one row per non-null leaf.
+
+    Each row has the field's name, depth, type and text, so events can be queried without knowing their keys.
+    """
     events = inputs.logged_events(spark, data_dir, FIELDS_BY_PATH).withColumn("layout", schemas.layout())
     members = schemas.layout_fields(events).selectExpr(
         "line_id",
@@ -57,7 +68,8 @@ def field_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find names that would be ambiguous as columns of a project's table.
 
     A clash is ``same_name`` (two key paths give the name), ``letter_case`` (another name differs only in
-    ASCII case) or ``object_and_value`` (its path holds an object in other events).
+    ASCII case) or ``object_and_value`` (its path holds an object in other events). Returns a row per
+    project, name and clash, with the number of events concerned and a line to look at.
     """
     events = with_project(inputs.logged_events(spark, data_dir, PROJECT_ID, FIELDS_BY_PATH))
     layouts = events.groupBy("project_id", schemas.layout().alias("layout"), "fields.paths").agg(
@@ -86,7 +98,8 @@ def field_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("events").alias("events"),
         F.min("line_id").alias("first_line_id"),
     )
-    spellings = Window.partitionBy("project_id", F.translate("field_name", string.ascii_uppercase, string.ascii_lowercase))
+    folded_name = F.translate("field_name", string.ascii_uppercase, string.ascii_lowercase)
+    spellings = Window.partitionBy("project_id", folded_name)
     clashes = F.array(*(F.when(F.col(clash), clash) for clash in ("same_name", "letter_case", "object_and_value")))
     return names.withColumn("letter_case", F.count("*").over(spellings) > 1).select(
         "project_id", "field_name", F.explode(F.array_compact(clashes)).alias("clash"), "events", "first_line_id"
@@ -94,27 +107,40 @@ def field_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_noise_fields(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Strip positions, addresses, installation ids and processing stamps, and write the flat ``events``."""
+    """Strip positions, addresses, installation ids and processing stamps, which no roll-up may group by.
+
+    Writes the flat ``events`` with their other fields. Returns a row per event, with the names it kept.
+    """
     output = output or new_folder(spark, "denoised")
-    events = inputs.logged_events(spark, data_dir, FIELDS).withColumn("sent", fields.with_values(fields.entries("fields")))
-    kept = events.withColumn("fields", F.filter("sent", lambda field: ~fields.is_noise(field["name"])))
-    cleaned = kept.selectExpr("line_id", "arrived_at", "fields", "size(sent) - size(fields) AS dropped")
+    cleaned = (
+        inputs.logged_events(spark, data_dir, FIELDS)
+        .withColumn("sent", fields.with_values(fields.entries("fields")))
+        .withColumn("fields", F.filter("sent", lambda field: ~fields.is_noise(field["name"])))
+        .selectExpr("line_id", "arrived_at", "fields", "size(sent) - size(fields) AS dropped")
+    )
     return saved(cleaned, f"{output}/events").selectExpr(
         "line_id", "array_join(sort_array(fields.name), ',') AS kept_fields", "size(fields.name) AS kept", "dropped"
     )
 
 
 def required_fields_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the events and whole batches that lack a time, a user, a target or a configured metric."""
+    """Count the events and whole batches that lack a time, a user, a target or a configured metric.
+
+    The roll-up takes a missing field for null, so such gaps would go unnoticed. Returns a row per project,
+    arrival day and required field.
+    """
     keys = ["project_id", "arrival_day", "field_name"]
     events = with_batch(with_arrival_day(inputs.logged_events(spark, data_dir, PROJECT_ID, FIELDS)))
     configured = F.transform(F.array_remove("metric_keys", ""), fields.metadata_field)
-    needs = inputs.projects(spark, data_dir).route(events, "metric_keys").withColumn(
-        "required", F.concat(F.lit(list(ALWAYS_REQUIRED)), configured)
-    )
-    checks = needs.withColumn("missing", F.array_except("required", fields.with_values(fields.entries("fields"))["name"]))
-    batches = checks.withColumn("field_name", F.explode("required")).groupBy(*keys, "batch_start").agg(
-        F.count("*").alias("events"), F.expr("count_if(array_contains(missing, field_name)) AS events_missing")
+    sent = fields.with_values(fields.entries("fields"))["name"]
+    batches = (
+        inputs.projects(spark, data_dir)
+        .route(events, "metric_keys")
+        .withColumn("required", F.concat(F.lit(list(ALWAYS_REQUIRED)), configured))
+        .withColumn("missing", F.array_except("required", sent))
+        .withColumn("field_name", F.explode("required"))
+        .groupBy(*keys, "batch_start")
+        .agg(F.count("*").alias("events"), F.expr("count_if(array_contains(missing, field_name)) AS events_missing"))
     )
     return batches.groupBy(keys).agg(
         F.sum("events").alias("events"),

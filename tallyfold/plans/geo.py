@@ -20,7 +20,11 @@ _POSITION = ("latitude", "longitude", "ip_address")
 
 
 def geo_blocks_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check the IPv4 database; write its valid ``blocks`` as numeric ranges and the rest to ``quarantine``."""
+    """Check a new IPv4 database before it is used, and publish it as numeric ranges.
+
+    Writes the valid ``blocks`` and a ``quarantine``. Returns a row per network, with its status, its range
+    and the block that encloses it.
+    """
     output = output or new_folder(spark, "address-blocks")
     parsed = locations.parse_ipv4_blocks(load(spark, data_dir, "ip4_blocks"))
     valid = saved(locations.with_parent_network(parsed.where("first_address IS NOT NULL")), f"{output}/blocks")
@@ -32,7 +36,10 @@ def geo_blocks_load(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def geohash_coords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each event with coordinates its geohash, and a longitude-first point as maps expect it."""
+    """Give each event with coordinates its geohash, and a longitude-first point as maps expect it.
+
+    Returns a row per event; both values are null if its coordinates are missing or out of range.
+    """
     latitude, longitude = F.col("latitude"), F.col("longitude")
     return inputs.once(inputs.feed(spark, data_dir), "latitude", "longitude").select(
         "event_id",
@@ -42,7 +49,10 @@ def geohash_coords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_ip_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve each event's IPv4 address to its block, point and geohash; events without a match stay."""
+    """Resolve each event's IPv4 address to its most specific block, and to that block's point and geohash.
+
+    This is the fallback for events without coordinates. Returns a row per event, also if nothing matches.
+    """
     addressed = inputs.once(inputs.feed(spark, data_dir), "ip_address")
     latitude, longitude = F.col("block_latitude"), F.col("block_longitude")
     return inputs.address_index(spark, data_dir).resolve(addressed).select(
@@ -55,19 +65,33 @@ def geo_ip_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_ipv6_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve each IPv6 address seen in events to its block and geohash."""
+    """Resolve each IPv6 address seen in events to its most specific block and that block's geohash.
+
+    Returns a row per spelling of an address, with its number of events.
+    """
     candidates = load(spark, data_dir, "app_events").where(F.col("ip_address").contains(":"))
     seen = candidates.groupBy("ip_address").agg(F.count("*").alias("events"))
-    return locations.resolve_ipv6(seen, load(spark, data_dir, "ip6_blocks")).select(
-        "ip_address", "events", "network", geohash.encode(F.col("latitude"), F.col("longitude")).alias("geohash")
-    )
+    resolved = locations.Ipv6Index(load(spark, data_dir, "ip6_blocks")).resolve(seen)
+    cell = geohash.encode(F.col("block.latitude"), F.col("block.longitude"))
+    return resolved.select("ip_address", "events", "block.network", cell.alias("geohash"))
+
+
+def geo_dual_stack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate each event by its coordinates, else by its address, be that IPv4 or IPv6.
+
+    Mobile networks often hand out IPv6 only, and an IPv4 database leaves their users off the map. Returns a
+    row per event, with its ``geo_source``, the ``network`` if one was looked up, its point and its geohash.
+    """
+    index = locations.AddressIndex(load(spark, data_dir, "ip4_blocks"), load(spark, data_dir, "ip6_blocks"))
+    located = index.locate(inputs.feed(spark, data_dir))
+    return inputs.once(located, "geo_source", "network", "latitude", "longitude", "geohash")
 
 
 def geo_enrich(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Locate each JSON event by its coordinates, else by its address.
 
     In the written ``events`` each has a Geohash member, and good coordinates have become
-    ``[longitude, latitude]``.
+    ``[longitude, latitude]``. Returns a row per event, with its location and where that came from.
     """
     output = output or new_folder(spark, "enriched")
     decoded = events.decode_lines(inputs.lines(spark, data_dir), *events.POSITION).where("is_event")
@@ -84,7 +108,11 @@ def geo_enrich(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 
 def geo_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per project and day how events got their location, and why the rest got none."""
+    """Report per project and day how events got their location, and why the rest got none.
+
+    It tells a gap in the address database from an app that stopped sending positions. Each event is counted
+    in one of six outcomes; ``cells`` is the number of geohashes that occur.
+    """
     outcomes = {
         "by_coordinates": "geo_source = 'coordinates'",
         "no_address": "coalesce(ip_address, '') = ''",
@@ -107,7 +135,11 @@ def geo_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_ip_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per project how far an address's point lies from the true position, with exact percentiles."""
+    """Measure how far an address's point lies from the true position, on the events that have both.
+
+    That says how fine a map the fallback can support. Returns a row per project: the mean, exact median and
+    90th percentile in kilometres, and how often both points share a cell.
+    """
     positioned = inputs.once(events.with_coordinates(inputs.feed(spark, data_dir)), "project_id", *_POSITION)
     both = inputs.address_index(spark, data_dir).resolve(positioned).where("block_latitude IS NOT NULL")
     true_point = F.col("latitude"), F.col("longitude")
@@ -130,7 +162,10 @@ def geo_ip_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geohash_precision_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the cells and roll-up rows that each geohash length would give a project."""
+    """Count the cells and roll-up rows that each geohash length would give a project, to help choose one.
+
+    Returns a row per project and length from 1 to 8, which also names the busiest cell.
+    """
     timed = events.bucketed(events.with_project(inputs.feed(spark, data_dir)))
     located = inputs.address_index(spark, data_dir).locate(timed, FINEST_GEOHASH).where("geo_source != 'none'")
     finest = located.groupBy("project_id", "geohash", F.struct("bucket_start", "event_type").alias("row")).count()

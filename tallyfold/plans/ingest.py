@@ -31,13 +31,20 @@ WELL_KNOWN_MEMBERS = (
 
 
 def envelope_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell each record's kind of envelope, and how many elements and events it carries."""
+    """Tell each record's kind of envelope, and how many elements and events it carries.
+
+    It shows which senders pack their events wrongly. Returns a row per record; its ``kind`` is ``wrapped``,
+    ``bare``, ``other`` or ``malformed``.
+    """
     sized = inputs.records(spark, data_dir).withColumn("payload_bytes", F.octet_length("payload").cast("bigint"))
     return events.unwrap(sized).select("record_id", "kind", "elements", "events", "payload_bytes").distinct()
 
 
 def explode_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn records into one row per event, with its place in the record and its JSON without repeated keys."""
+    """Turn records into one row per event, which can be traced back to its place in its record.
+
+    Each row has the event's project, type, date and latency, and its JSON without repeated keys.
+    """
     members = (PROJECT_ID, events.EVENT_TYPE, events.EVENT_DATE, events.LATENCY, events.MEMBER_COUNT, EVENT_JSON)
     exploded = events.record_events(inputs.records(spark, data_dir), *members)
     return exploded.select("record_id", "event_position", *(member.column for member in members))
@@ -70,7 +77,10 @@ def quarantine_bad_input(spark: SparkSession, data_dir: str, output: str | None
 
 
 def event_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balance each arrival day: how many records and events came, and where they went."""
+    """Balance each arrival day: how many records and events came, and where they went.
+
+    Every event is either ``rolled_up`` or counted under the reason why not, so a loss cannot hide.
+    """
     decoded = events.decode_records(inputs.records(spark, data_dir), PROJECT_ID, EVENT_TIME)
     judged = inputs.projects(spark, data_dir).mark(events.with_arrival_day(decoded))
     return (
@@ -93,14 +103,20 @@ def event_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_config_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the configuration as ``projects.json``, read that file, and check every configured metric."""
+    """Publish the configuration as ``projects.json``, read that file, and check every configured metric.
+
+    The service skips faulty entries without a word. Returns a row per entry, whose ``status`` says why.
+    """
     path = f"{output or new_folder(spark, 'configuration')}/projects.json"
     write_project_file(load(spark, data_dir, "projects"), path)
     return check_metrics(read_project_file(spark, path))
 
 
 def project_route(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Split the shared stream into a folder per configured project and day, and count what each one got."""
+    """Split the shared stream into a folder per configured project and day, so each can be handed over alone.
+
+    Returns what the folders hold: the events, records and batches per project and arrival day.
+    """
     output = output or new_folder(spark, "routed")
     decoded = events.record_events(inputs.records(spark, data_dir), PROJECT_ID, EVENT_JSON)
     routed = events.with_arrival_day(inputs.projects(spark, data_dir).route(decoded))
@@ -108,12 +124,19 @@ def project_route(spark: SparkSession, data_dir: str, output: str | None = None)
     return (
         events.with_batch(written.groupBy("project_id", "arrival_day", "record_id", "arrived_at").count())
         .groupBy("project_id", "arrival_day")
-        .agg(F.sum("count").alias("events"), F.count("*").alias("records"), F.count_distinct("batch_start").alias("batches"))
+        .agg(
+            F.sum("count").alias("events"),
+            F.count("*").alias("records"),
+            F.count_distinct("batch_start").alias("batches"),
+        )
     )
 
 
 def unconfigured_projects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the projects whose events are thrown away because nobody has configured them."""
+    """Find the projects whose events are thrown away because nobody has configured them.
+
+    Returns a row per such project: its events and senders, since when it sends, and its share of all events.
+    """
     decoded = events.record_events(inputs.records(spark, data_dir), PROJECT_ID)
     # All other events share the null project, where they only count towards the total.
     strangers = inputs.projects(spark, data_dir).mark(decoded).selectExpr(
@@ -135,26 +158,34 @@ def unconfigured_projects(spark: SparkSession, data_dir: str) -> DataFrame:
 def declared_schema_read(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read event lines into typed columns for the well-known fields; a value that does not fit is null.
 
-    Writes the typed ``events``, and a ``quarantine`` with the text of all other lines.
+    Writes the typed ``events``, and a ``quarantine`` with the text of all other lines. Returns a row for
+    every line of either kind.
     """
     output = output or new_folder(spark, "declared")
     columns = ["line_id", "is_event", *(member.column for member in WELL_KNOWN_MEMBERS)]
     decoded = events.decode_lines(inputs.lines(spark, data_dir), *WELL_KNOWN_MEMBERS)
     with cached(decoded.withColumn("body", F.expr("if(is_event, NULL, body)"))) as lines:
         typed = saved(lines.where("is_event").drop("body"), f"{output}/events")
-        others = saved(lines.where("NOT is_event").select("line_id", "arrived_at", "is_event", "body"), f"{output}/quarantine")
+        others = lines.where("NOT is_event").select("line_id", "arrived_at", "is_event", "body")
+        others = saved(others, f"{output}/quarantine")
     return typed.unionByName(others, allowMissingColumns=True).select(columns)
 
 
 def event_time_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place each event that has a usable time in its five-minute bucket, and tell how late it came."""
+    """Place each event that has a usable time in its five-minute bucket, and tell how late it came.
+
+    Times are taken as the device sent them, so the delay is negative if its clock runs ahead.
+    """
     timed = events.bucketed(inputs.once(inputs.feed(spark, data_dir), "event_time", "arrived_at"))
     delay = times.delay_seconds(F.col("event_time"), F.col("arrived_at"))
     return timed.select("event_id", "event_time", "bucket_start", delay.alias("delay_seconds"))
 
 
 def shard_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each shard's hourly load against the intake cap, and the sender that weighs most on it."""
+    """Show each shard's hourly load against the intake cap, and the sender that weighs most on it.
+
+    More shards only help if no single sender fills one. Returns a row per shard and arrival hour.
+    """
     keys = ["shard_id", "hour_start"]
     records = load(spark, data_dir, "stream_records").withColumn("hour_start", times.hour_start(F.col("arrived_at")))
     pace = (

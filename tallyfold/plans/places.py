@@ -16,14 +16,21 @@ SERVICE_AREAS = 16
 
 
 def adaptive_geohash_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose each project's geohash precision by density: fine where it is busy, coarse where it is quiet."""
-    events = inputs.once(with_project(inputs.feed(spark, data_dir)), "project_id", "latitude", "longitude", "ip_address")
+    """Choose each project's geohash precision by density: fine where it is busy, coarse where it is quiet.
+
+    Returns a row per project and cell. A project's cells do not overlap, and hold each located event once.
+    """
+    feed = with_project(inputs.feed(spark, data_dir))
+    events = inputs.once(feed, "project_id", "latitude", "longitude", "ip_address")
     located = inputs.address_index(spark, data_dir).locate(events, FINEST_GEOHASH).where("geo_source != 'none'")
     return areas.adaptive_cells(located, FINEST_GEOHASH)
 
 
 def busy_cell_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join touching cells that have at least two installations into regions, so that maps can show towns."""
+    """Join touching cells that have at least two installations into regions, so that maps can show towns.
+
+    Returns a row per such cell, with its region's size and id, which is the region's smallest cell.
+    """
     events = inputs.once(with_coordinates(inputs.feed(spark, data_dir)), "latitude", "longitude", "installation_id")
     cells = events.groupBy(geohash.encode(F.col("latitude"), F.col("longitude")).alias("cell")).agg(
         F.count("*").alias("events"), F.count_distinct("installation_id").alias("installations")
@@ -33,13 +40,17 @@ def busy_cell_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn up to sixteen service areas; write each event's area to ``assignments`` and the ``centres``."""
+    """Learn up to sixteen service areas from event positions, as a dimension far coarser than a geohash.
+
+    Writes each event's area to ``assignments``, and writes and returns the ``centres`` with their events.
+    """
     output = output or new_folder(spark, "service-areas")
     events = inputs.once(with_coordinates(inputs.feed(spark, data_dir)), "latitude", "longitude")
     centres = areas.learn_centres(events, SERVICE_AREAS) or [(0.0, 0.0, 1.0)]
 
     vectors = events.withColumns(sphere.unit_vector(F.col("latitude"), F.col("longitude")))
-    assignments = saved(vectors.select("event_id", areas.nearest_centre(centres).alias("cluster_id")), f"{output}/assignments")
+    assignments = vectors.select("event_id", areas.nearest_centre(centres).alias("cluster_id"))
+    assignments = saved(assignments, f"{output}/assignments")
 
     centre = F.get(F.lit([list(vector) for vector in centres]), "cluster_id")
     sizes = assignments.groupBy("cluster_id").agg(F.count("*").alias("events"))
@@ -48,7 +59,11 @@ def location_clusters(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def learn_address_locations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn where addresses lie from all days but the last, save the ``model``, and locate the last day with it."""
+    """Learn where addresses lie from events that also have coordinates, to fill gaps in the address database.
+
+    The saved ``model`` comes from all arrival days but the last. Returns the last day's events with an IPv4
+    address, each with the point that the model predicts for it.
+    """
     output = output or new_folder(spark, "address-model")
     feed = inputs.feed(spark, data_dir)
     is_held_out = F.col("arrived_at") >= inputs.last_day_start(feed)

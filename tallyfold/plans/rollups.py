@@ -21,7 +21,8 @@ from tallyfold.workspace import materialize, new_folder
 def rollup_dynamic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Roll up all projects in one run, each by its own dimensions and metrics, into a folder per project.
 
-    The result has a row for every group and every metric of its project, also one without values there.
+    A project's schema comes from all its events, so nothing is lost to pinning. Returns a row per project,
+    bucket, label of dimensions and metric of the project, also one without values there.
     """
     output = output or new_folder(spark, "rollups")
     projects = inputs.projects(spark, data_dir)
@@ -48,7 +49,10 @@ def rollup_dynamic(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def project_rollup_wide(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write each project's roll-up as a table with a column per dimension and aggregate, and stack the tables."""
+    """Write each project's roll-up as a plain table with a column per dimension and aggregate, for SQL tools.
+
+    Returns the tables stacked on each other: a row per project, bucket and combination of dimensions.
+    """
     output = output or new_folder(spark, "wide-rollups")
     projects = inputs.projects(spark, data_dir)
     events = record_events(inputs.records(spark, data_dir), *rollup.MEMBERS)
@@ -59,7 +63,10 @@ def project_rollup_wide(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def rollup_configured_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll up latency by only the dimensions that a project lists, so that stray fields cannot multiply rows."""
+    """Roll up latency by only the dimensions that a project lists, so that stray fields cannot multiply rows.
+
+    No schema is needed, so events are read once. Returns a row per project, bucket and label of dimensions.
+    """
     events = bucketed(inputs.logged_events(spark, data_dir, PROJECT_ID, EVENT_TIME, LATENCY, FIELDS))
     sent = fields.with_values(fields.entries("fields"))
     listed = F.filter(sent, lambda field: F.array_contains("dimension_names", field["name"]))
@@ -73,7 +80,10 @@ def rollup_configured_dimensions(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def rollup_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much the roll-up shrinks each project, and what merging across batches would add."""
+    """Measure how much the roll-up shrinks each project, and what merging across batches would add.
+
+    Returns a row per project. If ``events_per_row`` is near 1, its dimensions are too fine to be worth it.
+    """
     projects = inputs.projects(spark, data_dir)
     events = inputs.logged_events(spark, data_dir, *rollup.MEMBERS)
     with project_reading(events, projects) as read:
@@ -93,7 +103,10 @@ def rollup_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, step by step, the dimensions that a project must give up to halve its rows."""
+    """Find the dimensions that a project must give up for its roll-up to have half as many rows as events.
+
+    Returns a row per project and step, with the dimension given up and the rows that are left.
+    """
     projects = inputs.projects(spark, data_dir)
     events = inputs.logged_events(spark, data_dir, PROJECT_ID, EVENT_TIME, FIELDS)
     with project_reading(events, projects) as read:

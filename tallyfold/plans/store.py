@@ -53,7 +53,10 @@ def _with_project_folder(rows: DataFrame) -> DataFrame:
 
 
 def store_drop_replays(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the store without the second copies of replayed batches, by project and batch day."""
+    """Write the store without the second copies of replayed batches, which inflate every sum.
+
+    The cleaned ``rollups`` are filed by project and batch day. Returns the kept rows with their ``copies``.
+    """
     output = output or new_folder(spark, "cleaned-store")
     cleaned = _with_project_folder(without_replays(_stored(spark, data_dir))).withColumn(
         "batch_day", F.col("batch_start").cast("date")
@@ -64,7 +67,10 @@ def store_drop_replays(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def store_compact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the partial rows of each group into one, and publish the result as a new version of ``output``."""
+    """Merge the partial rows that successive batches wrote for a group into one, so that readers need not.
+
+    The result becomes a new version of ``output`` once it is complete, and is returned as read from there.
+    """
     output = output or new_folder(spark, "compacted-store")
     compacted = _with_project_folder(
         without_replays(_stored(spark, data_dir))
@@ -76,7 +82,10 @@ def store_compact(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def store_coarsen(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Age the store: thin older roll-ups to hours, days and larger cells, and write a table per grain."""
+    """Age the store: thin older roll-ups to hours, days and larger cells, while all totals stay the same.
+
+    Writes a table for each of ``GRAINS``, and returns a row per project, grain, period, cell and metric.
+    """
     output = output or new_folder(spark, "aged-store")
     stored = _stored(spark, data_dir)
     _, today = batch_span(stored, times.DAY)
@@ -99,14 +108,17 @@ def store_coarsen(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def store_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the stored roll-ups into a keyed table, merge the feed's events into it, and tell what changed."""
+    """Load the stored roll-ups into a keyed table, and merge the feed's new events into it exactly once.
+
+    Returns the table, a row per project, bucket, event type and metric, with what the merge did to each.
+    """
     group = ["project_id", "bucket_start", "event_type"]
     table = UpsertTable(
         output or new_folder(spark, "merged-store"),
         "project_id string, bucket_start timestamp_ntz, event_type string, metric string, "
         "min_value double, max_value double, avg_value double, sum_value double, value_count bigint",
         keys=[*group, "metric"],
-        day_column="bucket_start",
+        time_column="bucket_start",
         merges=merge_summaries(),
     )
     table.upsert(without_replays(_stored(spark, data_dir)).groupBy(*table.keys).agg(*table.merges), load=0)
@@ -118,10 +130,10 @@ def store_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def store_refile_by_event_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """File each stored row under the day it describes rather than the day it was written, and count the moves.
+    """File each stored row under the day it describes, so that one target answers all questions about a day.
 
     A bucket in its batch's future, or over 30 days before it, comes from a wrong clock and goes to the
-    project's ``suspect`` target.
+    project's ``suspect`` target. Returns how many rows went from each target to each other.
     """
     batch_day, bucket_day = F.col("batch_start").cast("date"), F.col("bucket_start").cast("date")
     credible = F.datediff(batch_day, bucket_day).between(0, MAX_DAYS_LATE)
@@ -138,7 +150,10 @@ def store_refile_by_event_day(spark: SparkSession, data_dir: str, output: str |
 
 
 def store_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each project an hourly latency series without gaps, with a trailing 24-hour mean."""
+    """Give each project an hourly latency series with a trailing 24-hour mean, for a dashboard.
+
+    Every hour that the store's batches span has a row, so that a chart shows silence instead of bridging it.
+    """
     day = Window.partitionBy("project_id").orderBy("hour_start").rowsBetween(-23, 0)
     trailing = mean_of(F.sum("sum_value").over(day), F.sum("value_count").over(day))
     return hourly_series(_stored(spark, data_dir), TRAFFIC_METRIC).select(
@@ -147,7 +162,10 @@ def store_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each project's twenty busiest map cells, with their centres and mean latency."""
+    """List each project's twenty busiest map cells, with their centres and mean latency.
+
+    Cells have five geohash characters. ``project_share`` is taken of all the project's cells, listed or not.
+    """
     usable = _stored(spark, data_dir).where(
         (F.col("metric") == TRAFFIC_METRIC) & (F.col("value_count") > 0) & geohash.is_cell(F.col("geohash"))
     )
@@ -176,7 +194,10 @@ def store_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag hours whose traffic surges or drops against the median of the same hour on the last seven days."""
+    """Flag hours whose traffic surges or drops against the median of the same hour on the last seven days.
+
+    The same hour allows for the daily rhythm, and the median for earlier spikes. Returns a row per alert.
+    """
     same_hour = Window.partitionBy("project_id", F.hour("hour_start")).orderBy("hour_start")
     history = F.sort_array(F.collect_list("value_count").over(same_hour.rowsBetween(-BASELINE_DAYS, -1)))
     compared = (

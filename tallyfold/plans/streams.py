@@ -1,4 +1,8 @@
-"""The other streaming jobs, each run over a recorded table and read back from what it wrote."""
+"""The other streaming jobs, each run over a recorded table and read back from what it wrote.
+
+The table reaches a job in ``deliveries``, in arrival order. The job is stopped after each one and resumes
+from its checkpoint. To run one on a live stream, call its ``start_`` function in ``tallyfold.streaming``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,27 +18,51 @@ from tallyfold.workspace import new_folder
 
 
 def _run(spark: SparkSession, output: str | None) -> Run:
-    return Run.under(output or new_folder(spark, "stream"))
+    run = Run.under(output or new_folder(spark, "stream"))
+    run.check_unused(spark)
+    return run
+
+
+def _feed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The columns of the feed that a job reads, so that no others are delivered."""
+    return load(spark, data_dir, "app_events").select("arrived_at", "project_id", "event_date", *columns)
 
 
-def schema_registry_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Pin each project's schema from its first batch of the day, in a registry that outlasts restarts."""
+def schema_registry_daily(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
+) -> DataFrame:
+    """Pin each project's schema from its first batch of the day, in a registry that outlasts restarts.
+
+    A fixed schema keeps the columns of a day's target stable while senders change. Returns the registry: a
+    row per project, arrival day and field, with its type and the batch that pinned it.
+    """
     run, projects = _run(spark, output), inputs.projects(spark, data_dir)
-    replay(load(spark, data_dir, "event_lines"), lambda lines: registry.start_schema_registry(lines, projects, run))
+    lines = load(spark, data_dir, "event_lines")
+    replay(lines, lambda stream: registry.start_schema_registry(stream, projects, run), deliveries)
     return registry.SCHEMA_REGISTRY.read(spark, run.output)
 
 
-def stream_new_fields(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Announce each field, and each new type of a field, the first time that a project sends it."""
+def stream_new_fields(spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 3) -> DataFrame:
+    """Announce each field, and each new type of a field, the first time that a project sends it.
+
+    This is the early warning for tomorrow's schema. Returns a row per project, free field and type, with
+    the time and the line that first had it.
+    """
     run, projects = _run(spark, output), inputs.projects(spark, data_dir)
-    replay(load(spark, data_dir, "event_lines"), lambda lines: registry.start_field_announcements(lines, projects, run))
+    lines = load(spark, data_dir, "event_lines")
+    replay(lines, lambda stream: registry.start_field_announcements(stream, projects, run), deliveries)
     return registry.ANNOUNCEMENTS.read(spark, run.output)
 
 
-def stream_union_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read each shard as a stream of its own, land all records in one raw table, and count them per hour."""
+def stream_union_shards(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
+) -> DataFrame:
+    """Read each shard as a stream of its own, and land all records unchanged in one raw table.
+
+    The raw table is what later repairs start from. Returns its records, shards and bytes per arrival hour.
+    """
     run = _run(spark, output)
-    replay_shards(load(spark, data_dir, "stream_records"), lambda records: intake.start_landing(records, run))
+    replay_shards(load(spark, data_dir, "stream_records"), lambda stream: intake.start_landing(stream, run), deliveries)
     return (
         intake.RAW_RECORDS.read(spark, run.output)
         .groupBy(times.hour_start(F.col("arrived_at")).alias("hour_start"), "shard_id")
@@ -56,8 +84,12 @@ def stream_union_shards(spark: SparkSession, data_dir: str, output: str | None =
 def stream_catch_up(
     spark: SparkSession, data_dir: str, output: str | None = None, cap: int = SHARD_RECORDS_PER_BATCH
 ) -> DataFrame:
-    """Work off the whole stream as a backlog, at most ``cap`` rows of a shard at a time, and sum up the log."""
-    run = _run(spark, output)
+    """Work off the whole stream as a backlog, at most ``cap`` rows of a shard at a time.
+
+    After a long stop, one huge micro-batch would swamp a cluster sized for live traffic. Returns the intake
+    log summed up per shard: what was taken, in how many micro-batches, and the size of the largest.
+    """
+    run = Run.under(output or new_folder(spark, "catch-up"))
     backlog.catch_up(load(spark, data_dir, "stream_records"), run, cap)
     return (
         backlog.INTAKE_LOG.read(spark, run.output)
@@ -73,46 +105,78 @@ def stream_catch_up(
     )
 
 
-def stream_drop_redeliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Drop redelivered records and senders' retries, and list the records that are kept."""
+def stream_drop_redeliveries(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 3
+) -> DataFrame:
+    """Drop redelivered records and senders' retries, which would otherwise be counted twice.
+
+    A retry repeats its sender's payload within five minutes. Returns a row per record that is kept.
+    """
     run = _run(spark, output)
-    replay(load(spark, data_dir, "stream_records"), lambda records: intake.start_retry_filter(records, run))
+    replay(load(spark, data_dir, "stream_records"), lambda stream: intake.start_retry_filter(stream, run), deliveries)
     return intake.FIRST_DELIVERIES.read(spark, run.output).selectExpr(
         "record_id", "partition_key", "arrived_at", "bigint(octet_length(payload)) AS payload_bytes"
     )
 
 
-def stream_microbatch_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Roll up each batch on its own, so that late events add new rows for old buckets."""
+def stream_microbatch_rollup(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
+) -> DataFrame:
+    """Roll up each batch on its own, so that late events add new rows for old buckets.
+
+    Nothing is dropped and there is no state, but readers have to merge. Returns the events and latency
+    statistics per project, batch, bucket and event type.
+    """
     run, projects = _run(spark, output), inputs.projects(spark, data_dir)
-    replay(load(spark, data_dir, "app_events"), lambda feed: rollups.start_batch_rollups(feed, projects, run))
+    feed = _feed(spark, data_dir, "event_type", "latency")
+    replay(feed, lambda stream: rollups.start_batch_rollups(stream, projects, run), deliveries)
     return rollups.BATCH_ROLLUPS.read(spark, run.output)
 
 
-def stream_watermark_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Emit each bucket's roll-up once, when a five-minute watermark closes it."""
+def stream_watermark_rollup(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 3
+) -> DataFrame:
+    """Emit each bucket's roll-up once, when a five-minute watermark closes it.
+
+    Readers get final rows, at the price of the events that come later. Returns the counts per project and
+    closed bucket; buckets that are still open stay in the checkpoint.
+    """
     run = _run(spark, output)
-    replay(load(spark, data_dir, "app_events"), lambda feed: rollups.start_closed_buckets(feed, run))
+    replay(_feed(spark, data_dir, "latency"), lambda stream: rollups.start_closed_buckets(stream, run), deliveries)
     return rollups.read_closed_buckets(spark, run.output)
 
 
-def stream_upsert_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep one current row per project, bucket and platform, however late the events come."""
+def stream_upsert_rollup(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 3
+) -> DataFrame:
+    """Keep one current row per project, bucket and platform, however late the events come.
+
+    Readers need not merge and lose nothing, but each micro-batch rewrites the days that it touches.
+    Returns the table: events, latency statistics and the last arrival.
+    """
     run, projects = _run(spark, output), inputs.projects(spark, data_dir)
-    replay(load(spark, data_dir, "app_events"), lambda feed: rollups.start_current_rollups(feed, projects, run))
+    feed = _feed(spark, data_dir, "platform", "latency")
+    replay(feed, lambda stream: rollups.start_current_rollups(stream, projects, run), deliveries)
     return rollups.current_rollups(run.output).read(spark)
 
 
-def stream_late_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Divert events that come after their bucket has closed to a side table, and list them."""
+def stream_late_events(spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2) -> DataFrame:
+    """Divert events that come after their bucket has closed to a side table, instead of losing them.
+
+    Returns each late event once, with its batch, its bucket and the watermark that had passed it.
+    """
     run = _run(spark, output)
-    replay(load(spark, data_dir, "app_events"), lambda feed: rollups.start_late_diversion(feed, run))
+    replay(load(spark, data_dir, "app_events"), lambda stream: rollups.start_late_diversion(stream, run), deliveries)
     late = rollups.LATE_EVENTS.read(spark, run.output)
     return inputs.once(late, "project_id", "batch_start", "bucket_start", "watermark_time")
 
 
-def stream_daily_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep running estimates of each project's daily users and installations, without storing their ids."""
+def stream_daily_users(spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 3) -> DataFrame:
+    """Keep running estimates of each project's daily users and installations, without storing their ids.
+
+    Returns a row per project and event day, with the exact number of events and the two estimates.
+    """
     run = _run(spark, output)
-    replay(load(spark, data_dir, "app_events"), lambda feed: rollups.start_daily_audiences(feed, run))
+    feed = _feed(spark, data_dir, "user_id", "installation_id")
+    replay(feed, lambda stream: rollups.start_daily_audiences(stream, run), deliveries)
     return rollups.daily_audiences(run.output).read(spark)

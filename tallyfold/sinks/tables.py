@@ -25,6 +25,17 @@ def read_table(
     return no_rows(spark, schema)
 
 
+def partition_values(rows: DataFrame, date_column: str) -> set[str]:
+    """The dates in a column, as folder names spell them. The calendar bounds their number."""
+    return set(rows.agg(F.collect_set(date_column).cast("array<string>")).collect()[0][0])
+
+
+def read_partitions(spark: SparkSession, path: str, schema: str, values: Collection[str]) -> DataFrame:
+    """The rows with one of ``values`` in the first partition column. Other partitions' files are not listed."""
+    folders = [f"{path}/{name}" for name in Files(spark).folders_in(path) if name.partition("=")[2] in values]
+    return spark.read.load(folders, "parquet", schema, basePath=path) if folders else no_rows(spark, schema)
+
+
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather each output folder's rows into few files. Adaptive execution splits the folders that are large."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows
@@ -76,11 +87,7 @@ class StreamTable:
         With ``only``, just those values of the first partition column are listed and read.
         """
         path, schema = f"{output}/{self.name}", f"{self.schema}, micro_batch bigint"
-        if only is None:
-            rows = read_table(spark, path, schema)
-        else:
-            folders = [f"{path}/{name}" for name in Files(spark).folders_in(path) if name.partition("=")[2] in only]
-            rows = spark.read.load(folders, "parquet", schema, basePath=path) if folders else no_rows(spark, schema)
+        rows = read_table(spark, path, schema) if only is None else read_partitions(spark, path, schema, only)
         return (rows if before is None else rows.where(f"micro_batch < {before}")).select(self.columns)
 
 
@@ -95,9 +102,11 @@ class CarriedRows:
     name: str
     schema: str
 
-    def hand_on(self, rows: DataFrame, folder: str, micro_batch: int) -> None:
+    def hand_on(self, rows: DataFrame, folder: str, micro_batch: int) -> DataFrame:
+        """Write ``rows`` for the next micro-batch, and return them as it will find them."""
         numbered = rows.withColumns({"micro_batch": F.lit(micro_batch).cast("bigint"), "slot": F.lit(micro_batch % 2)})
         replace_partitions(numbered, f"{folder}/{self.name}", ["slot"])
+        return self.received(rows.sparkSession, folder, micro_batch + 1)
 
     def received(self, spark: SparkSession, folder: str, micro_batch: int) -> DataFrame:
         previous = micro_batch - 1

@@ -1,17 +1,18 @@
-"""Exactly-once merges into a Parquet table that is partitioned by day."""
+"""Exactly-once merges into a Parquet table that is partitioned by time."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.files import Files
-from tallyfold.sinks.tables import clustered, read_table, replace_partitions
+from tallyfold.sinks.tables import clustered, partition_values, read_partitions, read_table, replace_partitions
 from tallyfold.workspace import cached
 
 _READY = "_READY"
-_BOOKKEEPING = ("first_load", "last_load", "day")
+_BOOKKEEPING = ("first_load", "last_load", "period")
 
 
 @dataclass(frozen=True)
@@ -19,65 +20,66 @@ class UpsertTable:
     """One row per key, updated by loads with rising numbers from a single writer.
 
     ``merges`` are the aggregates that combine a key's stored row with its new one; they may use
-    ``last_load`` to tell which is which. Only the days of the key ``day_column`` that a load touches are
-    read and rewritten. Rows record their ``first_load`` and ``last_load``.
+    ``last_load`` to tell which is which. The table has a partition per ``period`` of the key
+    ``time_column``, and a load only lists, reads and rewrites those that it touches. Rows record their
+    ``first_load`` and ``last_load``.
 
-    Merged days are staged before they replace the stored ones. A load that failed half-way is finished
+    Merged periods are staged before they replace the stored ones. A load that failed half-way is finished
     from its staged copy instead of being merged again, and one that was applied is skipped.
     """
 
     path: str
     schema: str
     keys: Sequence[str]
-    day_column: str
+    time_column: str
     merges: Sequence[Column]
+    period: Literal["day", "month", "year"] = "day"
 
     @property
     def _stored_schema(self) -> str:
-        return f"{self.schema}, first_load bigint, last_load bigint, day date"
-
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.path, self._stored_schema)
+        return f"{self.schema}, first_load bigint, last_load bigint, period date"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._stored(spark).drop(*_BOOKKEEPING)
+        return read_table(spark, self.path, self._stored_schema).drop(*_BOOKKEEPING)
 
     def read_with_outcome(self, spark: SparkSession, load: int) -> DataFrame:
         """The rows, with what the latest ``load`` did to each: ``inserted``, ``updated`` or ``unchanged``."""
         outcome = f"CASE {load} WHEN first_load THEN 'inserted' WHEN last_load THEN 'updated' ELSE 'unchanged' END"
-        return self._stored(spark).withColumn("outcome", F.expr(outcome)).drop(*_BOOKKEEPING)
+        stored = read_table(spark, self.path, self._stored_schema)
+        return stored.withColumn("outcome", F.expr(outcome)).drop(*_BOOKKEEPING)
 
     def upsert(self, rows: DataFrame, load: int) -> None:
-        """Merge in ``rows``, which hold each key at most once."""
+        """Merge in ``rows``, which hold each key at most once. After a failure, repeat the same load first."""
         spark = rows.sparkSession
         files = Files(spark)
-        applied, staging = f"{self.path}/_applied", f"{self.path}/_staged/{load}"
-        if files.exists(f"{applied}/{load}"):
+        if files.exists(f"{self.path}/_applied/{load}"):
             return
-        number = F.lit(load).cast("bigint")
-        days = rows.withColumns({"first_load": number, "last_load": number, "day": F.col(self.day_column).cast("date")})
-
-        scratch = None
-        if files.exists(applied):
-            attempts = (f"{staging}/{name}" for name in files.folders_in(staging))
-            staged = next((attempt for attempt in attempts if files.exists(f"{attempt}/{_READY}")), None)
-            if staged is None:
-                scratch = files.new_scratch(staging)
-                staged = scratch.path
-                self._stage(days, load, f"{staged}/rows")
-                files.write_text(f"{staged}/{_READY}")
-            days = read_table(spark, f"{staged}/rows", self._stored_schema)
-
-        replace_partitions(clustered(days, ["day"]), self.path, ["day"])
-        files.write_text(f"{applied}/{load}")
-        if scratch is not None:
-            scratch.discard()
-
-    def _stage(self, incoming: DataFrame, load: int, path: str) -> None:
-        """Write the touched days as they will be after the load. Their list is bounded by the calendar."""
+        staging = f"{self.path}/_staged/{load}"
+        attempts = (f"{staging}/{name}" for name in files.folders_in(staging))
+        if interrupted := next((attempt for attempt in attempts if files.exists(f"{attempt}/{_READY}")), None):
+            self._apply(read_table(spark, f"{interrupted}/rows", self._stored_schema), load)
+        elif files.exists(f"{self.path}/_applied"):
+            attempt = files.new_scratch(staging)
+            self._stage(self._numbered(rows, load), f"{attempt.path}/rows")
+            files.write_text(f"{attempt.path}/{_READY}")
+            self._apply(read_table(spark, f"{attempt.path}/rows", self._stored_schema), load)
+            attempt.discard()
+        else:
+            self._apply(self._numbered(rows, load), load)
+
+    def _numbered(self, rows: DataFrame, load: int) -> DataFrame:
+        number, day = F.lit(load).cast("bigint"), F.col(self.time_column).cast("date")
+        period = day if self.period == "day" else F.trunc(day, self.period)
+        return rows.withColumns({"first_load": number, "last_load": number, "period": period})
+
+    def _stage(self, incoming: DataFrame, path: str) -> None:
+        """Write the touched periods as they will be after the load."""
         with cached(incoming):
-            touched = [row[0] for row in incoming.select(F.unix_date("day")).distinct().collect()]
-            earlier = self._stored(incoming.sparkSession).where(F.unix_date("day").isin(touched))
-            earlier.unionByName(incoming).groupBy(*self.keys, "day").agg(
-                *self.merges, F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")
-            ).write.parquet(path)
+            touched = partition_values(incoming, "period")
+            earlier = read_partitions(incoming.sparkSession, self.path, self._stored_schema, touched)
+            loads = F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")
+            earlier.unionByName(incoming).groupBy(*self.keys, "period").agg(*self.merges, *loads).write.parquet(path)
+
+    def _apply(self, periods: DataFrame, load: int) -> None:
+        replace_partitions(clustered(periods, ["period"]), self.path, ["period"])
+        Files(periods.sparkSession).write_text(f"{self.path}/_applied/{load}")

@@ -30,12 +30,25 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, table: str) -> str:
+    return f"{data_dir}/{table}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, without scanning it for a schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+
+
+def read_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """An address database: a Parquet table, or a ``.csv`` file whose header names at least the same columns."""
+    if not path.endswith((".csv", ".csv.gz")):
+        return spark.read.schema(SCHEMAS["ip4_blocks"]).parquet(path)
+    return spark.read.csv(path, header=True).selectExpr(
+        "network", "try_cast(latitude AS double) AS latitude", "try_cast(longitude AS double) AS longitude"
+    )
 
 
 def load_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The same table as a stream of its files, also of those that are added later."""
     # A file stream only accepts a single file if its path is a pattern, hence the braces.
-    return spark.readStream.schema(SCHEMAS[table]).parquet(f"{data_dir}/{{{table}}}.parquet")
+    return spark.readStream.schema(SCHEMAS[table]).parquet(table_path(data_dir, "{" + table + "}"))

@@ -10,7 +10,7 @@ from tallyfold.operators.events import FIELDS, PROJECT_ID, line_events, with_arr
 from tallyfold.operators.projects import Projects
 from tallyfold.operators.schemas import PER_PROJECT_DAY
 from tallyfold.operators.skew import spread
-from tallyfold.sinks.tables import StreamTable
+from tallyfold.sinks.tables import StreamTable, partition_values
 from tallyfold.streaming.runs import Run
 from tallyfold.workspace import cached
 
@@ -33,10 +33,10 @@ def register_schemas(
     Returns the schemas in force on those days. Other days' folders are not even listed.
     """
     spark = layouts.sparkSession
-    days = layouts.agg(F.collect_set(F.col("arrival_day").cast("string"))).collect()[0][0]
+    days = partition_values(layouts, "arrival_day")
     known = SCHEMA_REGISTRY.read(spark, output, before=micro_batch, only=days)
     fresh = layouts.join(known, list(PER_PROJECT_DAY), "left_anti")
-    SCHEMA_REGISTRY.append(schemas.pin(schemas.layout_fields(fresh), batch_seconds), output, micro_batch)
+    SCHEMA_REGISTRY.append(schemas.pin_layouts(fresh, batch_seconds), output, micro_batch)
     return SCHEMA_REGISTRY.read(spark, output, only=days)
 
 

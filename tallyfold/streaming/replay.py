@@ -12,12 +12,12 @@ from tallyfold.files import Files
 from tallyfold.functions import times
 from tallyfold.sinks.tables import clustered
 from tallyfold.sources.records import MAX_UNITED_SHARDS, shard_streams
-from tallyfold.workspace import new_folder
+from tallyfold.workspace import new_scratch
 
-DELIVERIES = 3
+JobStarter = Callable[[DataFrame], StreamingQuery]
 
 
-def arrival_cuts(table: DataFrame, deliveries: int = DELIVERIES) -> list[int]:
+def arrival_cuts(table: DataFrame, deliveries: int) -> list[int]:
     """Batch starts, in epoch seconds, that divide a table into deliveries of about equal size."""
     if deliveries < 2:
         return []
@@ -52,12 +52,8 @@ class Inbox:
 @contextmanager
 def inbox_for(table: DataFrame) -> Iterator[Inbox]:
     """An empty inbox in the shared folder that lasts as long as the block."""
-    spark = table.sparkSession
-    scratch = Files(spark).new_scratch(new_folder(spark, "inbox"))
-    try:
+    with new_scratch(table.sparkSession) as scratch:
         yield Inbox(table, scratch.path)
-    finally:
-        scratch.discard()
 
 
 @contextmanager
@@ -69,7 +65,7 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
-def replay(table: DataFrame, start: Callable[[DataFrame], StreamingQuery], deliveries: int = DELIVERIES) -> None:
+def replay(table: DataFrame, start: JobStarter, deliveries: int) -> None:
     """Deliver a table in runs of whole batches, and let a job work off each delivery.
 
     ``start`` gets the stream and must start a query that ends when it is idle. The job is thus stopped
@@ -81,9 +77,7 @@ def replay(table: DataFrame, start: Callable[[DataFrame], StreamingQuery], deliv
             start(inbox.stream).awaitTermination()
 
 
-def replay_shards(
-    records: DataFrame, start: Callable[[DataFrame], StreamingQuery], deliveries: int = DELIVERIES
-) -> None:
+def replay_shards(records: DataFrame, start: JobStarter, deliveries: int) -> None:
     """Like ``replay``, but each shard is a folder of its own, which the job discovers whenever it starts."""
     spark = records.sparkSession
     sharded = records.withColumn("shard", F.md5("shard_id"))

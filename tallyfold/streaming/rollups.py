@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyfold.functions import times
 from tallyfold.functions.statistics import merge_summaries, named_after, summarize
 from tallyfold.operators import lateness
-from tallyfold.operators.events import bucketed, feed_events, with_arrival_day, with_batch, with_project
+from tallyfold.operators.events import bucketed, with_arrival_day, with_batch, with_event_time, with_project
 from tallyfold.operators.projects import Projects
 from tallyfold.operators.skew import Lookup
 from tallyfold.sinks.tables import CarriedRows, StreamTable, read_table
@@ -37,19 +37,19 @@ CONFIGURED_COUNTS = StreamTable(
 )
 TIMELY_EVENTS = StreamTable("timely_events", _JUDGED_SCHEMA)
 LATE_EVENTS = StreamTable("late_events", _JUDGED_SCHEMA)
-_NEWEST_EVENT = CarriedRows("newest_event", "newest timestamp_ntz")
+_WATERMARKS = CarriedRows("watermarks", "batch_start timestamp_ntz, newest timestamp_ntz, watermark_time timestamp_ntz")
 
 
 def start_batch_rollups(feed: DataFrame, projects: Projects, run: Run) -> StreamingQuery:
     """Append each batch's own roll-up to ``BATCH_ROLLUPS``. There is no state: a late event adds a row."""
+    group = ["project_id", "batch_start", "bucket_start", "event_type"]
 
     def append(events: DataFrame, micro_batch: int) -> None:
-        groups = events.groupBy("project_id", "batch_start", "bucket_start", "event_type")
-        rows = groups.agg(F.count("*").alias("events"), *summarize("latency", _LATENCY))
+        rows = events.groupBy(group).agg(F.count("*").alias("events"), *summarize("latency", _LATENCY))
         BATCH_ROLLUPS.append(rows, run.output, micro_batch)
 
-    events = with_batch(bucketed(projects.route(feed_events(feed))))
-    return run.each_micro_batch(events.select("project_id", "batch_start", "bucket_start", "event_type", "latency"), append)
+    events = with_batch(bucketed(projects.route(with_event_time(feed))))
+    return run.each_micro_batch(events.select(*group, "latency"), append)
 
 
 def start_closed_buckets(feed: DataFrame, run: Run, delay_minutes: int = WATERMARK_MINUTES) -> StreamingQuery:
@@ -79,10 +79,10 @@ def current_rollups(output: str) -> UpsertTable:
         f"project_id string, bucket_start timestamp_ntz, platform string, events bigint, {_LATENCY_SCHEMA}, "
         "last_arrival timestamp_ntz",
         keys=["project_id", "bucket_start", "platform"],
-        day_column="bucket_start",
+        time_column="bucket_start",
         merges=[
             F.sum("events").alias("events"),
-            *merge_summaries(_LATENCY),
+            *merge_summaries(_LATENCY, integers=True),
             F.max("last_arrival").alias("last_arrival"),
         ],
     )
@@ -91,12 +91,16 @@ def current_rollups(output: str) -> UpsertTable:
 def start_current_rollups(feed: DataFrame, projects: Projects, run: Run) -> StreamingQuery:
     """Merge each micro-batch into ``current_rollups``. The table is the state, so nothing is too late."""
     table = current_rollups(run.output)
-    aggregates = [F.count("*").alias("events"), *summarize("latency", _LATENCY), F.max("arrived_at").alias("last_arrival")]
+    aggregates = [
+        F.count("*").alias("events"),
+        *summarize("latency", _LATENCY),
+        F.max("arrived_at").alias("last_arrival"),
+    ]
 
     def merge(events: DataFrame, micro_batch: int) -> None:
         table.upsert(events.groupBy(*table.keys).agg(*aggregates), micro_batch)
 
-    events = bucketed(projects.route(feed_events(feed)))
+    events = bucketed(projects.route(with_event_time(feed)))
     return run.each_micro_batch(events.select(*table.keys, "latency", "arrived_at"), merge)
 
 
@@ -105,14 +109,15 @@ def daily_audiences(output: str) -> UpsertTable:
         f"{output}/daily_audiences",
         "project_id string, event_day date, events bigint, users bigint, installations bigint",
         keys=["project_id", "event_day"],
-        day_column="event_day",
+        time_column="event_day",
         merges=[F.max_by(column, "last_load").alias(column) for column in ("events", "users", "installations")],
+        period="year",
     )
 
 
 def start_daily_audiences(feed: DataFrame, run: Run) -> StreamingQuery:
     """Keep ``daily_audiences`` current. The state is two fixed-size sketches per project and day."""
-    events = with_project(feed_events(feed)).where("event_time IS NOT NULL")
+    events = with_project(with_event_time(feed)).where("event_time IS NOT NULL")
     estimates = events.groupBy("project_id", F.col("event_time").cast("date").alias("event_day")).agg(
         F.count("*").alias("events"),
         F.approx_count_distinct("user_id", DAILY_DISTINCT_ERROR).alias("users"),
@@ -138,13 +143,13 @@ def start_late_diversion(feed: DataFrame, run: Run, delay_minutes: int = WATERMA
 
     def divert(batch: DataFrame, micro_batch: int) -> None:
         events = with_batch(lateness.plausible_events(batch))
-        # The carried row has no batch, so it sorts before those of this micro-batch.
-        carried = _NEWEST_EVENT.received(batch.sparkSession, run.checkpoint, micro_batch)
-        with cached(lateness.newest_per_batch(events).unionByName(carried, allowMissingColumns=True)) as newest:
-            judged = Lookup(lateness.batch_watermarks(newest, [delay_minutes]), ["batch_start"]).join(events)
-            LATE_EVENTS.append(judged.where(lateness.is_late()), run.output, micro_batch)
-            TIMELY_EVENTS.append(judged.where(~lateness.is_late()), run.output, micro_batch)
-            _NEWEST_EVENT.hand_on(newest.agg(F.max("newest").alias("newest")), run.checkpoint, micro_batch)
+        # Carried times get no batch, so they sort before those of this micro-batch.
+        carried = _WATERMARKS.received(batch.sparkSession, run.checkpoint, micro_batch).selectExpr("NULL", "newest")
+        event_times = events.select("batch_start", "event_time").union(carried)
+        watermarks = lateness.batch_watermarks(event_times, [delay_minutes])
+        judged = Lookup(_WATERMARKS.hand_on(watermarks, run.checkpoint, micro_batch), ["batch_start"]).join(events)
+        LATE_EVENTS.append(judged.where(lateness.is_late()), run.output, micro_batch)
+        TIMELY_EVENTS.append(judged.where(~lateness.is_late()), run.output, micro_batch)
 
     return run.each_micro_batch(feed, divert)
 
@@ -157,5 +162,5 @@ def start_configured_counts(feed: DataFrame, project_file: str, run: Run) -> Str
         counts = Lookup(configured, ["project_id"]).join(events).groupBy(*events.columns, "config_version")
         CONFIGURED_COUNTS.append(counts.agg(F.count("*").alias("events")), run.output, micro_batch)
 
-    events = with_arrival_day(bucketed(feed_events(feed)))
+    events = with_arrival_day(bucketed(with_event_time(feed)))
     return run.each_micro_batch(events.select("project_id", "arrival_day", "bucket_start"), count)

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyfold.files import Files
@@ -30,6 +30,11 @@ class Run:
     def under(cls, folder: str, interval_seconds: int | None = None) -> "Run":
         return cls(folder, f"{folder}/checkpoint", interval_seconds)
 
+    def check_unused(self, spark: SparkSession) -> None:
+        """Refuse a checkpoint that has progress in it. A replay would add its whole table a second time."""
+        if Files(spark).exists(f"{self.checkpoint}/offsets"):
+            raise FileExistsError(f"{self.checkpoint} belongs to an earlier run; a replay needs a new output folder")
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         if self.interval_seconds is None:
             writer = writer.trigger(availableNow=True)

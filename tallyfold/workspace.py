@@ -3,6 +3,7 @@
 * ``cached``: small results that several actions of one block share.
 * ``staged``: large or costly results of one block, as a table that is removed afterwards.
 * ``materialize``: results that a returned DataFrame still reads, as a table that stays.
+* ``Relay``: the results of a loop's passes, of which only the last one stays.
 """
 
 import tempfile
@@ -12,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfold.files import Files
+from tallyfold.files import Files, Scratch
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,6 +40,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def new_scratch(spark: SparkSession) -> Scratch:
+    """A new, empty folder in the application's folder. As a context manager it goes at the end of the block."""
+    return Files(spark).new_scratch(application_folder(spark))
+
+
 def _through_table(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -52,8 +58,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the table only lasts as long as the block."""
-    spark = rows.sparkSession
-    with Files(spark).new_scratch(application_folder(spark)) as scratch:
+    with new_scratch(rows.sparkSession) as scratch:
         yield _through_table(rows, f"{scratch.path}/rows")
 
 
@@ -65,3 +70,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+class Relay:
+    """The changing table of a loop. Each pass is written in full, and then the one before it is removed."""
+
+    def __init__(self):
+        self._previous: Scratch | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        scratch = new_scratch(rows.sparkSession)
+        table = _through_table(rows, f"{scratch.path}/rows")
+        if self._previous is not None:
+            self._previous.discard()
+        self._previous = scratch
+        return table

@@ -1,3 +1,5 @@
+import re
+
 import pyarrow.parquet as pq
 
 from tallyfold.plans import rollups
@@ -28,7 +30,7 @@ def test_project_rollup_wide(spark, data, tmp_path):
         assert set(table.column_names) <= set(stacked.column_names)
         assert set(table["project_id"].to_pylist()) == {project_id}
         table = table.drop_columns("project_id")
-        table = table.rename_columns([name.partition(".")[0] for name in table.column_names])
+        table = table.rename_columns([re.sub(r"\.\d+\Z", "", name) for name in table.column_names])
         columns = data.projects[project_id].columns(read[0].schema)
         assert {field.name: str(field.type) for field in table.schema} == {
             name: arrow_types.get(column_type, "string") for name, column_type in columns.items()
