@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.operators.locations import AddressIndex
 from tallyfold.operators.projects import Projects
+from tallyfold.operators.store import store_rows
 from tallyfold.plans import catalog
 from tallyfold.plans.backfill import rebuild_targets
 from tallyfold.session import start_session
 from tallyfold.sinks.connector import ConnectorStore
-from tallyfold.sinks.documents import FORMATS, DocumentStore
+from tallyfold.sinks.documents import FORMATS, NESTED_FORMATS, DocumentStore
 from tallyfold.sinks.tables import write_table
 from tallyfold.sources.projects import read_project_file
 from tallyfold.sources.records import folder_stream, kafka_stream
@@ -78,6 +79,11 @@ def _backfill(options: Namespace) -> None:
     rebuild_targets(spark, options.backup, store, f"{options.output}/backup_quarantine", projects, addresses)
 
 
+def _export(options: Namespace) -> None:
+    documents = DocumentStore(f"{options.output}/targets", options.format).read(start_session(dict(options.conf)))
+    write_table(store_rows(documents), options.store)
+
+
 def _run(options: Namespace) -> None:
     job = catalog.JOBS[options.job]
     if options.output and not catalog.writes_tables(job):
@@ -142,6 +148,13 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--output-partitions", type=_at_least(0), default=0, help="writing tasks; 0 is automatic")
     backfill.set_defaults(command=_backfill)
 
+    export = commands.add_parser("export", help="turn daily targets into the table that the store jobs read")
+    export.add_argument("--output", required=True, help="the output folder of the service")
+    export.add_argument("--format", choices=NESTED_FORMATS, default="parquet", help="format of its documents")
+    export.add_argument("--store", required=True, help="where to write the new stored_rollups table")
+    _add_pairs(export, "--conf", "a Spark setting")
+    export.set_defaults(command=_export)
+
     run = commands.add_parser("run", help="run a ready-made job over a folder of input tables")
     run.add_argument("job", choices=catalog.JOBS, metavar="JOB")
     run.add_argument("data_dir", metavar="DATA_DIR")

@@ -1,4 +1,4 @@
-"""Reading the store of partial roll-ups, in which a replayed batch may have left its rows twice."""
+"""The store of partial roll-ups: a row per metric, in which a replayed batch may have left its rows twice."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,10 +6,29 @@ from pyspark.sql import functions as F
 from tallyfold.functions import times
 from tallyfold.functions.numbers import finite
 from tallyfold.functions.statistics import merge_summaries
+from tallyfold.operators.rollup import metric_rows
+
+# The store's dimension columns besides the geohash, and the fields that they come from.
+STORED_DIMENSIONS = {"event_type": "EventType", "platform": "Device_Platform"}
 
 _MEASURES = ("min_value", "max_value", "avg_value", "sum_value")
 
 
+def store_rows(documents: DataFrame) -> DataFrame:
+    """Nested documents as a ``stored_rollups`` table, merged over the dimensions that it has no column for."""
+    dimensions = [
+        F.expr(f"map_from_arrays(dimensions.name, dimensions.text)['{field}'] AS {column}")
+        for column, field in STORED_DIMENSIONS.items()
+    ]
+    group = ["batch_start", "project_id", "bucket_start", "geohash"]
+    return (
+        metric_rows(documents, *group, *dimensions)
+        .groupBy(*group, *STORED_DIMENSIONS, "metric")
+        .agg(*merge_summaries())
+        .select(F.monotonically_increasing_id().alias("row_id"), "*")
+    )
+
+
 def without_replays(stored: DataFrame) -> DataFrame:
     """Of rows that are equal in all but ``row_id``, keep the smallest id and count the ``copies``."""
     content = [column for column in stored.columns if column != "row_id"]

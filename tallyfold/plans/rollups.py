@@ -14,7 +14,7 @@ from tallyfold.operators.schemas import PER_PROJECT
 from tallyfold.operators.skew import Lookup
 from tallyfold.plans import inputs
 from tallyfold.sinks.tables import saved
-from tallyfold.sinks.wide import stack_tables, write_wide_tables
+from tallyfold.sinks.wide import MAX_COLUMNS, stack_tables, write_wide_tables
 from tallyfold.workspace import materialize, new_folder
 
 
@@ -48,17 +48,20 @@ def rollup_dynamic(spark: SparkSession, data_dir: str, output: str | None = None
     return partial.groupBy(keys).agg(*merge_summaries())
 
 
-def project_rollup_wide(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def project_rollup_wide(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
     """Write each project's roll-up as a plain table with a column per dimension and aggregate, for SQL tools.
 
     Returns the tables stacked on each other: a row per project, bucket and combination of dimensions.
+    Whatever a project has beyond ``max_columns`` is kept in one map column.
     """
     output = output or new_folder(spark, "wide-rollups")
     projects = inputs.projects(spark, data_dir)
     events = record_events(inputs.records(spark, data_dir), *rollup.MEMBERS)
     with project_reading(events, projects) as read:
         documents = rollup.roll_up(read, inputs.address_index(spark, data_dir))
-        tables = write_wide_tables(documents, declare_columns(read.schema, projects, PER_PROJECT), output)
+        tables = write_wide_tables(documents, declare_columns(read.schema, projects, PER_PROJECT), output, max_columns)
     return stack_tables(spark, list(tables.values()))
 
 

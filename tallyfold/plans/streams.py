@@ -18,6 +18,7 @@ from tallyfold.workspace import new_folder
 
 
 def _run(spark: SparkSession, output: str | None) -> Run:
+    """A replay delivers its whole table, so it cannot continue an earlier run."""
     run = Run.under(output or new_folder(spark, "stream"))
     run.check_unused(spark)
     return run

@@ -65,7 +65,7 @@ def start_closed_buckets(feed: DataFrame, run: Run, delay_minutes: int = WATERMA
         .withColumn("bucket_start", times.from_epoch_seconds(F.unix_seconds("window.start")))
         .drop("window")
     )
-    return run.start(closed.writeStream.format("parquet").option("path", f"{run.output}/closed_buckets"))
+    return run.writer(closed).start(f"{run.output}/closed_buckets", "parquet")
 
 
 def read_closed_buckets(spark: SparkSession, output: str) -> DataFrame:

@@ -10,6 +10,8 @@ from tallyfold.files import Files
 
 START_POSITIONS = ("earliest", "latest")
 
+_PAIRED = "_paired_with"
+
 MicroBatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -18,8 +20,7 @@ class Run:
     """Settings that all streaming jobs share.
 
     With ``interval_seconds`` a job runs until it is stopped. Without, it works off what has arrived and
-    ends. Either way it resumes from ``checkpoint``, which belongs with ``output``: micro-batch numbers
-    start again with a new checkpoint, so that needs a new output folder too.
+    ends. Either way it resumes from ``checkpoint``, which belongs with ``output`` from the first start on.
     """
 
     output: str
@@ -31,19 +32,28 @@ class Run:
         return cls(folder, f"{folder}/checkpoint", interval_seconds)
 
     def check_unused(self, spark: SparkSession) -> None:
-        """Refuse a checkpoint that has progress in it. A replay would add its whole table a second time."""
-        if Files(spark).exists(f"{self.checkpoint}/offsets"):
-            raise FileExistsError(f"{self.checkpoint} belongs to an earlier run; a replay needs a new output folder")
+        """Refuse an output folder that a stream has been started on."""
+        if Files(spark).exists(f"{self.output}/{_PAIRED}"):
+            raise FileExistsError(f"{self.output} holds an earlier run, which only its own checkpoint can continue")
+
+    def _pair_folders(self, spark: SparkSession) -> None:
+        """Micro-batch numbers start again with a new checkpoint, so it would replace an old output's rows."""
+        files = Files(spark)
+        if not files.exists(f"{self.checkpoint}/{_PAIRED}"):
+            self.check_unused(spark)
+            files.write_text(f"{self.checkpoint}/{_PAIRED}", self.output)
+        if not files.exists(f"{self.output}/{_PAIRED}"):
+            files.write_text(f"{self.output}/{_PAIRED}", self.checkpoint)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        self._pair_folders(stream.sparkSession)
+        writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
         if self.interval_seconds is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{self.interval_seconds} seconds")
-        return writer.option("checkpointLocation", self.checkpoint).start()
+            return writer.trigger(availableNow=True)
+        return writer.trigger(processingTime=f"{self.interval_seconds} seconds")
 
     def each_micro_batch(self, stream: DataFrame, handle: MicroBatchHandler, mode: str = "append") -> StreamingQuery:
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(handle))
+        return self.writer(stream).outputMode(mode).foreachBatch(handle).start()
 
     def position(self, stream: DataFrame, start: str) -> None:
         """Fix where a new job begins; a job that has run before goes on where it stopped.

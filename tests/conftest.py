@@ -1,9 +1,9 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tallyfold.operators.skew import BROADCAST_LIMIT_SETTING
+from tallyfold.session import start_session
 from tests import odd_rows
 from tests.dataset import Dataset
 
@@ -15,16 +15,17 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which no result may depend on."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = start_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.memory": "4g",
+            # Tiny inputs never repay the optimizing compiler, nor large pages of memory.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
+        }
     )
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -52,7 +53,7 @@ def configure(spark):
 
     def change(setting: str, value) -> None:
         changed.append(setting)
-        spark.conf.set(setting, str(value))
+        spark.conf.set(setting, value)
 
     yield change
     for setting in changed:

@@ -57,6 +57,14 @@ def _arrow_schema(table: str) -> pa.Schema:
     return pa.schema(columns.get(table, {"network": text, **point}))
 
 
+def write_rows(table: str, rows: list[dict], path: Path, base: str | None = None) -> None:
+    """Write ``rows`` with the columns of an input table, after that table's rows in the folder ``base``."""
+    written = pa.Table.from_pylist(rows, _arrow_schema(table))
+    if base:
+        written = pa.concat_tables([pq.read_table(f"{base}/{table}.parquet").cast(written.schema), written])
+    pq.write_table(written, path)
+
+
 class Dataset:
     def __init__(self, path):
         self.path = str(path)
@@ -65,10 +73,7 @@ class Dataset:
     def build(cls, folder: Path, rows: dict[str, list[dict]], base: str | None = None) -> "Dataset":
         folder.mkdir(exist_ok=True)
         for name in SCHEMAS:
-            table = pa.Table.from_pylist(rows.get(name, []), _arrow_schema(name))
-            if base:
-                table = pa.concat_tables([pq.read_table(f"{base}/{name}.parquet").cast(table.schema), table])
-            pq.write_table(table, folder / f"{name}.parquet")
+            write_rows(name, rows.get(name, []), folder / f"{name}.parquet", base)
         return cls(folder)
 
     @cache

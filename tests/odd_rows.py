@@ -18,7 +18,8 @@ def at(**offset) -> datetime:
 
 def project(project_id: str, dimensions=None, metrics=None) -> dict:
     entries = metrics and [entry and {"field_name": entry[0], "aggregation_type": entry[1]} for entry in metrics]
-    return {"project_id": project_id, "project_name": f"Ünit \"{project_id}\"", "dimensions": dimensions, "metrics": entries}
+    name = f'Ünit "{project_id}"'
+    return {"project_id": project_id, "project_name": name, "dimensions": dimensions, "metrics": entries}
 
 
 def event(project_id=7, date="2024-02-29T11:58:00", /, **members) -> str:
@@ -155,6 +156,7 @@ BODIES = [
     event(8, Mixed=3, Hollow={"leaf": "x"}),
     event(8, A="x|B=y", Latency=1),
     event(8, A="x", B="y", Latency=2),
+    event(8, **{'say "${x}"\\\n': 'a "b"\\\t', '[it\'s] "n"': 1}),
     event(8, **{"min(Latency)": "named like an aggregate", "project_id": "own"}, Latency=3),
 ]
 NOT_EVENTS = [
@@ -303,6 +305,8 @@ def _tables(seed: int = 0) -> dict[str, list[dict]]:
     chance = random.Random(seed)
     records = _records(chance)
     missed = [record(wrapped(body), _arrival(chance)) for body in _varied_bodies(20, chance)]
+    cut_off = [{**row, "payload": b"[{"} for row in records[41:47:2]]
+    malformed_networks = ["9.8.0.1/16", "9.8.0.0/016", "9.08.0.0/16", "9.8.0.0/16 ", "9.8.0.0/16/16"]
     size_metrics = [("size", name) for name in ("min", "max", "avg", "sum", "count", "approx_count_distinct", "sum")]
     faulty_metrics = [None, (None, "min"), ("", "min"), ("price", None), ("price", "Sum"), ("unsent", "count")]
     return {
@@ -313,7 +317,7 @@ def _tables(seed: int = 0) -> dict[str, list[dict]]:
             project(HUGE_ID, ["Big"]),
         ],
         "stream_records": records,
-        "archive_records": [*records[:60:2], *({**row, "payload": b"[{"} for row in records[41:47:2]), *missed, missed[0]],
+        "archive_records": [*records[:60:2], *cut_off, *missed, missed[0]],
         "event_lines": [
             *map(line, [*BODIES, BODIES[0], *NOT_EVENTS]),
             *(line(body, _arrival(chance)) for body in _varied_bodies(150, chance)),
@@ -330,7 +334,7 @@ def _tables(seed: int = 0) -> dict[str, list[dict]]:
             block("9.3.255.254/31", math.nan, 0.0),
             block("0.0.0.0/32", 0.0, 0.0),
             block("255.255.255.254/31", 5.0, 5.0),
-            *(block(text, 2.0, 2.0) for text in ("9.8.0.1/16", "9.8.0.0/016", "9.08.0.0/16", "9.8.0.0/16 ", "9.8.0.0/16/16")),
+            *(block(text, 2.0, 2.0) for text in malformed_networks),
         ],
         "ip6_blocks": [
             block("fd00::/8", 1.0, 1.0),

@@ -12,7 +12,9 @@ def buckets(data):
     return plain.group(data.feed, lambda row: (row.project_id, row.bucket))
 
 
-@pytest.mark.parametrize("job", [aggregates.agg_default_suite, aggregates.rollup_declared_wide, aggregates.watermark_loss])
+@pytest.mark.parametrize(
+    "job", [aggregates.agg_default_suite, aggregates.rollup_declared_wide, aggregates.watermark_loss]
+)
 def test_reports_match_their_sql(spark, data, job):
     assert_as_stated(job, spark, data)
 

@@ -16,7 +16,9 @@ def signed_in(data):
 
 def test_distinct_merge_levels(spark, data, tmp_path):
     periods = {"hour": plain.hour, "day": lambda at: plain.hour(at).replace(hour=0), "all": lambda at: None}
-    placed = [((row.project_id, grain, period(row.time)), row) for row in signed_in(data) for grain, period in periods.items()]
+    placed = [
+        ((row.project_id, grain, period(row.time)), row) for row in signed_in(data) for grain, period in periods.items()
+    ]
     expected = {
         (*key, len({row.bucket for _, row in found})): len({row.user_id for _, row in found})
         for key, found in plain.group(placed, lambda pair: pair[0]).items()

@@ -33,6 +33,18 @@ def test_geo_ipv6_lookup(spark, data):
     assert_rows(geo.geo_ipv6_lookup(spark, data.path), expected)
 
 
+def test_geo_dual_stack(spark, data):
+    ipv6 = plain.Blocks(data.rows("ip6_blocks"), version=6)
+    expected = []
+    for row in data.once("app_events"):
+        block = None if plain.coordinates(row) else data.blocks.find(row.ip_address) or ipv6.find(row.ip_address)
+        location = plain.point(block.latitude, block.longitude) if block else plain.coordinates(row)
+        source = "none" if location is None else "ip" if block else "coordinates"
+        point = location or (None, None)
+        expected.append((row.event_id, source, block and block.network, *point, plain.geohash(location)))
+    assert_rows(geo.geo_dual_stack(spark, data.path), expected)
+
+
 def test_geo_enrich(spark, data, tmp_path):
     expected, bodies = [], {}
     for event in data.line_events:

@@ -61,8 +61,8 @@ def test_location_clusters(spark, data, tmp_path):
 def test_fewer_positions_than_clusters(spark, make_data):
     rows = [odd_rows.feed_row(place=place) for place in [(0.0, 180.0), (0.0, -180.0), (10.0, 20.0), (10.0, 20.0)]]
     clusters = places.location_clusters(spark, make_data(app_events=rows).path)
-    assert_rows([(round(row.latitude), round(abs(row.longitude)), row.events) for row in clusters.collect()],
-                [(0, 180, 2), (10, 20, 2)])
+    found = [(round(row.latitude), round(abs(row.longitude)), row.events) for row in clusters.collect()]
+    assert_rows(found, [(0, 180, 2), (10, 20, 2)])
 
 
 def check_address_locations(spark, data, output) -> int:

@@ -3,7 +3,8 @@ import re
 import pyarrow.parquet as pq
 
 from tallyfold.plans import rollups
-from tests import plain
+from tallyfold.sinks.wide import OVERFLOW_COLUMN
+from tests import odd_rows, plain
 from tests.dataset import assert_rows
 from tests.documents import assert_flat_documents
 
@@ -40,6 +41,14 @@ def test_project_rollup_wide(spark, data, tmp_path):
     assert stacked.num_rows == rows
 
 
+def test_columns_beyond_the_limit_of_a_wide_table_are_kept_in_a_map(spark, make_data, tmp_path):
+    body = odd_rows.event(Kind="upper", kind="lower", price=2)
+    data = make_data(stream_records=[odd_rows.record(odd_rows.wrapped(body))], projects=[odd_rows.project("7")])
+    (row,) = rollups.project_rollup_wide(spark, data.path, str(tmp_path / "wide"), max_columns=9).collect()
+    assert (row["Kind"], row["kind.2"], row["max(price)"]) == ("upper", "lower", 2)
+    assert row[OVERFLOW_COLUMN] == {"min(price)": "2", "sum(price)": "2"}
+
+
 def test_rollup_configured_dimensions(spark, data):
     def key(event):
         listed = {name: plain.text_of(event.fields.get(name)) for name in data.projects[event.project].listed - {None}}
@@ -64,10 +73,13 @@ def pruning_steps(read):
     def rows(names):
         return len({(r.event.bucket, *(r.dimensions[name] for name in names)) for r in read})
 
+    def texts(name):
+        return plain.distinct(reading.dimensions[name] for reading in read)
+
     left = set(read[0].dimensions)
     yield None, len(left), rows(left)
     while left and rows(left) > len(read) / 2:
-        removed = min(left, key=lambda name: (rows(left - {name}), -plain.distinct(r.dimensions[name] for r in read), name))
+        removed = min(left, key=lambda name: (rows(left - {name}), -texts(name), name))
         left.remove(removed)
         yield removed, len(left), rows(left)
 

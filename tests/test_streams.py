@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyfold.plans import streams
-from tests import plain
+from tests import odd_rows, plain
 from tests.dataset import assert_as_stated, assert_close_estimates, assert_rows, tuples
 
 
@@ -21,6 +21,18 @@ def test_streams_match_their_sql(spark, data, job):
     assert_as_stated(job, spark, data)
 
 
+def test_a_sum_beyond_64_bits_stays_null_and_stops_no_stream(spark, make_data, tmp_path):
+    latencies = [2**63 - 1, 2**63 - 1, 0, 0, 5, 5]
+    data = make_data(
+        app_events=[odd_rows.feed_row(odd_rows.at(minutes=n), latency=latency) for n, latency in enumerate(latencies)],
+        projects=[odd_rows.project("7")],
+    )
+    (row,) = streams.stream_upsert_rollup(spark, data.path, str(tmp_path / "out"), deliveries=2).collect()
+    assert (row.max_latency, row.sum_latency, row.count_latency) == (2**63 - 1, None, 6)
+    with pytest.raises(FileExistsError, match="earlier run"):
+        streams.stream_upsert_rollup(spark, data.path, str(tmp_path / "out"))
+
+
 def test_stream_union_shards(spark, data, tmp_path):
     assert_as_stated(streams.stream_union_shards, spark, data, tmp_path)
     records = data.rows("stream_records")
@@ -31,8 +43,8 @@ def test_stream_union_shards(spark, data, tmp_path):
 
 def test_stream_late_events(spark, data, tmp_path):
     assert_as_stated(streams.stream_late_events, spark, data, tmp_path)
-    late, timely = (tuples(pq.read_table(tmp_path / name, columns=["event_id"])) for name in ("late_events", "timely_events"))
-    assert_rows(late + timely, [(row.event_id,) for row in plausible(data)])
+    late, timely = (pq.read_table(tmp_path / name, columns=["event_id"]) for name in ("late_events", "timely_events"))
+    assert_rows(tuples(late) + tuples(timely), [(row.event_id,) for row in plausible(data)])
 
 
 def test_schema_registry_daily(spark, data):
