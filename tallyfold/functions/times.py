@@ -31,6 +31,11 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01'") + seconds * F.expr("INTERVAL 1 SECOND")
 
 
+def day_start(day_number: int) -> Column:
+    """Midnight before a day that is counted from 1970, as a constant that filters can push to a scan."""
+    return from_epoch_seconds(F.lit(day_number * DAY))
+
+
 def period_number(time: Column, seconds: int) -> Column:
     """Which period of the given length ``time`` lies in, counted from 1970."""
     return F.floor(epoch_seconds(time) / seconds)

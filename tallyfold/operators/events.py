@@ -170,6 +170,10 @@ def with_coordinates(events: DataFrame) -> DataFrame:
     return events.where(geohash.is_point(F.col("latitude"), F.col("longitude")))
 
 
+def with_bucket(events: DataFrame) -> DataFrame:
+    return events.withColumn("bucket_start", times.bucket_start(F.col("event_time")))
+
+
 def bucketed(events: DataFrame) -> DataFrame:
     """Keep the events that have an event time, and add their five-minute ``bucket_start``."""
-    return events.where("event_time IS NOT NULL").withColumn("bucket_start", times.bucket_start(F.col("event_time")))
+    return with_bucket(events.where("event_time IS NOT NULL"))

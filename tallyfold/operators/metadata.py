@@ -1,17 +1,21 @@
 """The free-form key and value pairs of the columnar feed. Of a repeated key, the last entry counts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.numbers import parse_number
+from tallyfold.functions.statistics import summarize
+from tallyfold.operators.skew import Lookup
+from tallyfold.workspace import materialize
 
 
 def metadata_entries(events: DataFrame) -> DataFrame:
     """One row per event and non-null ``meta_key``, with its ``meta_value`` and that text's ``number_value``."""
-    entries = events.withColumn("_keys", F.reverse("metadata.meta_key")).select(
-        "*", F.posexplode(F.reverse("metadata")).alias("_index", "_entry")
-    )
-    last = entries.where("array_position(_keys, _entry.meta_key) = _index + 1")
+    keyed = events.withColumn("_backwards", F.reverse("metadata.meta_key"))
+    entries = keyed.select("*", F.posexplode("metadata").alias("_index", "_entry"))
+    last = entries.where("array_position(_backwards, _entry.meta_key) = size(_backwards) - _index")
     kept = [column for column in events.columns if column != "metadata"]
     return last.select(*kept, "_entry.*").withColumn("number_value", parse_number(F.col("meta_value")))
 
@@ -22,12 +26,20 @@ def metadata_value(key: Column) -> Column:
     return F.get(F.reverse("metadata.meta_value"), position - 1)
 
 
-def metric_keys(entries: DataFrame) -> DataFrame:
-    """The ``project_id`` and ``meta_key`` pairs that have values, all of them numbers."""
-    return (
-        entries.where("meta_value IS NOT NULL")
-        .groupBy("project_id", "meta_key")
-        .agg(F.bool_and(F.isnotnull("number_value")).alias("numeric"))
-        .where("numeric")
-        .drop("numeric")
+def numeric_metadata(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The five statistics per project, ``keys`` and ``meta_key``, for keys whose values are all numbers.
+
+    One pass finds both the statistics and the keys that fail: all of a key's other text falls into a single
+    group, which then rules the key out for its project.
+    """
+    is_number = F.isnotnull("number_value")
+    group = [F.when(is_number, F.col(key)).alias(key) for key in keys]
+    summaries = (
+        metadata_entries(events)
+        .where("meta_value IS NOT NULL")
+        .groupBy("project_id", *group, "meta_key", is_number.alias("is_number"))
+        .agg(*summarize("number_value"))
     )
+    summaries = materialize(summaries, "metadata-summaries")
+    with_text = Lookup(summaries.where("NOT is_number").select("project_id", "meta_key"), ["project_id", "meta_key"])
+    return with_text.join(summaries, "left_anti").drop("is_number")

@@ -14,8 +14,16 @@ from tallyfold.functions.statistics import (
     summarize,
 )
 from tallyfold.operators import lateness
-from tallyfold.operators.events import bucketed, feed_events, feed_metrics, with_arrival_day, with_batch, with_project
-from tallyfold.operators.metadata import metadata_entries, metadata_value, metric_keys
+from tallyfold.operators.events import (
+    bucketed,
+    feed_events,
+    feed_metrics,
+    with_arrival_day,
+    with_batch,
+    with_bucket,
+    with_project,
+)
+from tallyfold.operators.metadata import metadata_value, numeric_metadata
 from tallyfold.operators.skew import Lookup
 from tallyfold.operators.typed import flatten_columns, roll_up_columns
 from tallyfold.plans import inputs
@@ -36,14 +44,13 @@ def agg_default_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     The metrics are latency, value, and each metadata key whose values in the project are all numbers.
     Returns a row per group and metric that has a value there.
     """
-    keys = ["project_id", "bucket_start", "event_type"]
-    events = with_project(inputs.feed(spark, data_dir))
-    numeric = Lookup(materialize(metric_keys(metadata_entries(events)), "metric-keys"), ["project_id", "meta_key"])
-    timed = bucketed(events)
-    from_metadata = numeric.join(metadata_entries(timed).where("meta_value IS NOT NULL"), "left_semi").select(
-        *keys, metadata_field(F.col("meta_key")).alias("metric"), F.col("number_value").alias("value")
-    )
-    return feed_metrics(timed, keys).unionByName(from_metadata).groupBy(*keys, "metric").agg(*summarize("value"))
+    keys = ["bucket_start", "event_type"]
+    group = ["project_id", *keys]
+    events = with_bucket(with_project(inputs.feed(spark, data_dir)))
+    from_columns = feed_metrics(events, group).groupBy(*group, "metric").agg(*summarize("value"))
+    from_metadata = numeric_metadata(events, keys).withColumn("metric", metadata_field(F.col("meta_key")))
+    # An event without a time is in no bucket, but its text still keeps a key from being a metric.
+    return from_columns.unionByName(from_metadata.drop("meta_key")).where("bucket_start IS NOT NULL")
 
 
 def agg_approx_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,10 +188,12 @@ def watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     events and the number of buckets that would be too low.
     """
     events = with_batch(lateness.plausible_events(load(spark, data_dir, "app_events")))
-    watermarks = lateness.batch_watermarks(events, WATERMARK_DELAYS_MINUTES)
-    counts = events.groupBy("project_id", "batch_start", "bucket_start").count()
+    counts = events.groupBy("project_id", "batch_start", "bucket_start").agg(
+        F.count("*").alias("count"), F.max("event_time").alias("event_time")
+    )
+    counts = materialize(counts, "batch-counts")
     return (
-        Lookup(materialize(watermarks, "watermarks"), ["batch_start"])
+        Lookup(lateness.batch_watermarks(counts, WATERMARK_DELAYS_MINUTES), ["batch_start"])
         .join(counts)
         .withColumn("lost", lateness.is_late())
         .groupBy("project_id", "delay_minutes")

@@ -135,7 +135,7 @@ def reconcile_stream_archive(spark: SparkSession, data_dir: str, output: str | N
     )
     verdicts = ("same_payload", "other_payload", "only_stream", "only_archive")
     with cached(judged):
-        write_table(judged.where("verdict != 'same_payload'"), f"{output}/differences")
+        write_table(clustered(judged.where("verdict != 'same_payload'")), f"{output}/differences")
         balance = judged.groupBy("shard_id", times.hour_start(F.col("arrived_at")).alias("hour_start")).agg(
             *(F.count_if(F.col("verdict") == name).alias(name) for name in verdicts)
         )

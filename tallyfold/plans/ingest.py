@@ -11,7 +11,7 @@ from tallyfold.operators.events import EVENT_JSON, EVENT_TIME, PROJECT_ID, Membe
 from tallyfold.operators.projects import check_metrics
 from tallyfold.operators.skew import Lookup
 from tallyfold.plans import inputs
-from tallyfold.sinks.tables import saved, write_table
+from tallyfold.sinks.tables import clustered, saved, write_table
 from tallyfold.sources.projects import read_project_file, write_project_file
 from tallyfold.sources.records import SHARD_RECORDS_PER_SECOND
 from tallyfold.sources.tables import load
@@ -167,7 +167,7 @@ def declared_schema_read(spark: SparkSession, data_dir: str, output: str | None
     with cached(decoded.withColumn("body", F.expr("if(is_event, NULL, body)"))) as lines:
         typed = saved(lines.where("is_event").drop("body"), f"{output}/events")
         others = lines.where("NOT is_event").select("line_id", "arrived_at", "is_event", "body")
-        others = saved(others, f"{output}/quarantine")
+        others = saved(clustered(others), f"{output}/quarantine")
     return typed.unionByName(others, allowMissingColumns=True).select(columns)
 
 

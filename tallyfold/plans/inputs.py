@@ -43,6 +43,6 @@ def once(events: DataFrame, *columns: str) -> DataFrame:
 
 
 def last_day_start(table: DataFrame) -> Column:
-    """Midnight before a table's latest arrival, as a literal that filters can push to the scan."""
+    """Midnight before a table's latest arrival."""
     day = table.agg(times.period_number(F.max("arrived_at"), times.DAY)).collect()[0][0]
-    return times.from_epoch_seconds(F.lit((day or 0) * times.DAY))
+    return times.day_start(day or 0)

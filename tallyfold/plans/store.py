@@ -3,7 +3,7 @@
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions import geohash, times
@@ -21,18 +21,25 @@ from tallyfold.workspace import new_folder
 
 
 class Grain(NamedTuple):
-    """How finely roll-ups are kept whose age in days meets a condition."""
+    """How finely roll-ups are kept whose age in days is in a range. Without ``seconds``, buckets stay as they are."""
 
     name: str
-    ages: str
+    min_age: int | None
+    max_age: int | None
     seconds: int | None
     geohash_length: int
 
+    def holds(self, bucket: Column, today: int) -> Column:
+        """The range as bounds on ``bucket`` itself, so that a scan can skip the other grains' rows."""
+        young_enough = F.lit(True) if self.max_age is None else bucket >= times.day_start(today - self.max_age)
+        old_enough = F.lit(True) if self.min_age is None else bucket < times.day_start(today - self.min_age + 1)
+        return young_enough & old_enough
+
 
 GRAINS = (
-    Grain("five_minutes", "age < 2", None, 6),
-    Grain("hour", "age BETWEEN 2 AND 6", times.HOUR, 4),
-    Grain("day", "age > 6", times.DAY, 2),
+    Grain("five_minutes", min_age=None, max_age=1, seconds=None, geohash_length=6),
+    Grain("hour", min_age=2, max_age=6, seconds=times.HOUR, geohash_length=4),
+    Grain("day", min_age=7, max_age=None, seconds=times.DAY, geohash_length=2),
 )
 TRAFFIC_METRIC = "Latency"
 MAX_DAYS_LATE = 30
@@ -90,12 +97,11 @@ def store_coarsen(spark: SparkSession, data_dir: str, output: str | None = None)
     stored = _stored(spark, data_dir)
     _, today = batch_span(stored, times.DAY)
     bucket = F.col("bucket_start")
-    aged = without_replays(stored).withColumn("age", today - F.unix_date(bucket.cast("date")))
     merges = merge_summaries()
 
     def write(grain: Grain) -> DataFrame:
         period = bucket if grain.seconds is None else times.period_start(bucket, grain.seconds)
-        groups = aged.where(grain.ages).groupBy(
+        groups = without_replays(stored.where(grain.holds(bucket, today))).groupBy(
             "project_id",
             F.lit(grain.name).alias("grain"),
             period.alias("period_start"),

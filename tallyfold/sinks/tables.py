@@ -36,14 +36,18 @@ def read_partitions(spark: SparkSession, path: str, schema: str, values: Collect
     return spark.read.load(folders, "parquet", schema, basePath=path) if folders else no_rows(spark, schema)
 
 
-def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gather each output folder's rows into few files. Adaptive execution splits the folders that are large."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+def clustered(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Gather each output folder's rows into few files. Adaptive execution splits the folders that are large.
+
+    Without it every task writes a file to every folder that it has a row for, however few these are.
+    """
+    return rows.hint("rebalance", *partition_by)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new table. A path that exists is an error: nothing is ever cleared."""
-    clustered(rows, partition_by).write.partitionBy(list(partition_by)).parquet(path)
+    arranged = clustered(rows, partition_by) if partition_by else rows
+    arranged.write.partitionBy(list(partition_by)).parquet(path)
 
 
 def saved(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
