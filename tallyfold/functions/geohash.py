@@ -10,6 +10,10 @@ MAX_LENGTH = 12
 ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 _BASE_32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
+# A character interleaves bits of both axes. Sorted by those of one and then the other, the alphabet is an 8 by 4 map.
+_CHARACTER_GRID = "".join(ALPHABET[code] for code in sorted(range(32), key=lambda code: (code & 0b10101, code)))
+_AXIS_BITS = 5 * MAX_LENGTH // 2
+
 
 def is_point(latitude: Column, longitude: Column) -> Column:
     """Whether both numbers are in range; null or false if one is missing or NaN."""
@@ -22,24 +26,25 @@ def grid_index(degrees: Column, limit: int, bits: int) -> Column:
     Dividing before shifting keeps a point a hair west or south of a border on its own side.
     """
     half = 1 << (bits - 1)
-    return F.least(F.floor(degrees / (limit / half)) + half, F.lit(2 * half - 1))
-
-
-def _spaced_bits(index: Column) -> Column:
-    """Reading binary digits as base 4 puts a zero bit between them, ready for interleaving."""
-    return F.conv(F.bin(index), 4, 10).cast("bigint")
+    return F.least(F.floor(degrees / (limit / half)), F.lit(half - 1)) + half
 
 
 def encode(latitude: Column, longitude: Column, length: int = DEFAULT_LENGTH) -> Column:
-    """The cell that holds a point, or null if it is none. Borders belong to the north and east."""
+    """The cell that holds a point, or null if it is none. Borders belong to the north and east.
+
+    Each character takes the next three bits of one axis and two of the other, and the axes take turns.
+    """
     if not 1 <= length <= MAX_LENGTH:
         raise ValueError(f"a geohash has 1 to {MAX_LENGTH} characters, not {length}")
-    axis_bits = (5 * length + 1) // 2
-    east = _spaced_bits(grid_index(longitude, 180, axis_bits))
-    north = _spaced_bits(grid_index(latitude, 90, axis_bits))
-    code = F.shiftright(F.shiftleft(east, 1) + north, 2 * axis_bits - 5 * length)
-    cell = F.translate(F.lpad(F.conv(code, 10, 32), length, "0"), _BASE_32, ALPHABET)
-    return F.when(is_point(latitude, longitude), cell)
+    strips = grid_index(longitude, 180, _AXIS_BITS), grid_index(latitude, 90, _AXIS_BITS)
+    grid = F.split(F.lit(_CHARACTER_GRID), "")
+    characters = []
+    for place in range(length):
+        three_bits = F.shiftright(strips[place % 2], _AXIS_BITS - (5 * place + 6) // 2).bitwiseAND(7)
+        two_bits = F.shiftright(strips[1 - place % 2], _AXIS_BITS - (5 * place + 5) // 2).bitwiseAND(3)
+        characters.append(grid[F.shiftleft(three_bits, 2) + two_bits])
+    # A null prefix makes the whole cell null. Under a condition, Spark would compute the strips for each character.
+    return F.concat(F.when(is_point(latitude, longitude), ""), *characters)
 
 
 def is_cell(text: Column, length: int = DEFAULT_LENGTH) -> Column:

@@ -9,7 +9,7 @@ from tallyfold.operators import rollup
 from tallyfold.operators.columns import declare_columns
 from tallyfold.operators.events import EVENT_TIME, FIELDS, LATENCY, PROJECT_ID, bucketed, record_events, with_batch
 from tallyfold.operators.pruning import prune_dimensions
-from tallyfold.operators.reading import project_reading
+from tallyfold.operators.reading import project_reading, with_dimensions
 from tallyfold.operators.schemas import PER_PROJECT
 from tallyfold.operators.skew import Lookup
 from tallyfold.plans import inputs
@@ -91,7 +91,7 @@ def rollup_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
     events = inputs.logged_events(spark, data_dir, *rollup.MEMBERS)
     with project_reading(events, projects) as read:
         groups = (
-            with_batch(inputs.address_index(spark, data_dir).locate(read.events))
+            with_dimensions(with_batch(inputs.address_index(spark, data_dir).locate(read.events)))
             .groupBy("project_id", "bucket_start", "geohash", "dimensions")
             .agg(F.count("*").alias("events"), F.count_distinct("batch_start").alias("batches"))
         )
@@ -114,4 +114,4 @@ def dimension_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     events = inputs.logged_events(spark, data_dir, PROJECT_ID, EVENT_TIME, FIELDS)
     with project_reading(events, projects) as read:
         dimensions = read.schema.where("field_role = 'dimension'").select("project_id", "field_name")
-        return prune_dimensions(read.events, dimensions)
+        return prune_dimensions(with_dimensions(read.events), dimensions)
