@@ -7,7 +7,7 @@ from tallyfold.functions import addresses, geohash
 from tallyfold.operators.skew import Lookup, total_bytes
 from tallyfold.workspace import materialize
 
-_PAGE_BITS = 14
+_PAGE_BITS = 12
 _PAGES = 1 << (addresses.IPV4_BITS - _PAGE_BITS)
 _RANGE_BYTES = 96
 
@@ -132,7 +132,7 @@ class Ipv6Index:
 class AddressIndex:
     """Longest-prefix lookup of IPv4 addresses as one equi-join that never multiplies an event.
 
-    The address space is cut into pages of 16,384 addresses, and an event only meets the disjoint ranges
+    The address space is cut into pages of 4,096 addresses, and an event only meets the disjoint ranges
     of its own page. Pass ``reusable`` to build the ranges once for many lookups.
 
     With ``ip6_blocks`` it resolves IPv6 addresses too. That reads the events' addresses more than once, so

@@ -38,7 +38,8 @@ def test_geohashes_of_every_length_equal_bisection(spark):
     inside = [(chance.uniform(-90, 90), chance.uniform(-180, 180)) for _ in range(300)]
     on_borders = [plain.cell_centre(plain.geohash(point, chance.randrange(1, 12))) for point in inside]
     beside_borders = [tuple(math.nextafter(degrees, -math.inf) for degrees in point) for point in on_borders]
-    points = [*inside, *on_borders, *beside_borders, *filter(None, odd_rows.PLACES)]
+    far_off = [(1e308, -1e308), (-math.inf, math.inf), (math.nan, 0.0)]
+    points = [*inside, *on_borders, *beside_borders, *far_off, *filter(None, odd_rows.PLACES)]
     encoders = [lambda point, n=length: geohash.encode(point["north"], point["east"], n) for length in LENGTHS]
     expected = [tuple(plain.geohash(plain.point(*point), length) for length in LENGTHS) for point in points]
     assert evaluate(spark, points, "struct<north: double, east: double>", *encoders) == expected
