@@ -7,8 +7,9 @@ with one row per metric use ``value`` for ``x`` and call the count ``value_count
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The aggregations that every metric gets, and all those that a project's configuration may name.
-DEFAULT_AGGREGATIONS = ("min", "max", "avg", "sum", "count")
+# The aggregations that need numbers, those that every metric gets, and all that a configuration may name.
+NUMERIC_AGGREGATIONS = ("min", "max", "avg", "sum")
+DEFAULT_AGGREGATIONS = (*NUMERIC_AGGREGATIONS, "count")
 DISTINCT_AGGREGATION = "approx_count_distinct"
 KNOWN_AGGREGATIONS = (*DEFAULT_AGGREGATIONS, DISTINCT_AGGREGATION)
 

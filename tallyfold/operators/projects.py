@@ -68,6 +68,14 @@ class Projects:
             return self._lookup.join(rows, "left_semi")
         return self._lookup.join(rows).drop(*(name for name in self._SETTINGS if name not in settings))
 
+    def named_fields(self) -> DataFrame:
+        """Each ``project_id`` and ``field_name`` that it names, ``used_as`` a ``dimension`` or for an aggregation."""
+        uses = """array_union(
+            transform(array_compact(dimension_names), name -> struct(name AS field_name, 'dimension' AS used_as)),
+            transform(valid_metrics, each -> struct(each.source_field AS field_name, each.aggregation_type AS used_as))
+        )"""
+        return self._lookup.rows.selectExpr("project_id", f"inline({uses})")
+
     def mark(self, rows: DataFrame) -> DataFrame:
         """Keep all rows, and add ``is_configured``."""
         joined = self._lookup.join(rows, "left")

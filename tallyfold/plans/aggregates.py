@@ -10,6 +10,7 @@ from tallyfold.functions.statistics import (
     DISTINCT_AGGREGATION,
     DISTINCT_ERROR,
     LOOSE_DISTINCT_ERROR,
+    NUMERIC_AGGREGATIONS,
     named_after,
     summarize,
 )
@@ -83,7 +84,7 @@ def agg_project_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("number", parse_number(text))
     )
     exact = F.when(aggregation == "count", F.count(text))
-    for statistic in ("min", "max", "avg", "sum"):
+    for statistic in NUMERIC_AGGREGATIONS:
         exact = exact.when(aggregation == statistic, F.call_function(statistic, number))
     # "7", "007" and "7.0" are one value. Adding zero also makes one of 0.0 and -0.0.
     identity = F.coalesce((number + 0.0).cast("string"), text)
