@@ -1,5 +1,6 @@
 """Joins and group totals that hold when one key has a third of all rows."""
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_SETTING = "spark.tallyfold.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 
-_LOOKUP_COPIES = 16
+_LEAST_SLICE_ROWS = 100
 _GROUP_SALTS = 4096
 _ROW_OVERHEAD_BYTES = 64
 
@@ -29,30 +30,54 @@ def total_bytes() -> Column:
     return F.expr(f"coalesce(sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}), 0)")
 
 
+def _slices_by_key(counts: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many slices the rows of a key are cut, from ``counts`` with the keys and their ``count``.
+
+    Only the most frequent keys are fetched, one for each shuffle partition: no other key can hold more than
+    a partition's fair share. They get slices in proportion to their rows, and all other keys get one.
+    """
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    digest = F.xxhash64(*keys)
+    frequent = counts.where(F.col("count") > _LEAST_SLICE_ROWS).orderBy(F.desc("count")).limit(partitions)
+    hot = dict(frequent.select(digest, "count").collect())
+    if not hot:
+        return F.lit(1)
+    slice_rows = max(_LEAST_SLICE_ROWS, sum(hot.values()) / partitions)
+    slices = ", ".join(f"{key}L, {math.ceil(count / slice_rows)}" for key, count in hot.items())
+    return F.when(digest.isin(list(hot)), F.expr(f"map({slices})")[digest]).otherwise(1)
+
+
 class Lookup:
     """The smaller side of a join, broadcast only if it is known to be small.
 
     Its size is measured once, unless the caller has a proven ``max_bytes``; rows that are costly to
-    compute should be cached or materialized first. Beyond the limit the join shuffles, with the lookup
-    copied under several salts so that a hot key on the other side is split over as many partitions,
-    which adaptive execution can split further.
+    compute should be cached or materialized first. It may take ``share`` of the broadcast limit. Beyond
+    that the join shuffles: the hot keys of the other side are cut into slices, and the lookup's rows for
+    these keys alone are copied to each slice. Keys must have the same types on both sides.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], max_bytes: int | None = None):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], max_bytes: int | None = None, share: float = 1.0):
         limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         self.rows = rows
         self.keys = list(keys)
         size = rows.select(total_bytes()).collect()[0][0] if max_bytes is None else max_bytes
         self.is_empty = size == 0
-        self.is_small = size <= limit
+        self.is_small = size <= limit * share
+
+    def join(
+        self, left: DataFrame, how: str = "inner", where: Column | None = None, counts: DataFrame | None = None
+    ) -> DataFrame:
+        """Join on equal keys and on ``where``. The keys appear once, as ``left`` has them.
 
-    def join(self, left: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
-        """Join on equal keys and on ``where``. The keys appear once, as ``left`` has them."""
+        ``counts`` holds the keys and their ``count`` of rows in ``left``. A caller who has them saves a
+        shuffled join the pass over ``left`` that finds its hot keys.
+        """
         keys, right = self.keys, self.rows
         if not self.is_small:
+            slices = _slices_by_key(left.groupBy(keys).count() if counts is None else counts, keys)
             keys = [*keys, "_salt"]
-            left = left.withColumn("_salt", F.spark_partition_id() % _LOOKUP_COPIES)
-            right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_COPIES - 1))))
+            left = left.withColumn("_salt", F.spark_partition_id() % slices)
+            right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
         renamed = {key: f"_lookup_{key}" for key in keys}
         right = right.withColumnsRenamed(renamed).hint("broadcast" if self.is_small else "merge")
         conditions = [F.col(key) == F.col(other) for key, other in renamed.items()]
