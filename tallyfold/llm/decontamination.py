@@ -12,7 +12,8 @@ Shingles are compared as text, so no hash collision can make a hit.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.llm.columns import document_key, growing_lookup, let, packed, plain_words, unpacked
+from tallyfold.llm.columns import document_key, let, packed, plain_words, unpacked
+from tallyfold.llm.joins import join_few
 from tallyfold.operators.skew import Lookup
 from tallyfold.workspace import materialize
 
@@ -120,4 +121,4 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, report: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, in which the ``report`` of ``find_contamination`` has no hit."""
     contaminated = materialize(report.where("n_hit > 0").select("document"), "contaminated")
-    return unpacked(growing_lookup(contaminated, "document").join(packed(docs, document=document_key()), "left_anti"))
+    return unpacked(join_few(packed(docs, document=document_key()), contaminated, "document", "left_anti"))

@@ -7,7 +7,8 @@ first occurrence, and a document receives no more than the numbers of the lines
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.llm.columns import document_key, growing_lookup, let, packed, unpacked, word_count
+from tallyfold.llm.columns import document_key, let, packed, unpacked, word_count
+from tallyfold.llm.joins import join_few, salted
 from tallyfold.workspace import materialize, staged
 
 _WHITE_SPACE = " \t\v\f\r"
@@ -24,19 +25,25 @@ def _windows(docs: DataFrame, window_lines: int, passage_words: int | None) -> D
         digest = F.md5(F.btrim(line, F.lit(_WHITE_SPACE)))
         return F.struct(number.alias("number"), digest.alias("digest"), word_count(line).alias("words"))
 
+    def windows(lines: Column) -> Column:
+        def is_window(run: Column) -> Column:
+            is_full = F.size(run) == F.least(F.size(lines), F.lit(window_lines))
+            words = F.aggregate(run.words, F.lit(0).cast("long"), lambda total, each: total + each)
+            return is_full if passage_words is None else is_full | (words > passage_words)
+
+        def starting_at(_: Column, start: Column) -> Column:
+            widths = F.sequence(F.lit(1), F.least(F.size(lines) - start, F.lit(window_lines)))
+            return F.filter(F.transform(widths, lambda width: F.slice(lines, start + 1, width)), is_window)
+
+        return F.flatten(F.transform(lines, starting_at))
+
+    # Windows are cut before rows multiply, or each of them would carry a copy of all its document's lines.
     filled = F.filter(F.transform(_lines(F.col("text")), describe), lambda line: line.words > 0)
-    starts = docs.select(document_key().alias("document"), filled.alias("lines")).selectExpr(
-        "*", "posexplode_outer(lines) AS (start, line)"
-    )
-    widths = starts.selectExpr("*", f"explode(sequence(1, {window_lines})) AS width")
-    runs = widths.where("start + width <= size(lines)").withColumn("run", F.expr("slice(lines, start + 1, width)"))
-    is_window = F.expr(f"width = least({window_lines}, size(lines))")
-    if passage_words is not None:
-        is_window |= F.expr("aggregate(run.words, 0L, (total, words) -> total + words)") > passage_words
-    return runs.where(is_window).selectExpr(
+    runs = docs.select(document_key().alias("document"), let(filled, windows).alias("runs"))
+    return runs.selectExpr("document", "explode_outer(runs) AS run").where("run IS NOT NULL").selectExpr(
         "unhex(md5(concat_ws('', run.digest))) AS digest",
-        "struct(document, line.number AS first_line) AS place",
-        "run[width - 1].number AS last_line",
+        "struct(document, run[0].number AS first_line) AS place",
+        "element_at(run, -1).number AS last_line",
     )
 
 
@@ -44,7 +51,7 @@ def _repeated_lines(windows: DataFrame) -> DataFrame:
     """For each ``document`` that has any, the ``removed_lines``: those that later occurrences cover."""
     counted = windows.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("count"))
     with staged(counted.where("count > 1")) as repeated:
-        later = growing_lookup(repeated, "digest").join(windows, where=F.expr("place > first"), counts=repeated)
+        later = salted(repeated, "digest").join(windows, where=F.expr("place > first"), counts=repeated)
         covered = later.selectExpr("place.document", "explode(sequence(place.first_line, last_line)) AS line")
         merged = covered.groupBy("document").agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
         return materialize(merged, "repeated-lines")
@@ -66,14 +73,14 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3, passage_words:
     if window_lines < 1:
         raise ValueError("a window needs at least one line")
     with staged(_windows(docs, window_lines, passage_words)) as windows:
-        removals = growing_lookup(_repeated_lines(windows), "document")
+        removals = _repeated_lines(windows)
 
     def kept(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
     text = F.col("row.text")
-    cut = removals.join(packed(docs, document=document_key()), "left").withColumns(
+    cut = join_few(packed(docs, document=document_key()), removals, "document", "left").withColumns(
         {
             "text": F.when(F.isnull("removed_lines"), text).otherwise(let(_lines(text), kept)),
             "removed_lines": F.coalesce("removed_lines", F.array()),

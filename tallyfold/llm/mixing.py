@@ -13,8 +13,9 @@ Only totals meet in windows: a row for each source, or a source's histogram of l
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.llm.columns import growing_lookup, packed, unpacked, word_count
+from tallyfold.llm.columns import packed, unpacked, word_count
 from tallyfold.llm.numbering import with_row_numbers
+from tallyfold.operators.skew import Lookup
 from tallyfold.workspace import materialize
 
 _STRATA_PER_DOUBLING = 2
@@ -129,7 +130,7 @@ def plan_mix(
     importance is the lowest. Ties in rank go to the smaller id. No rows give no rows.
     """
     units = materialize(_units(docs, importance), "mix-units")
-    design = growing_lookup(_design(units, weights, budget, max_copies), "origin", "stratum", "importance")
+    design = Lookup(_design(units, weights, budget, max_copies), ["origin", "stratum", "importance"])
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "origin", "doc_id"), 12) + 0.5) / 2.0**52
     inclusion = F.col("inclusion")
@@ -149,5 +150,5 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: each row of ``docs``, unchanged, as many times as ``plan_mix`` has decided."""
     unit = F.struct("doc_id", "source")
-    taken = growing_lookup(plan.where("copies > 0").select(unit.alias("unit"), "copies"), "unit")
-    return unpacked(taken.join(packed(docs, unit=unit)).withColumn("copy", F.expr("explode(sequence(1, copies))")))
+    taken = packed(docs, unit=unit).join(plan.where("copies > 0").select(unit.alias("unit"), "copies"), "unit")
+    return unpacked(taken.withColumn("copy", F.expr("explode(sequence(1, copies))")))

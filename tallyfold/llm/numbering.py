@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.llm.columns import growing_lookup
+from tallyfold.operators.skew import Lookup
 from tallyfold.workspace import materialize
 
 
@@ -24,5 +24,5 @@ def with_row_numbers(rows: DataFrame, group: str, order: Sequence[str]) -> DataF
     runs = counted.groupBy(group, "_range").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
     before = F.sum("_rows").over(Window.partitionBy(group).orderBy("_range")) - F.col("_rows")
     shifts = runs.select(group, "_range", (before - F.col("_first")).alias("_shift"))
-    numbered = growing_lookup(shifts, group, "_range").join(counted)
+    numbered = Lookup(shifts, [group, "_range"]).join(counted)
     return numbered.select(*rows.columns, F.expr("_serial + _shift AS row_number"))

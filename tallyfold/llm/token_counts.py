@@ -13,7 +13,7 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyfold.llm.columns import growing_lookup
+from tallyfold.operators.skew import Lookup
 from tallyfold.workspace import materialize
 
 
@@ -78,7 +78,7 @@ def count_tokens(files: DataFrame, separator: int, token_type: str = "<u2", bloc
         F.coalesce(F.sum("documents").over(earlier), F.lit(0)).alias("documents_before"),
         F.coalesce(F.max("last_end").over(earlier), F.lit(-1)).alias("end_before"),
     )
-    stitched = growing_lookup(carried, "path", "first").join(scanned).selectExpr("*", "posexplode(ends) AS (i, stop)")
+    stitched = Lookup(carried, ["path", "first"]).join(scanned).selectExpr("*", "posexplode(ends) AS (i, stop)")
     return stitched.withColumn("start", F.expr("coalesce(get(ends, i - 1), end_before) + 1")).selectExpr(
         "path",
         "documents_before + i AS document",
