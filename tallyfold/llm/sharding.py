@@ -7,13 +7,17 @@ follow from its number, the row count and the seed, so no table of the permutati
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.llm.columns import let, packed, unpacked
 from tallyfold.llm.numbering import with_row_numbers
+from tallyfold.operators.ranking import rank_values
+from tallyfold.operators.skew import Lookup
+from tallyfold.workspace import materialize
 
 _FEISTEL_STEPS = 8
+_MOST_REPEATS_PER_TASK = 1000
 
 
 def permuted(number: Column, count: int, seed: int = 0) -> Column:
@@ -38,6 +42,28 @@ def permuted(number: Column, count: int, seed: int = 0) -> Column:
     )
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each packed ``row`` with its global ``number`` from 0, and the count of rows.
+
+    Only the ids are sorted; whole rows are shuffled once, to meet their id's first number. Repeats of an id count
+    on from there in that same task, unless they are so many that they have to be spread over ranges.
+    """
+    rows = packed(docs, name=F.struct("doc_id"))
+    ids = materialize(rank_values(rows.select("name", F.lit(0).alias("corpus")), ["corpus"], "name"), "id-numbers")
+    count, most_repeats = ids.agg(F.sum("copies"), F.max("copies")).collect()[0]
+    ids, content = ids.select("name", "copies", "before"), F.when(F.col("copies") > 1, F.xxhash64(F.to_json("row")))
+
+    def in_one_task(some: DataFrame) -> DataFrame:
+        repeat = F.row_number().over(Window.partitionBy("name").orderBy(content)) - 1
+        return some.join(ids, "name").select("row", (F.col("before") + repeat).alias("number"))
+
+    if not count or most_repeats <= _MOST_REPEATS_PER_TASK:
+        return in_one_task(rows), count or 0
+    hot = Lookup(ids.where(F.col("copies") > _MOST_REPEATS_PER_TASK), ["name"])
+    spread = with_row_numbers(hot.join(rows).withColumn("content", content), "name", ["content"])
+    return in_one_task(hot.join(rows, "left_anti")).union(spread.selectExpr("row", "before + row_number")), count
+
+
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, gapless from 0 in each shard. Row counts are at most one apart.
 
@@ -47,9 +73,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    rows = packed(docs, corpus=F.lit(0), doc_id=F.col("doc_id")).withColumn("content", F.xxhash64(F.to_json("row")))
-    numbered = with_row_numbers(rows, "corpus", ["doc_id", "content"])
-    placed = numbered.select("row", permuted(F.col("row_number"), numbered.count(), seed).alias("place"))
+    numbered, count = _numbered(docs)
+    placed = numbered.select("row", permuted(F.col("number"), count, seed).alias("place"))
     slots = placed.selectExpr("row", f"int(place % {shards}) AS shard", f"place div {shards} AS slot")
     return unpacked(slots, "shard", "slot")
 

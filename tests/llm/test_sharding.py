@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfold.llm import queries
+from tallyfold.llm import queries, sharding
 from tallyfold.llm.numbering import with_row_numbers
 from tallyfold.llm.sharding import assign_shards, permuted, write_shards
 from tests.dataset import assert_rows, tuples
@@ -57,6 +57,14 @@ def test_odd_rows_all_get_a_slot_however_they_are_partitioned(spark):
     assert assign_shards(docs.limit(0), 3).isEmpty()
 
 
+def test_one_id_with_most_rows_is_numbered_as_any_other(spark, monkeypatch):
+    docs = spark.range(1500).selectExpr("if(id < 1200, 1300, id) AS doc_id", "hex(id % 7) AS text")
+    spread = tuples(assign_shards(docs, 4))
+    assert_rows([row[2:] for row in spread], even_slots(1500, 4))
+    monkeypatch.setattr(sharding, "_MOST_REPEATS_PER_TASK", 1500)
+    assert_rows(assign_shards(docs, 4), spread)
+
+
 def test_written_shards_hold_their_rows_in_slot_order(spark, configure, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     assigned = assign_shards(spark.range(101).selectExpr("id AS doc_id", "hex(id) AS text"), 2)
