@@ -2,7 +2,7 @@
 
 import re
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 
 from tallyfold.llm.html.blocks import Block, Element
 
@@ -23,67 +23,71 @@ _ZONE_WORDS = {
     "article": "article post entry story prose",
     "main": "main content",
 }
-_ZONES_OF_WORDS = [(zone, frozenset(words.split())) for zone, words in _ZONE_WORDS.items()]
+_RANKED_ZONES = {word: (rank, zone) for rank, (zone, words) in enumerate(_ZONE_WORDS.items()) for word in words.split()}
 _CONTENT_ZONES = frozenset({"article", "main"})
+# The ancestors that say something of a block's purpose.
+_TELLING_TAGS = frozenset(
+    "a article aside blockquote button dl figure footer form header main nav ol pre section small table ul".split()
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-comments" or "tag-ads" tell something about an element, but do not name it.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
-@lru_cache(maxsize=4096)
-def _zone_named(names: str) -> str | None:
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    return next((zone for zone, known in _ZONES_OF_WORDS if words & known), None)
-
-
 def _zone(element: Element) -> str | None:
     names = element.tag
     for attribute, value in element.attributes:
         if attribute == "hidden" or attribute == "style" and _INVISIBLE.search(value or ""):
             return "hidden"
         if value and attribute in ("class", "id", "role", "itemprop"):
-            names += " " + value
-    return None if element.tag in ("html", "body") else _zone_named(names)
+            names += " " + _MODIFIER.sub("", value)
+    named = [_RANKED_ZONES[word] for word in map(str.lower, _NAME_WORD.findall(names)) if word in _RANKED_ZONES]
+    return min(named)[1] if named and element.tag not in ("html", "body") else None
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class _Ancestry:
-    """The tags and zones from an element up to the root. Equal ones are mostly the same object."""
+    """The telling tags and the zones from an element up to the root, and the nearest of these zones."""
 
     tags: frozenset[str] = frozenset()
     zones: frozenset[str] = frozenset()
     nearest: str = "none"
 
+    def below(self, tag: str, zone: str | None) -> "_Ancestry":
+        if zone is None and (tag not in _TELLING_TAGS or tag in self.tags):
+            return self
+        return _Ancestry(self.tags | ({tag} & _TELLING_TAGS), self.zones | ({zone} - {None}), zone or self.nearest)
 
-_ROOT = _Ancestry()
-# The ancestors that say something of a block's purpose.
-_TELLING_TAGS = frozenset(
-    "a article aside blockquote button dl figure footer form header main nav ol pre section small table ul".split()
-)
-
-
-@lru_cache(maxsize=4096)
-def _below(parent: _Ancestry, tag: str, zone: str | None) -> _Ancestry:
-    if zone is None and (tag not in _TELLING_TAGS or tag in parent.tags):
-        return parent
-    return _Ancestry(parent.tags | {tag} & _TELLING_TAGS, parent.zones | {zone} - {None}, zone or parent.nearest)
-
+    @cached_property
+    def region(self) -> str:
+        """Whether the markup calls the place furniture, an article, the main part or nothing."""
+        return "furniture" if self.zones - _CONTENT_ZONES else min(self.zones, default="unmarked")
 
-@lru_cache(maxsize=4096)
-def _ancestor_features(ancestry: _Ancestry) -> tuple[str, tuple[str, ...]]:
-    """Whether the markup calls the place furniture, content or nothing, and the features of the ancestors."""
-    region = "furniture" if ancestry.zones - _CONTENT_ZONES else min(ancestry.zones, default="unmarked")
-    named = [*(f"ancestor={tag}" for tag in ancestry.tags), *(f"zone={zone}" for zone in ancestry.zones)]
-    return region, (f"region={region}", f"nearest={ancestry.nearest}", *sorted(named))
+    @cached_property
+    def features(self) -> list[str]:
+        named = [*(f"ancestor={tag}" for tag in self.tags), *(f"zone={zone}" for zone in self.zones)]
+        return [f"region={self.region}", f"nearest={self.nearest}", *sorted(named)]
 
 
 def _ancestries(elements: list[Element], sizes: list[float], headlines: list[int]) -> list[_Ancestry]:
-    """Each element's ancestry. A wrapper of a headline and most of the text is no furniture, whatever its name."""
-    found = [_ROOT]
+    """Each element's ancestry.
+
+    Whatever its name, an element is no furniture if it wraps a headline and most of the text, or the page's
+    largest ``main`` or headlined ``article``.
+    """
+    centres = [at for at, each in enumerate(elements) if each.tag == "main" or each.tag == "article" and headlines[at]]
+    wrappers, inner = set(), max(centres, key=sizes.__getitem__, default=0)
+    while inner:
+        wrappers.add(inner)
+        inner = elements[inner].parent
+
+    found = [_Ancestry()]
     for index, element in enumerate(elements[1:], 1):
         zone = _zone(element)
-        if zone not in _CONTENT_ZONES and headlines[index] and sizes[index] > 0.8 * sizes[0]:
-            zone = None
-        found.append(_below(found[element.parent], element.tag, zone))
+        if zone not in _CONTENT_ZONES and (index in wrappers or headlines[index] and sizes[index] > 0.8 * sizes[0]):
+            zone = element.tag if element.tag in _CONTENT_ZONES else None
+        found.append(found[element.parent].below(element.tag, zone))
     return found
 
 
@@ -108,24 +112,24 @@ def describe(elements: list[Element], blocks: list[Block]) -> tuple[list[list[st
     titles = [place for place, box in enumerate(boxes) if box.tag == "h1"]
     sizes = _subtree_totals(elements, prose)
     ancestries = _ancestries(elements, sizes, _subtree_totals(elements, [(blocks[at].element, 1) for at in titles]))
-    marked = [_ancestor_features(ancestries[block.element]) for block in blocks]
+    marked = [ancestries[block.element] for block in blocks]
 
     direct_prose = [0.0] * len(elements)
-    for box, (region, _), (_, amount) in zip(boxes, marked, prose, strict=True):
-        direct_prose[box.parent] += amount if region != "furniture" else 0
+    for box, ancestry, (_, amount) in zip(boxes, marked, prose, strict=True):
+        direct_prose[box.parent] += amount if ancestry.region != "furniture" else 0
     densest = _subtree(elements, direct_prose.index(max(direct_prose)))
-    title = max(titles, key=lambda at: (marked[at][0] != "furniture", prose[at][1]), default=None)
+    title = max(titles, key=lambda at: (marked[at].region != "furniture", prose[at][1]), default=None)
     titled = range(0) if title is None else _subtree(elements, boxes[title].parent)
 
     features, joints = [], []
-    for place, (block, box, (region, of_ancestors)) in enumerate(zip(blocks, boxes, marked, strict=True)):
-        length, links = min(block.text.count(" ").bit_length(), 6), round(3 * block.link_share)
+    for place, (block, box, ancestry) in enumerate(zip(blocks, boxes, marked, strict=True)):
+        region, length, links = ancestry.region, min(block.text.count(" ").bit_length(), 6), round(3 * block.link_share)
         order = "none" if title is None else (place > title) - (place < title)
         features.append(
             [
-                *of_ancestors,
+                *ancestry.features,
                 f"tag={box.tag}",
-                f"{ancestries[block.element].nearest}&tag={box.tag}",
+                f"{ancestry.nearest}&tag={box.tag}",
                 f"{region}&length={length}",
                 f"{region}&links={links}",
                 f"{region}&sentence={block.text[-1] in '.!?'}",
@@ -135,7 +139,7 @@ def describe(elements: list[Element], blocks: list[Block]) -> tuple[list[list[st
                 f"{region}&title={order}",
             ]
         )
-        if place == 0 or ancestries[block.element].zones != ancestries[blocks[place - 1].element].zones:
+        if place == 0 or ancestry.zones != marked[place - 1].zones:
             joints.append(_APART)
         else:
             joints.append(_SIBLINGS if box.parent == boxes[place - 1].parent else _SAME_ZONES)

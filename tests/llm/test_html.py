@@ -82,6 +82,14 @@ def test_held_out_pages_are_extracted_exactly(spark, model):
     assert extract_main_text(pages, model).where("text != main_text").isEmpty()
 
 
+def test_a_wrapper_or_a_modifier_does_not_turn_the_article_into_furniture(spark, model):
+    article, aside = "<h1>Title</h1><p>Some text.</p>", f"<aside><p>{corpus.prose(90, 1)}</p></aside>"
+    pages = [f"<div class=sidebar-layout><article>{article}</article>{aside}</div>"]
+    pages.append(f"<div class='post has-comments tag-ads'>{article}</div>{aside}")
+    extracted = extract_main_text(corpus.frame(spark, [(html,) for html in pages], "html string"), model)
+    assert_rows(extracted.select("text"), [("Title\nSome text.",)] * 2)
+
+
 def test_stored_pages_give_their_article(spark, model):
     def article(html: str) -> str:
         pieces = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", html)[1])
