@@ -4,3 +4,10 @@ They take DataFrames of documents with an integer ``doc_id`` and a ``text``. An
 input rows keeps all their other columns, whatever their names, and replaces those that it adds itself.
 Nothing else in the library depends on this package.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# The code that runs inside tasks travels with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -134,11 +134,11 @@ def train_toxicity(
 
 
 def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.features, model.weights))
 
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return shared.value.probabilities(batches)
+        return ToxicityModel(*shared.value).probabilities(batches)
 
     return packed(docs, toxicity=toxicity("text"))
 
