@@ -6,13 +6,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.operators.skew import Lookup
-
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-_GROWING_TABLE_SHARE = 1 / 8
-
 
 def word_count(text: Column) -> Column:
     """The number of runs between ASCII white space; 0 for null."""
@@ -44,8 +40,3 @@ def packed(rows: DataFrame, **working: Column) -> DataFrame:
 def unpacked(rows: DataFrame, *added: str) -> DataFrame:
     """Undo ``packed``, and keep the working columns ``added`` in place of any of the same name."""
     return rows.withColumn("row", F.col("row").dropFields(*added) if added else F.col("row")).select("row.*", *added)
-
-
-def growing_lookup(rows: DataFrame, *keys: str) -> Lookup:
-    """A stored table that grows with the corpus, as a join side. It is broadcast only while it is very small."""
-    return Lookup(rows, keys, share=_GROWING_TABLE_SHARE)

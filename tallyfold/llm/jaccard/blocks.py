@@ -8,8 +8,8 @@ linked rows therefore sit in one group in which one of them is at home, and no p
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.llm.columns import growing_lookup
 from tallyfold.llm.jaccard.similarity import Similarity
+from tallyfold.llm.joins import salted
 from tallyfold.workspace import materialize, staged
 
 _SHINGLES_PER_ROW = 1024
@@ -18,7 +18,7 @@ _SHINGLES_PER_ROW = 1024
 def _candidates(rows: DataFrame, shared_columns: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows that share enough of their prefix with any others, with those ``columns`` and their ``home``."""
     entries = rows.selectExpr("doc_id", "size", "explode(prefix) AS column")
-    shared = growing_lookup(shared_columns, "column").join(entries, counts=shared_columns)
+    shared = salted(shared_columns, "column").join(entries, counts=shared_columns)
     gathered = shared.groupBy("doc_id", "size").agg(
         F.collect_list("column").alias("columns"), F.max(F.struct("count", "column")).alias("home")
     )
@@ -29,8 +29,8 @@ def _visits(candidates: DataFrame, shared_columns: DataFrame, similarity: Simila
     """Multiply the prefixes by the groups' columns, and keep the cells whose count reaches the size bound."""
     entries = candidates.selectExpr("doc_id", "size", "home", "explode(columns) AS column")
     held = entries.groupBy("column", F.col("home").alias("group"))
-    ranges = materialize(held.agg(F.min("size").alias("smallest"), F.max("size").alias("largest")), "group-columns")
-    met = growing_lookup(ranges, "column").join(entries, where=F.expr("group > home"), counts=shared_columns)
+    ranges = held.agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
+    met = salted(ranges, "column").join(entries, where=F.expr("group > home"), counts=shared_columns)
     cells = met.groupBy("group", "doc_id", "size").agg(
         F.count("*").alias("shared"), F.min("smallest").alias("smallest"), F.max("largest").alias("largest")
     )
@@ -49,23 +49,30 @@ def seats(rows: DataFrame, similarity: Similarity) -> DataFrame:
 def tiles(factors: DataFrame, texts: DataFrame, block_rows: int) -> DataFrame:
     """Deal the rows of each ``product`` out to its tiles, with their texts.
 
-    ``factors`` has ``product``, ``is_left``, ``doc_id`` and ``size``. Either side is cut into blocks of about
-    ``block_rows`` rows, where a long row counts as several. A tile is a ``left_block`` with a ``right_block``,
-    so its size does not depend on the size of its group.
+    ``factors`` has ``product``, ``is_left``, ``is_right``, ``doc_id`` and ``size``. Either side is cut into blocks of
+    about ``block_rows`` rows, where a long row counts as several. A ``tile`` is a left block with a right block, so
+    its size does not depend on the size of its group. A row that is in both goes there once.
     """
     weight = F.greatest(F.lit(1), F.col("size") / _SHINGLES_PER_ROW)
     shapes = factors.groupBy("product").agg(
         F.ceil(F.sum(F.when(F.col("is_left"), weight)) / block_rows).alias("left_blocks"),
-        F.ceil(F.sum(F.when(~F.col("is_left"), weight)) / block_rows).alias("right_blocks"),
+        F.ceil(F.sum(F.when(F.col("is_right"), weight)) / block_rows).alias("right_blocks"),
         F.expr("min(doc_id) < max(doc_id) AS has_pair"),
         F.count("*").alias("count"),
     )
     shapes = materialize(shapes.where("has_pair AND left_blocks > 0 AND right_blocks > 0"), "block-shapes")
-    shaped = growing_lookup(shapes, "product").join(factors, counts=shapes).join(texts, "doc_id")
-    dealt = shaped.selectExpr(
-        "*",
-        "pmod(xxhash64(doc_id), if(is_left, left_blocks, right_blocks)) AS own",
-        "explode(sequence(0, if(is_left, right_blocks, left_blocks) - 1)) AS other",
+    shaped = salted(shapes, "product").join(factors, counts=shapes).join(texts, "doc_id")
+    own_tiles = """array_union(
+        if(is_left, sequence(left_block * right_blocks, (left_block + 1) * right_blocks - 1), array()),
+        if(is_right, sequence(right_block, left_blocks * right_blocks - 1, right_blocks), array())
+    )"""
+    own_blocks = (f"pmod(xxhash64(doc_id), {side}_blocks) AS {side}_block" for side in ("left", "right"))
+    dealt = shaped.selectExpr("*", *own_blocks).withColumn("tile", F.explode(F.expr(own_tiles)))
+    return dealt.selectExpr(
+        "product",
+        "tile",
+        "is_left AND tile div right_blocks = left_block AS is_left",
+        "is_right AND tile % right_blocks = right_block AS is_right",
+        "doc_id",
+        "text",
     )
-    blocks = ("if(is_left, own, other) AS left_block", "if(is_left, other, own) AS right_block")
-    return dealt.selectExpr("product", *blocks, "is_left", "doc_id", "text")

@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.llm.columns import growing_lookup, packed, unpacked
+from tallyfold.llm.columns import packed, unpacked
 from tallyfold.llm.jaccard import blocks, matrix
 from tallyfold.llm.jaccard.product import tile_links, tile_stars
 from tallyfold.llm.jaccard.similarity import Similarity
+from tallyfold.llm.joins import KeyFilter, join_few, salted
 from tallyfold.operators.components import label_components
+from tallyfold.operators.skew import Lookup
 from tallyfold.workspace import materialize, staged
 
 BLOCK_ROWS = 256
@@ -31,7 +33,7 @@ class _Layout:
     def members(self, labelled_rows: DataFrame, label: str) -> DataFrame:
         """Hand each distinct row's ``label`` to all its copies. Rows that take no part are labelled with their id."""
         labels = materialize(labelled_rows.select("fingerprint", "count", label), "set-labels")
-        found = growing_lookup(labels, "fingerprint").join(self.signed.where("size > 0"), "left", counts=labels)
+        found = salted(labels, "fingerprint").join(self.signed.where("size > 0"), "left", counts=labels)
         everyone = found.unionByName(self.signed.where("size = 0"), allowMissingColumns=True)
         own = f"if(doc_id IS NULL, NULL, coalesce({label}, doc_id)) AS {label}"
         return materialize(everyone.selectExpr("doc_id", "bigint(size) AS n_shingles", own), "set-members")
@@ -40,17 +42,18 @@ class _Layout:
 @contextmanager
 def _laid_out(docs: DataFrame, similarity: Similarity) -> Iterator[_Layout]:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    with staged(matrix.signatures(docs, similarity)) as signed, staged(matrix.distinct_rows(signed)) as rows:
+    with staged(matrix.signatures(docs, similarity)) as signed, matrix.distinct_rows(signed) as rows:
         seats = blocks.seats(rows, similarity)
-        with staged(growing_lookup(seats.select("doc_id"), "doc_id").join(docs, "left_semi").distinct()) as texts:
+        with staged(KeyFilter(seats, "doc_id").suspects(docs).distinct()) as texts:
             yield _Layout(signed, rows, seats, texts)
 
 
 def _factors(seats: DataFrame, *products: tuple[str, str]) -> DataFrame:
     """For each group a product for each pair of conditions, which choose its left and its right rows."""
-    sides = ", ".join(f"{part}, true, {left}, {part}, false, {right}" for part, (left, right) in enumerate(products))
-    chosen = seats.selectExpr("*", f"stack({2 * len(products)}, {sides}) AS (part, is_left, is_in)").where("is_in")
-    return chosen.selectExpr("struct(group, part) AS product", "is_left", "doc_id", "size")
+    parts = ", ".join(f"{part}, {left}, {right}" for part, (left, right) in enumerate(products))
+    sides = f"stack({len(products)}, {parts}) AS (part, is_left, is_right)"
+    chosen = seats.selectExpr("*", sides).where("is_left OR is_right")
+    return chosen.selectExpr("struct(group, part) AS product", "is_left", "is_right", "doc_id", "size")
 
 
 def _settled_seats(layout: _Layout, similarity: Similarity, block_rows: int) -> DataFrame:
@@ -61,7 +64,7 @@ def _settled_seats(layout: _Layout, similarity: Similarity, block_rows: int) ->
     """
     sizes = layout.seats.groupBy("group").agg(F.count("*").alias("count"), F.count_if("is_home").alias("at_home"))
     sizes = materialize(sizes.where(F.col("at_home") > block_rows), "crowded-groups")
-    crowded = growing_lookup(sizes, "group")
+    crowded = Lookup(sizes, ["group"])
     if crowded.is_empty:
         return layout.seats.withColumn("is_settled", F.lit(False))
 
@@ -69,7 +72,7 @@ def _settled_seats(layout: _Layout, similarity: Similarity, block_rows: int) ->
     factors = _factors(crowded.join(layout.seats, counts=sizes), (is_pivot, "true"))
     stars = tile_stars(blocks.tiles(factors, layout.texts, block_rows), similarity)
     stars = materialize(stars.select("product.group", "doc_id", "lead"), "pivot-stars")
-    commonest = growing_lookup(stars.groupBy("group").agg(F.mode("lead", True).alias("lead")), "group", "lead")
+    commonest = Lookup(stars.groupBy("group").agg(F.mode("lead", True).alias("lead")), ["group", "lead"])
     marked = layout.seats.join(commonest.join(stars).distinct(), ["group", "doc_id"], "left")
     return materialize(marked.withColumn("is_settled", F.isnotnull("lead")), "settled-seats")
 
@@ -121,9 +124,8 @@ def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
     )
     irregular = materialize(ids.where("count > 1 OR NOT stays"), "duplicate-ids")
     rows = packed(docs, name=name)
-    single = growing_lookup(irregular, "name").join(rows, "left_anti", counts=irregular)
-    repeated = growing_lookup(irregular.where("stays"), "name")
-    if repeated.is_empty:
+    single, repeated = join_few(rows, irregular, "name", "left_anti"), irregular.where("stays")
+    if repeated.isEmpty():
         return unpacked(single)
-    texts = repeated.join(rows, "left_semi", counts=irregular).groupBy("name", F.md5("row.text"))
+    texts = join_few(rows, repeated, "name", "left_semi").groupBy(F.struct("name", F.md5("row.text")))
     return unpacked(single).union(unpacked(texts.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))))

@@ -1,6 +1,7 @@
 """The rows of the incidence matrix, each cut down to its size, a fingerprint and its rarest columns."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -9,20 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.llm.jaccard.similarity import Similarity
+from tallyfold.llm.joins import KeyFilter
+from tallyfold.workspace import staged
 
-_COUNTERS_PER_DOCUMENT = 16
-_LEAST_COUNTER_BITS = 16
-_MOST_COUNTER_BITS = 24
+COUNTER_BITS_SETTING = "spark.tallyfold.shingleCounterBits"
+
+_DEFAULT_COUNTER_BITS = 22
 _STRIPES = 256
 
 
 def _column_counters(docs: DataFrame, similarity: Similarity) -> np.ndarray:
-    """Count the shingles of all documents in a hashed table of at most 64 MB.
+    """Count the shingles of all documents in a hashed table of fixed size, by default 16 MB at most.
 
     Colliding shingles look more frequent than they are. That can cost time but never a link, since any order
     of the columns is correct as long as all rows use the same.
     """
-    bits = min(max((docs.count() * _COUNTERS_PER_DOCUMENT).bit_length(), _LEAST_COUNTER_BITS), _MOST_COUNTER_BITS)
+    bits = int(docs.sparkSession.conf.get(COUNTER_BITS_SETTING, str(_DEFAULT_COUNTER_BITS)))
     schema = "stripe long, type string, counts binary"
 
     def pack(stripe: int, counts: np.ndarray) -> pa.RecordBatch:
@@ -45,11 +48,11 @@ def _column_counters(docs: DataFrame, similarity: Similarity) -> np.ndarray:
     table = np.zeros((_STRIPES, (1 << bits) // _STRIPES), np.uint32)
     for row in docs.select("text").mapInArrow(count, schema).repartition("stripe").mapInArrow(add_up, schema).collect():
         table[row.stripe] = np.frombuffer(row.counts, row.type)
-    return table.ravel()
+    return table.ravel().astype(np.min_scalar_type(table.max()))
 
 
 def signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each row its ``doc_id``, the ``size`` and ``fingerprint`` of its set, and its rarest columns as ``prefix``."""
+    """Each row's ``doc_id``, the ``size`` and ``fingerprint`` of its set, and its rarest columns as ``prefix``."""
     shared = docs.sparkSession.sparkContext.broadcast(_column_counters(docs, similarity))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +76,15 @@ def signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, size int, fingerprint binary, prefix array<long>")
 
 
-def distinct_rows(signed: DataFrame) -> DataFrame:
-    """One row for each set that is not empty, under its smallest ``doc_id``, with the ``count`` of its copies."""
-    sets = signed.where("size > 0 AND doc_id IS NOT NULL").groupBy("fingerprint", "size")
-    return sets.agg(F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix"), F.count("*").alias("count"))
+@contextmanager
+def distinct_rows(signed: DataFrame) -> Iterator[DataFrame]:
+    """One row for each set that is not empty, under its smallest ``doc_id``, with the ``count`` of its copies.
+
+    Fingerprints tell which sets have copies, and only their prefixes are shuffled.
+    """
+    rows = signed.where("size > 0 AND doc_id IS NOT NULL")
+    copied = KeyFilter(rows.groupBy("fingerprint").count().where("count > 1"), "fingerprint")
+    sets = copied.suspects(rows).groupBy("fingerprint", "size")
+    firsts = sets.agg(F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix"), F.count("*").alias("count"))
+    with staged(firsts) as merged:
+        yield merged.unionByName(copied.others(rows).withColumn("count", F.lit(1)))

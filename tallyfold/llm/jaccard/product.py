@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tallyfold.llm.hashing import concatenated_ranges
 from tallyfold.llm.jaccard.similarity import Similarity
 
-_TILE = ("product", "left_block", "right_block")
+_TILE = ("product", "tile")
 # Adding to one cell by its index takes about as long as this many cells of a dense product.
 _DENSE_ADVANTAGE = 256
 _STEP_CELLS = 1 << 20
@@ -49,8 +49,8 @@ def overlap_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarra
 def _links(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The left id, the right id and the Jaccard similarity of each linked pair, also of a row with itself."""
     sets = list(similarity.shingle_sets(tile["text"].combine_chunks()))
-    ids, is_left, sizes = tile["doc_id"].to_numpy(), tile["is_left"].to_numpy(), np.array([*map(len, sets)])
-    left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+    ids, sizes = tile["doc_id"].to_numpy(), np.array([*map(len, sets)])
+    left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
     overlaps = overlap_counts([sets[row] for row in left], [sets[row] for row in right])
     cells = np.nonzero((overlaps > 0) & similarity.is_link(overlaps, sizes[left, None], sizes[right]))
     left, right, shared = left[cells[0]], right[cells[1]], overlaps[cells]
