@@ -12,6 +12,8 @@ BROADCAST_LIMIT_SETTING = "spark.tallyfold.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 
 _LEAST_SLICE_ROWS = 100
+# Slices are dealt by hash, so it takes several per partition to even them out.
+_SLICES_PER_PARTITION = 8
 _GROUP_SALTS = 4096
 _ROW_OVERHEAD_BYTES = 64
 
@@ -25,6 +27,10 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < 2 * cores else rows
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def total_bytes() -> Column:
     """Aggregate: a generous measure of the memory that the rows would take in a broadcast."""
     return F.expr(f"coalesce(sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}), 0)")
@@ -36,13 +42,12 @@ def _slices_by_key(counts: DataFrame, keys: Sequence[str]) -> Column:
     Only the most frequent keys are fetched, one for each shuffle partition: no other key can hold more than
     a partition's fair share. They get slices in proportion to their rows, and all other keys get one.
     """
-    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    digest = F.xxhash64(*keys)
+    partitions, digest = shuffle_partitions(counts), F.xxhash64(*keys)
     frequent = counts.where(F.col("count") > _LEAST_SLICE_ROWS).orderBy(F.desc("count")).limit(partitions)
     hot = dict(frequent.select(digest, "count").collect())
     if not hot:
         return F.lit(1)
-    slice_rows = max(_LEAST_SLICE_ROWS, sum(hot.values()) / partitions)
+    slice_rows = max(_LEAST_SLICE_ROWS, sum(hot.values()) / (partitions * _SLICES_PER_PARTITION))
     slices = ", ".join(f"{key}L, {math.ceil(count / slice_rows)}" for key, count in hot.items())
     return F.when(digest.isin(list(hot)), F.expr(f"map({slices})")[digest]).otherwise(1)
 
@@ -51,18 +56,18 @@ class Lookup:
     """The smaller side of a join, broadcast only if it is known to be small.
 
     Its size is measured once, unless the caller has a proven ``max_bytes``; rows that are costly to
-    compute should be cached or materialized first. It may take ``share`` of the broadcast limit. Beyond
-    that the join shuffles: the hot keys of the other side are cut into slices, and the lookup's rows for
-    these keys alone are copied to each slice. Keys must have the same types on both sides.
+    compute should be cached or materialized first. Beyond the limit the join shuffles: the hot keys of the
+    other side are cut into slices, and the lookup's rows for these keys alone are copied to each slice.
+    Keys must have the same types on both sides.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], max_bytes: int | None = None, share: float = 1.0):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], max_bytes: int | None = None):
         limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         self.rows = rows
         self.keys = list(keys)
         size = rows.select(total_bytes()).collect()[0][0] if max_bytes is None else max_bytes
         self.is_empty = size == 0
-        self.is_small = size <= limit * share
+        self.is_small = size <= limit
 
     def join(
         self, left: DataFrame, how: str = "inner", where: Column | None = None, counts: DataFrame | None = None
@@ -85,6 +90,14 @@ class Lookup:
             conditions.append(where)
         return left.join(right, reduce(and_, conditions), how).drop("_salt", *renamed.values())
 
+    def enrich(self, left: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+        """A left join for rows whose key is often null. Those bypass any shuffle, at the price of a second scan."""
+        if self.is_small:
+            return self.join(left, "left")
+        has_key = reduce(and_, map(F.isnotnull, self.keys))
+        joined = self.join(left.where(has_key), "left", counts=counts)
+        return joined.unionByName(left.where(~has_key), allowMissingColumns=True)
+
 
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], member: str, **totals: tuple[Callable[[Column | str], Column], Column | str]
