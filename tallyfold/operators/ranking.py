@@ -5,19 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.workspace import materialize
+from tallyfold.workspace import new_folder, through_table
 
 
-def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def rank_values(rows: DataFrame, keys: Sequence[str], value: str, path: str | None = None) -> DataFrame:
     """Count each distinct ``value`` of a group and place it in ascending order.
 
     The result has the keys, the value, its ``copies``, the number of the group's rows ``before`` it and
     the ``group_size``. A window over the group would sort it in one task. Here groups are cut into
-    ranges that are ranked side by side, and only the ranges' sizes meet.
+    ranges that are ranked side by side, and only the ranges' sizes meet. The ranges are stored at the new
+    ``path``, or else in the shared folder.
     """
     counted = rows.groupBy(F.struct(*keys).alias("group"), value).agg(F.count("*").alias("copies"))
     ranged = counted.repartitionByRange("group", value).withColumn("range", F.spark_partition_id())
-    ranged = materialize(ranged, "ranked-ranges")
+    ranged = through_table(ranged, path or new_folder(rows.sparkSession, "ranked-ranges"))
 
     sizes = ranged.groupBy("group", "range").agg(F.sum("copies").alias("size"))
     group = Window.partitionBy("group")

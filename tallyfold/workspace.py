@@ -45,21 +45,22 @@ def new_scratch(spark: SparkSession) -> Scratch:
     return Files(spark).new_scratch(application_folder(spark))
 
 
-def _through_table(rows: DataFrame, path: str) -> DataFrame:
+def through_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new table, and continue from it."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a shared table and continue from it, without the lineage."""
-    return _through_table(rows, new_folder(rows.sparkSession, purpose))
+    return through_table(rows, new_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the table only lasts as long as the block."""
     with new_scratch(rows.sparkSession) as scratch:
-        yield _through_table(rows, f"{scratch.path}/rows")
+        yield through_table(rows, f"{scratch.path}/rows")
 
 
 @contextmanager
@@ -80,7 +81,7 @@ class Relay:
 
     def advance(self, rows: DataFrame) -> DataFrame:
         scratch = new_scratch(rows.sparkSession)
-        table = _through_table(rows, f"{scratch.path}/rows")
+        table = through_table(rows, f"{scratch.path}/rows")
         if self._previous is not None:
             self._previous.discard()
         self._previous = scratch
