@@ -1,26 +1,44 @@
 """Words as 64-bit hashes, for the operators that work on Arrow batches inside Spark tasks."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
-_CHUNK_BYTES = 2 * 1024 * 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_CHUNK_BYTES = 1024 * 1024
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text, the hashes of its words in order. ASCII white space parts words; null has none.
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand tasks 8 MB at a time during the block, unless the session has its own setting.
 
-    Texts are split a few megabytes at a time, and each distinct word of such a chunk is hashed once.
+    A batch is held several times over, in the JVM and in Python, and all of that outside the executor's heap.
     """
-    texts = texts.fill_null("")
-    chunk_of = np.cumsum(pc.binary_length(texts).to_numpy()) // _CHUNK_BYTES
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES_SETTING)
+
+
+def word_hashes(texts: pa.Array, normalize: Callable[[pa.Array], pa.Array]) -> Iterator[np.ndarray]:
+    """For each text, the hashes of its words after ``normalize``. ASCII white space parts words; null has none.
+
+    Texts are split about a megabyte at a time, and each distinct word of such a chunk is hashed once.
+    """
+    chunk_of = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // _CHUNK_BYTES
     for start, stop in pairwise([0, *np.flatnonzero(np.diff(chunk_of)) + 1, len(texts)]):
-        pieces = pc.ascii_split_whitespace(texts[start:stop])
+        pieces = pc.ascii_split_whitespace(normalize(texts[start:stop].fill_null("")))
         is_word = pc.binary_length(pieces.values).to_numpy() > 0
         coded = pieces.values.cast(pa.large_binary()).dictionary_encode()
         vocabulary = coded.dictionary.to_numpy(zero_copy_only=False)

@@ -33,7 +33,7 @@ class Similarity:
 
     def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """For each text its distinct shingles in ascending order."""
-        for words in word_hashes(pc.ascii_lower(texts)):
+        for words in word_hashes(texts, pc.ascii_lower):
             yield distinct(gram_hashes(words, range(min(self.shingle_words, max(len(words), 1)))))
 
     def is_link(self, overlap: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.llm.columns import packed, unpacked
-from tallyfold.llm.hashing import distinct, gram_hashes, word_hashes
+from tallyfold.llm.hashing import distinct, gram_hashes, small_batches, word_hashes
 
 THRESHOLD = 0.5
 
@@ -28,10 +28,14 @@ _PAIR_OFFSETS = ((0, 1), (0, 2), (0, 3))
 _PAIR_STRENGTH = 0.25
 
 
+def _letters_and_digits(texts: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN\pM\s]+", " ")
+
+
 def _features(texts: pa.Array) -> Iterator[np.ndarray]:
     """For each text its distinct features: words, bigrams, pairs that skip one or two words, and the bias."""
     shift = np.uint64(64 - _HALF_BITS)
-    for words in word_hashes(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN\pM\s]+", " ")):
+    for words in word_hashes(texts, _letters_and_digits):
         singles = (words >> shift).astype(np.int32)
         pairs = [(gram_hashes(words, offsets) >> shift).astype(np.int32) + _FIRST_PAIR for offsets in _PAIR_OFFSETS]
         yield distinct(np.concatenate([singles, *pairs, np.array([_BIAS], np.int32)]))
@@ -83,10 +87,10 @@ class ToxicityModel:
     weights: np.ndarray
 
     def probabilities(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-        effects = np.zeros(_BIAS + 1)
+        effects = np.zeros(_BIAS + 1, np.float32)
         effects[self.features] = self.weights * _strengths(self.features)
         for texts in batches:
-            margins = np.fromiter((effects[features].sum() for features in _features(texts)), float, len(texts))
+            margins = np.fromiter((effects[found].sum(dtype=float) for found in _features(texts)), float, len(texts))
             yield pa.array(_probability(margins))
 
 
@@ -117,19 +121,21 @@ def train_toxicity(
         return pa.array(list(_features(texts)), pa.list_(pa.int32()))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples, room = [], max_features
+        # One large block is given back to the system afterwards, where many small ones would stay with the worker.
+        examples, free = [], np.empty(max_features, np.int32)
         for batch in batches:
             for features, label in zip(batch["features"], batch["toxic"].to_pylist(), strict=True):
-                if len(features) <= room:
-                    room -= len(features)
-                    examples.append((features.values.to_numpy().copy(), label))
+                if len(features) <= len(free):
+                    kept, free = np.split(free, [len(features)])
+                    kept[:] = features.values
+                    examples.append((kept, label))
         weights = ftrl.fit(examples)
-        kept = np.flatnonzero(weights)
-        yield pa.record_batch({"feature": kept, "weight": weights[kept]})
+        yield pa.record_batch({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
     sample = _training_sample(docs, labels, max_rows).select("doc_id", "toxic", featurize("text").alias("features"))
     ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id", "toxic"))
-    fitted = ordered.mapInArrow(fit, "feature long, weight float").toArrow()
+    with small_batches(docs.sparkSession):
+        fitted = ordered.mapInArrow(fit, "feature long, weight float").toArrow()
     return ToxicityModel(fitted["feature"].to_numpy(), fitted["weight"].to_numpy())
 
 
