@@ -142,8 +142,8 @@ class NeighbourIndex:
         self.coder = BinaryCoder.fit(sample)
 
     @staticmethod
-    def _sample(rows: DataFrame, size: int) -> DataFrame:
-        return rows.orderBy(F.xxhash64("vec_id", "embedding")).limit(size)
+    def _sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
+        return rows.orderBy(F.xxhash64(F.lit(seed), "vec_id", "embedding")).limit(size)
 
     def _as_queries(self, queries: DataFrame) -> DataFrame:
         usable = _usable(queries).where(F.size("embedding") == self._length).distinct()
@@ -167,21 +167,21 @@ class NeighbourIndex:
         rank = F.row_number().over(Window.partitionBy("query_key").orderBy("score", "vec_id"))
         return once.withColumn("rank", rank).where(F.col("rank") <= k)
 
-    def radius_for(self, queries: DataFrame, k: int, recall: float = 0.97, probes: int = 64) -> int:
-        """The Hamming radius that holds ``recall`` of the true neighbours of at most ``probes`` of the queries."""
-        truth = self._nearest(self._sample(self._as_queries(queries), probes), k, self.coder.bits)
+    def radius_for(self, k: int, recall: float = 0.98, probes: int = 128) -> int:
+        """The Hamming radius that holds ``recall`` of the true ``k`` nearest of ``probes`` rows, chosen by hash."""
+        truth = self._nearest(self._as_queries(self._sample(self._rows, probes, seed=1)), k, self.coder.bits)
         distances = [row.bits for row in truth.select("bits").collect()]
         return int(np.quantile(distances, recall, method="higher")) if distances else self.coder.bits
 
     def search(self, queries: DataFrame, k: int, radius: int | None = None) -> DataFrame:
         """For each of ``queries`` its ``k`` nearest rows with another id, among those within the Hamming ``radius``.
 
-        The radius defaults to ``radius_for`` these queries; ``coder.bits`` makes the search exact. A query that
+        The radius defaults to ``radius_for(k)``; ``coder.bits`` makes the search exact. A query that
         finds fewer than ``k`` is searched again among all rows. Returns ``query_id``, ``rank`` from 1, ``vec_id``
         and the distance as ``score``. Ties go to the smaller id. No rows or no queries give no rows.
         """
         if radius is None:
-            radius = self.radius_for(queries, k)
+            radius = self.radius_for(k)
         queries = materialize(self._as_queries(queries), "neighbour-queries")
         found = materialize(self._nearest(queries, k, radius), "neighbours")
         served = found.where(F.col("rank") == k)

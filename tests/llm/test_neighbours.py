@@ -47,7 +47,7 @@ def test_clustered_vectors_need_a_small_radius_across_shards_and_blocks(spark):
     vectors = corpus.frame(spark, list(enumerate(points.tolist())), VECTORS)
     index, asked = NeighbourIndex(vectors, 500, shard_rows=100, block_queries=10), vectors.where("vec_id < 30")
     assert_rows(index.search(asked, 5, index.coder.bits), brute_force(points, range(30), 5))
-    assert (radius := index.radius_for(asked, 5)) < 16
+    assert (radius := index.radius_for(5)) < 16
     assert index.recall(index.search(asked, 5, radius), asked, 5) >= 0.9
 
 
