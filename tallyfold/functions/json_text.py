@@ -1,4 +1,4 @@
-"""Strict JSON decoding in Arrow batches: the library's only per-row Python.
+"""Strict JSON decoding in Arrow batches: the only per-row Python that events pass through.
 
 Spark's JSON functions cannot do this step exactly. ``from_json`` needs the keys in advance and reads
 ``7`` and ``"7"`` alike; variants accept trailing junk, refuse repeated keys and cannot tell a large
@@ -6,7 +6,6 @@ integer from a double. The helpers here only turn text into typed values. What t
 decided by Spark expressions downstream.
 """
 
-import json
 import math
 import re
 import sys
@@ -21,12 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyfold.functions.numbers import NUMERIC_TEXT
+from tallyfold.functions.strict_json import Decoder, compact
 
 # These functions travel with each task, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NUMERIC_TEXT = re.compile(NUMERIC_TEXT)
-_SURROGATE_ESCAPE = re.compile(rb"\\u[dD][89a-fA-F]")
 _ROWS_AT_A_TIME = 256
 
 
@@ -37,19 +36,6 @@ class Part(NamedTuple):
     take: Callable[[dict], Any]
 
 
-def _finite(text: str) -> float | None:
-    number = float(text)
-    return number if math.isfinite(number) else None
-
-
-def _refuse(constant: str):
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _compact(value) -> str:
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
-
-
 def _describe(value) -> tuple[str, str | None]:
     kind = type(value)
     if kind is str:
@@ -64,7 +50,7 @@ def _describe(value) -> tuple[str, str | None]:
         return "double", np.format_float_scientific(value, trim="0", exp_digits=1).replace("+", "").upper()
     if value is None:
         return "null", None
-    return "boolean" if kind is bool else "array", _compact(value)
+    return "boolean" if kind is bool else "array", compact(value)
 
 
 def _describe_free_form(text: str) -> tuple[str, str]:
@@ -126,40 +112,39 @@ def flattened(free_form_key: str, with_paths: bool = False) -> Part:
     return Part(pa.struct(columns), take)
 
 
-COMPACT_TEXT = Part(pa.string(), _compact)
+COMPACT_TEXT = Part(pa.string(), compact)
 MEMBER_COUNT = Part(pa.int32(), len)
 
 
-def _decoding(convert: Callable, arrow_type: pa.DataType, *texts: Column) -> Column:
-    """Apply ``convert`` to the JSON values of ``texts``; null where one is not strict UTF-8 JSON."""
+def without(*keys: str) -> Part:
+    """The JSON of all top-level members but ``keys``."""
+    return Part(pa.string(), lambda document: compact({key: document[key] for key in document if key not in keys}))
+
+
+def only(key: str) -> Part:
+    """The JSON of an object with just this top-level member; ``{}`` if there is none."""
+    return Part(pa.string(), lambda document: compact({key: document[key]} if key in document else {}))
+
 
-    def decode_json(*batch: pa.Array) -> pa.Array:
-        # JSON integers have no size limit, but Python refuses to convert very long ones by default.
-        sys.set_int_max_str_digits(0)
-        decoder = json.JSONDecoder(parse_float=_finite, parse_constant=_refuse)
+def _decoding(convert: Callable, arrow_type: pa.DataType, text: Column) -> Column:
+    """Apply ``convert`` to the JSON value of ``text``; null where it is not strict UTF-8 JSON."""
 
-        def parse(raw: bytes | None):
-            value = decoder.decode((raw or b"").decode())
-            if _SURROGATE_ESCAPE.search(raw):
-                # Half a surrogate pair is valid JSON but has no UTF-8 form; it becomes "?".
-                return decoder.decode(_compact(value).encode(errors="replace").decode())
-            return value
+    def decode_json(batch: pa.Array) -> pa.Array:
+        parse = Decoder().parse
 
-        def decode_row(*raws):
+        def decode_row(raw: bytes | None):
             try:
-                return convert(*map(parse, raws))
-            except (ValueError, RecursionError):
+                return convert(parse(raw or b""))
+            except ValueError:
                 return None
 
         pieces = [pa.array([], arrow_type)]
-        for start in range(0, len(batch[0]), _ROWS_AT_A_TIME):
-            columns = [column.slice(start, _ROWS_AT_A_TIME).to_pylist() for column in batch]
-            pieces.append(pa.array(list(map(decode_row, *columns)), arrow_type))
+        for start in range(0, len(batch), _ROWS_AT_A_TIME):
+            pieces.append(pa.array(list(map(decode_row, batch.slice(start, _ROWS_AT_A_TIME).to_pylist())), arrow_type))
         return pa.concat_arrays(pieces)
 
     # Declared non-deterministic so that the optimizer never copies the call into a filter.
-    function = F.arrow_udf(decode_json, from_arrow_type(arrow_type)).asNondeterministic()
-    return function(*(text.cast("binary") for text in texts))
+    return F.arrow_udf(decode_json, from_arrow_type(arrow_type)).asNondeterministic()(text.cast("binary"))
 
 
 def _object_reader(parts: Mapping[str, Part]) -> Part:
@@ -192,6 +177,7 @@ def decode_list(text: Column, list_key: str, parts: Mapping[str, Part]) -> Colum
     return _decoding(convert, pa.struct([("wrapped", pa.bool_()), ("elements", pa.list_(reader.arrow_type))]), text)
 
 
-def merge_objects(text: Column, changes: Column) -> Column:
-    """The JSON object ``text`` with the top-level members of the JSON object ``changes`` set."""
-    return _decoding(lambda old, new: _compact(old | new), pa.string(), text, changes)
+def joined_objects(*objects: Column) -> Column:
+    """One JSON object with the members of all ``objects``, which have no spacing around them and no common key."""
+    members = (F.nullif(F.substr(each, F.lit(2), F.length(each) - 2), F.lit("")) for each in objects)
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions import geohash, sphere
 from tallyfold.functions.fields import GEOHASH_FIELD
-from tallyfold.functions.json_text import merge_objects
+from tallyfold.functions.json_text import joined_objects, only, without
 from tallyfold.functions.statistics import most_frequent
 from tallyfold.operators import events, locations
 from tallyfold.operators.ranking import rank_values
 from tallyfold.plans import inputs
 from tallyfold.sinks.tables import saved
 from tallyfold.sources.tables import load
-from tallyfold.workspace import new_folder
+from tallyfold.workspace import new_folder, staged
 
 FINEST_GEOHASH = 8
 
@@ -94,17 +94,17 @@ def geo_enrich(spark: SparkSession, data_dir: str, output: str | None = None) ->
     ``[longitude, latitude]``. Returns a row per event, with its location and where that came from.
     """
     output = output or new_folder(spark, "enriched")
-    decoded = events.decode_lines(inputs.lines(spark, data_dir), *events.POSITION).where("is_event")
-    located = inputs.address_index(spark, data_dir).locate(decoded)
-
-    cell = F.col("geohash").alias(GEOHASH_FIELD)
-    point = F.array("longitude", "latitude").alias("Geolocation")
-    changes = F.when(F.col("geo_source") == "coordinates", F.to_json(F.struct(cell, point))).otherwise(
-        F.to_json(F.struct(cell), {"ignoreNullFields": "false"})
-    )
-    columns = ["line_id", "geo_source", "latitude", "longitude", "geohash"]
-    enriched = located.select(*columns, "arrived_at", merge_objects(F.col("body"), changes).alias("event_json"))
-    return saved(enriched, f"{output}/events").select(columns)
+    sent = events.Member("sent_position", only("Geolocation"))
+    others = events.Member("others", without("Geolocation", GEOHASH_FIELD))
+    with staged(inputs.logged_events(spark, data_dir, *events.POSITION, sent, others)) as decoded:
+        located = inputs.address_index(spark, data_dir).locate(decoded)
+        point = F.to_json(F.struct(F.array("longitude", "latitude").alias("Geolocation")))
+        position = F.when(F.col("geo_source") == "coordinates", point).otherwise(F.col("sent_position"))
+        cell = F.to_json(F.struct(F.col("geohash").alias(GEOHASH_FIELD)), {"ignoreNullFields": "false"})
+        columns = ["line_id", "geo_source", "latitude", "longitude", "geohash"]
+        event_json = joined_objects(F.col("others"), position, cell).alias("event_json")
+        enriched = located.select(*columns, "arrived_at", event_json)
+        return saved(enriched, f"{output}/events").select(columns)
 
 
 def geo_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
