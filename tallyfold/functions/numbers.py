@@ -1,6 +1,7 @@
 """Numbers that arrive as text, and the text that numbers are shown as."""
 
 import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,7 +26,9 @@ def double_text(number: Column) -> Column:
     """A double in the fewest digits that identify it: ``7.0``, ``2.5E7``, ``5.0E-4``.
 
     A cast prints surplus digits before Java 19 (2e23 as ``1.9999999999999998E23``), which would make
-    dimension values depend on the JVM. The formatter of Jackson, which Spark ships, does not.
+    dimension values depend on the JVM. The formatter of Jackson, which Spark ships, does not, but it is
+    called by reflection. So it is only asked where the cast is long or tiny enough to have a shorter rival.
     """
-    formatter = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
-    return F.when(number.isNotNull(), F.java_method(formatter, F.lit("toString"), number, F.lit(True)))
+    formatter, cast = F.lit("com.fasterxml.jackson.core.io.NumberOutput"), number.cast("string")
+    is_doubtful = (F.length(cast) > 15) | ((number != 0) & (F.abs(number) < sys.float_info.min))
+    return F.when(is_doubtful, F.java_method(formatter, F.lit("toString"), number, F.lit(True))).otherwise(cast)
