@@ -1,5 +1,7 @@
 """Where events happened: their own coordinates, else the block of their IP address."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tallyfold.workspace import materialize
 
 _PAGE_BITS = 12
 _PAGES = 1 << (addresses.IPV4_BITS - _PAGE_BITS)
-_RANGE_BYTES = 96
+_RANGE_BYTES = 64
 
 
 def _with_checked_point(blocks: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ def _disjoint_ranges(valid: DataFrame) -> DataFrame:
         "page",
         "range_start",
         "range_end",
-        "network",
+        "prefix_length",
         F.col("latitude").alias("block_latitude"),
         F.col("longitude").alias("block_longitude"),
     )
@@ -135,37 +137,61 @@ class AddressIndex:
     The address space is cut into pages of 4,096 addresses, and an event only meets the disjoint ranges
     of its own page. Pass ``reusable`` to build the ranges once for many lookups.
 
-    With ``ip6_blocks`` it resolves IPv6 addresses too. That reads the events' addresses more than once, so
-    the events should come from a table, not straight from decoding.
+    Ranges that are too many to broadcast, and IPv6 blocks, only meet the distinct addresses. Their answers are
+    joined back to the events that asked, and the others bypass that join. This reads the events more than
+    once, so they should come from a table, not straight from decoding.
     """
 
     def __init__(self, blocks: DataFrame, ip6_blocks: DataFrame | None = None, reusable: bool = False):
         ranges = _disjoint_ranges(parse_ipv4_blocks(blocks).where("first_address IS NOT NULL"))
-        if reusable:
-            self._ranges = Lookup(materialize(ranges, "address-ranges"), ["page"])
-        else:
-            # A range starts at one of a block's two edges or at the start of a page.
-            self._ranges = Lookup(ranges, ["page"], max_bytes=(2 * blocks.count() + _PAGES) * _RANGE_BYTES)
+        # A range starts at one of a block's two edges or at the start of a page.
+        self._ranges = Lookup(ranges, ["page"], max_bytes=(2 * blocks.count() + _PAGES) * _RANGE_BYTES)
+        if reusable or not self._ranges.is_small:
+            ranges = materialize(ranges, "address-ranges")
+            self._ranges = Lookup(ranges, ["page"], max_bytes=ranges.count() * _RANGE_BYTES)
         self._ipv6 = None if ip6_blocks is None else Ipv6Index(ip6_blocks)
 
+    def _with_ipv4_block(self, rows: DataFrame) -> DataFrame:
+        address, length = F.col("address"), F.col("prefix_length")
+        paged = rows.withColumn("page", F.shiftright(address, _PAGE_BITS))
+        found = self._ranges.join(paged, "left", F.expr("range_start <= address AND address < range_end"))
+        network = addresses.ipv4_network(addresses.ipv4_block_start(address, length), length)
+        return found.withColumn("network", network).drop("page", "range_start", "range_end", "prefix_length")
+
+    def _answers(self, asking: DataFrame) -> DataFrame:
+        """Each distinct ``_wanted`` address with its ``count`` of events and its ``_block``."""
+        seen = asking.where("_wanted IS NOT NULL").groupBy("_wanted", "address").count()
+        answers = []
+        if not self._ranges.is_small:
+            block = "struct(network, block_latitude AS latitude, block_longitude AS longitude) AS _block"
+            found = self._with_ipv4_block(seen.where("address IS NOT NULL"))
+            answers.append(found.selectExpr("_wanted", "count", block))
+        if self._ipv6 is not None:
+            others = seen.where("address IS NULL").selectExpr("_wanted AS ip_address", "count")
+            answers.append(self._ipv6.resolve(others).selectExpr("ip_address AS _wanted", "count", "block AS _block"))
+        return materialize(reduce(DataFrame.union, answers), "resolved-addresses")
+
     def resolve(self, events: DataFrame, needed: Column | bool = True) -> DataFrame:
         """Add the ``network``, ``block_latitude`` and ``block_longitude`` of ``ip_address`` where ``needed``.
 
         ``address`` is its number, if it is IPv4.
         """
-        asking = events.withColumn("_wanted", F.when(F.lit(needed), F.col("ip_address")))
-        numbered = asking.withColumn("address", addresses.ipv4_number(F.col("_wanted")))
-        paged = numbered.withColumn("page", F.shiftright("address", _PAGE_BITS))
-        in_range = F.expr("range_start <= address AND address < range_end")
-        resolved = self._ranges.join(paged, "left", in_range).drop("page", "range_start", "range_end")
-        if self._ipv6 is not None:
-            seen = asking.selectExpr("_wanted AS ip_address").where("contains(ip_address, ':')").distinct()
-            found = Lookup(self._ipv6.resolve(seen).selectExpr("ip_address AS _wanted", "block AS _ipv6"), ["_wanted"])
-            columns = {"network": "network", "block_latitude": "latitude", "block_longitude": "longitude"}
-            resolved = found.join(resolved, "left").withColumns(
-                {column: F.coalesce(column, f"_ipv6.{member}") for column, member in columns.items()}
-            )
-        return resolved.drop("_wanted", "_ipv6")
+        wanted = F.when(F.lit(needed), F.col("ip_address"))
+        rows = events.withColumn("_wanted", wanted).withColumn("address", addresses.ipv4_number(F.col("_wanted")))
+        columns = {"network": "network", "block_latitude": "latitude", "block_longitude": "longitude"}
+        is_left = F.lit(self._ipv6 is not None) & F.col("_wanted").contains(":")
+        if not self._ranges.is_small:
+            rows, is_left = rows.withColumns(dict.fromkeys(columns, F.lit(None))), is_left | F.isnotnull("address")
+        elif self._ipv6 is not None:
+            rows = self._with_ipv4_block(rows)
+        else:
+            return self._with_ipv4_block(rows).drop("_wanted")
+
+        asking = rows.withColumn("_wanted", F.when(is_left, F.col("_wanted")))
+        answers = self._answers(asking)
+        resolved = Lookup(answers.drop("count"), ["_wanted"]).enrich(asking, counts=answers)
+        found = {column: F.coalesce(column, f"_block.{member}") for column, member in columns.items()}
+        return resolved.withColumns(found).drop("_wanted", "_block")
 
     def locate(self, events: DataFrame, geohash_length: int = geohash.DEFAULT_LENGTH) -> DataFrame:
         """Set ``latitude`` and ``longitude`` to the location, and add ``geo_source`` and ``geohash``.

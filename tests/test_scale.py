@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfold.operators.components import component_roots
+from tallyfold.operators.locations import AddressIndex
 from tallyfold.operators.ranking import rank_values
 from tallyfold.operators.skew import BROADCAST_LIMIT_SETTING, Lookup, with_group_totals
 from tallyfold.plans import aggregates, fields, geo, ingest, rollups, store
@@ -87,6 +88,30 @@ def test_addresses_resolve_without_a_broadcast(spark, data, no_broadcast):
     assert_as_stated(geo.geo_ip_lookup, spark, data)
 
 
+def test_events_that_need_no_lookup_enter_no_shuffle(spark, no_broadcast):
+    blocks = spark.sql("SELECT '9.0.0.0/8' AS network, 1d AS latitude, 2d AS longitude")
+    events = spark.range(0, 600, numPartitions=6).selectExpr(
+        "id div 100 AS origin",
+        "if(id % 3 = 0, 5d, NULL) AS latitude",
+        "5d AS longitude",
+        "if(id % 3 = 1, 'no address', '9.0.0.1') AS ip_address",
+    )
+    located = AddressIndex(blocks).locate(events).select("geo_source", "origin", F.spark_partition_id()).collect()
+    assert Counter(row.geo_source for row in located) == {"coordinates": 200, "none": 200, "ip": 200}
+    # Rows that were not shuffled are still with just those that they came with.
+    for rows in plain.group(located, lambda row: row[2]).values():
+        assert len({"shuffled" if row.geo_source == "ip" else row.origin for row in rows}) == 1
+
+
+def test_json_of_any_depth_keeps_its_events(spark, make_data):
+    deep = "[" * 12_000 + '"\\u00e9",1.5' + "]" * 12_000
+    payload = odd_rows.wrapped(f'{{"ProjectId":7,"Deep":{deep}}}', odd_rows.event(8))
+    # The second and third payloads are corrupted on purpose for the test.
+    records = [odd_rows.record(text) for text in (payload, payload[:-1], payload.replace("1.5", "1٧"))]
+    found = ingest.explode_events(spark, make_data(stream_records=records).path)
+    assert_rows(found.selectExpr("project_id", "length(event_json)"), [("7", 24_030), ("8", 49)])
+
+
 def test_a_schema_of_several_pages_rolls_up_without_a_broadcast(spark, make_data, no_broadcast):
     chance = random.Random(6)
     metadata = [{f"m{n}": str(chance.randrange(99)) for n in chance.sample(range(50), size)} for size in range(30)]
