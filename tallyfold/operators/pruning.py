@@ -1,7 +1,10 @@
 """Choosing which dimensions to give up so that a roll-up is much smaller than its events.
 
 A *candidate* is a row for one dimension that a project still has: its ``field_name`` and number of
-``distinct_texts``, next to the project's ``events``, ``rollup_rows`` and the names ``removed`` so far.
+``distinct_texts``, next to the project's ``events``, ``rollup_rows`` and the ``step`` reached.
+
+A *group* is a row of the roll-up. Each of its dimensions is hashed once, to 128 bits, and its fingerprint is
+the exclusive or of those hashes and its bucket's. Leaving a dimension out is then one more exclusive or.
 """
 
 from functools import reduce
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.fields import entries
 from tallyfold.operators.skew import Lookup
-from tallyfold.workspace import materialize, staged
+from tallyfold.workspace import Relay, materialize, staged
 
 _TOO_LARGE = "2 * rollup_rows > events"
 
@@ -26,31 +29,54 @@ def _first_candidates(groups: DataFrame, dimensions: DataFrame) -> DataFrame:
         .groupBy("project_id", "field_name")
         .agg(F.count_distinct("text").alias("distinct_texts"))
     )
-    return sizes.join(texts, "project_id", "left").withColumn("removed", F.array().cast("array<string>"))
+    return sizes.join(texts, "project_id", "left").selectExpr("*", "0 AS step", "string(NULL) AS removed_field")
+
+
+def _fingerprinted(groups: DataFrame) -> DataFrame:
+    """Each group's fingerprint, ``high`` and ``low``, and the ``parts`` that its dimensions have in it."""
+    parts = """transform(dimensions, each -> struct(
+        each.name AS field_name, xxhash64(0, each) AS high_part, xxhash64(1, each) AS low_part
+    )) AS parts"""
+    halves = (
+        f"aggregate(parts.{half}_part, xxhash64({seed}, bucket_start), (total, part) -> total ^ part) AS {half}"
+        for seed, half in enumerate(("high", "low"))
+    )
+    return groups.selectExpr("project_id", "bucket_start", parts).selectExpr("project_id", "parts", *halves)
 
 
-def _remove_best(groups: DataFrame, candidates: Lookup) -> DataFrame:
+def _remove_best(groups: DataFrame, candidates: DataFrame) -> DataFrame:
     """Count the rows left without each candidate, and mark each project's choice as its ``removed_field``.
 
-    Groups are compared by a 128-bit fingerprint of what remains of them, so no text is shuffled.
+    Only groups that have a dimension change when it goes: they merge with each other, or with one that lacks it.
     """
-    remainder = F.expr("filter(dimensions, each -> each.name != field_name AND NOT array_contains(removed, each.name))")
-    fingerprint = [F.xxhash64(F.lit(half), "bucket_start", "remainder") for half in (0, 1)]
-    trials = (
-        candidates.join(groups)
-        .withColumn("remainder", remainder)
-        .groupBy("project_id", "field_name", "distinct_texts", "events", "removed")
-        .agg(F.count_distinct(*fingerprint).alias("rollup_rows"))
+    fingerprint = ["project_id", "high", "low"]
+    reduced = groups.selectExpr(*fingerprint, "inline(parts)").selectExpr(
+        "project_id", "high ^ high_part AS high", "low ^ low_part AS low", "field_name"
     )
-    best_first = Window.partitionBy("project_id").orderBy("rollup_rows", F.desc("distinct_texts"), "field_name")
-    choice = F.first("field_name").over(best_first)
+    existing = groups.selectExpr(*fingerprint, "true AS exists")
+    merged = reduced.groupBy(reduced.columns).count().join(existing, fingerprint, "left")
+    savings = merged.groupBy("project_id", "field_name").agg(F.expr("sum(count - if(exists, 0, 1)) AS saved"))
+    trials = candidates.join(savings, ["project_id", "field_name"], "left").fillna(0, "saved")
+    best_first = Window.partitionBy("project_id").orderBy(F.desc("saved"), F.desc("distinct_texts"), "field_name")
     return trials.withColumns(
         {
-            "removed_field": choice,
-            "removed": F.array_append("removed", choice),
-            "rollup_rows": F.first("rollup_rows").over(best_first),
+            "removed_field": F.first("field_name").over(best_first),
+            "rollup_rows": F.col("rollup_rows") - F.first("saved").over(best_first),
+            "step": F.col("step") + 1,
         }
+    ).drop("saved")
+
+
+def _shrunk(groups: DataFrame, choices: Lookup) -> DataFrame:
+    """The distinct groups of the projects in ``choices``, without their ``removed_field``."""
+    gone = F.expr("get(filter(parts, part -> part.field_name = removed_field), 0)")
+    reduced = choices.join(groups).withColumn("gone", gone).selectExpr(
+        "project_id",
+        "filter(parts, part -> part.field_name IS DISTINCT FROM removed_field) AS parts",
+        "high ^ coalesce(gone.high_part, 0) AS high",
+        "low ^ coalesce(gone.low_part, 0) AS low",
     )
+    return reduced.distinct()
 
 
 def prune_dimensions(events: DataFrame, dimensions: DataFrame) -> DataFrame:
@@ -58,20 +84,24 @@ def prune_dimensions(events: DataFrame, dimensions: DataFrame) -> DataFrame:
 
     ``events`` are those of a ``Reading``, and ``dimensions`` lists each ``project_id`` and ``field_name``.
     Each step drops the dimension whose loss leaves fewest rows; ties go to the one with more distinct
-    texts, then to the smaller name. All projects take a step together, in one distinct count.
+    texts, then to the smaller name. All projects take a step together, over ever fewer groups.
 
     The result has a row per project and ``step``, from step 0 at which nothing is dropped yet.
     """
     counted = events.groupBy("project_id", "bucket_start", "dimensions").count()
     with staged(counted.withColumn("dimensions", entries("dimensions"))) as groups:
-        start = _first_candidates(groups, dimensions).withColumn("removed_field", F.lit(None).cast("string"))
-        steps = [materialize(start, "pruning-step")]
-        still_open = f"{_TOO_LARGE} AND field_name IS DISTINCT FROM removed_field"
-        while not (candidates := Lookup(steps[-1].where(still_open), ["project_id"])).is_empty:
-            steps.append(materialize(_remove_best(groups, candidates), "pruning-step"))
+        steps = [materialize(_first_candidates(groups, dimensions), "pruning-step")]
+        remaining, passes = _fingerprinted(groups), Relay()
+        while True:
+            candidates = steps[-1].where(f"{_TOO_LARGE} AND field_name IS DISTINCT FROM removed_field")
+            choices = Lookup(candidates.select("project_id", "removed_field").distinct(), ["project_id"])
+            if choices.is_empty:
+                break
+            remaining = passes.advance(_shrunk(remaining, choices))
+            steps.append(materialize(_remove_best(remaining, candidates), "pruning-step"))
     return (
         reduce(DataFrame.unionByName, steps)
-        .groupBy("project_id", F.size("removed").alias("step"), "removed_field")
+        .groupBy("project_id", "step", "removed_field")
         .agg(
             F.expr("int(count_if(field_name IS DISTINCT FROM removed_field)) AS dimensions_left"),
             F.max("rollup_rows").alias("rollup_rows"),
