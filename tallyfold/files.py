@@ -32,6 +32,11 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(located) if entry.isDirectory())
 
+    def names_in(self, path: str) -> list[str]:
+        """Sorted names of everything directly under the folder ``path``."""
+        system, located = self._locate(path)
+        return sorted(entry.getPath().getName() for entry in system.listStatus(located))
+
     def write_text(self, path: str, text: str = "") -> None:
         """Create a file that does not exist yet."""
         system, located = self._locate(path)
@@ -45,6 +50,10 @@ class Files:
         """Create or update a file in one step, so that a reader never sees half of it."""
         draft = f"{path}.{uuid4().hex}.draft"
         self.write_text(draft, text)
+        self.publish(draft, path)
+
+    def publish(self, draft: str, path: str) -> None:
+        """Make the finished file ``draft`` the new content of ``path``, in one step."""
         options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
         options[0] = self._hadoop.Options.Rename.OVERWRITE
         system, located = self._locate(path)

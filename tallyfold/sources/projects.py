@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.files import Files
 from tallyfold.sources.tables import SCHEMAS
+from tallyfold.workspace import Relay
 
 # The file's member names, in the order of the table's columns.
 FILE_SCHEMA = """
@@ -13,35 +14,37 @@ FILE_SCHEMA = """
 """
 _TABLE_SCHEMA = f"{SCHEMAS['projects']}, config_version int"
 
-MAX_PROJECTS_PER_FILE = 100_000
-
 
 def _renamed(rows: DataFrame, schema: str) -> DataFrame:
     """Give columns and nested fields the names that ``schema`` has in their places."""
     return rows.select(F.struct("*").cast(f"struct<{schema}>").alias("row")).select("row.*")
 
 
-def _check_size(projects: int) -> None:
-    if projects > MAX_PROJECTS_PER_FILE:
-        raise ValueError(f"more than {MAX_PROJECTS_PER_FILE} projects: keep the configuration in a table")
-
-
 def write_project_file(projects: DataFrame, path: str, version: int = 1) -> None:
-    """Publish a ``projects`` table as a file. A running job sees the old version or the new one."""
-    versioned = projects.select("project_id", "project_name", "dimensions", "metrics", F.lit(version))
-    members = _renamed(versioned, FILE_SCHEMA).select(F.to_json(F.struct("*")))
-    objects = sorted(text for (text,) in members.take(MAX_PROJECTS_PER_FILE + 1))
-    _check_size(len(objects))
-    Files(projects.sparkSession).publish_text(path, "[\n" + ",\n".join(objects) + "\n]\n")
+    """Publish a ``projects`` table as a file. A running job sees the old version or the new one.
 
-
-def read_project_file(spark: SparkSession, path: str) -> DataFrame:
+    One file has one writer, so a single task streams the projects into it.
+    """
+    spark, files = projects.sparkSession, Files(projects.sparkSession)
+    versioned = projects.select("project_id", "project_name", "dimensions", "metrics", F.lit(version))
+    objects = _renamed(versioned, FILE_SCHEMA).selectExpr("1 AS section", "to_json(struct(*)) AS text")
+    brackets = spark.sql("VALUES (0, '['), (2, ']')")
+    ordered = objects.union(brackets).repartition(1).sortWithinPartitions("section", "text")
+    lines = ordered.withColumn("line", F.monotonically_increasing_id()).selectExpr(
+        "if(section = 1, if(line = 1, '  ', ', '), '') || text"
+    )
+    with files.new_scratch(path.rpartition("/")[0] or ".") as scratch:
+        lines.write.text(f"{scratch.path}/draft")
+        (written,) = (name for name in files.names_in(f"{scratch.path}/draft") if name.startswith("part-"))
+        files.publish(f"{scratch.path}/draft/{written}", path)
+
+
+def read_project_file(spark: SparkSession, path: str, snapshots: Relay | None = None) -> DataFrame:
     """The file as it is now, as a ``projects`` table with a ``config_version``.
 
-    The rows are a snapshot, so the file may be replaced while they are in use. A broken file is an error,
-    not an empty configuration.
+    The rows are a snapshot in the shared folder, so the file may be replaced while they are in use. A job that
+    reads it again and again passes the same ``snapshots``, of which only the last stays. A broken file is an
+    error, not an empty configuration.
     """
     projects = _renamed(spark.read.json(path, FILE_SCHEMA, multiLine=True, mode="FAILFAST"), _TABLE_SCHEMA)
-    snapshot = projects.limit(MAX_PROJECTS_PER_FILE + 1).toArrow()
-    _check_size(snapshot.num_rows)
-    return spark.createDataFrame(snapshot, projects.schema)
+    return (snapshots or Relay()).advance(projects)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyfold.files import Files
 from tallyfold.functions import times
 from tallyfold.sinks.tables import clustered
-from tallyfold.sources.records import MAX_UNITED_SHARDS, shard_streams
+from tallyfold.sources.records import shard_streams
 from tallyfold.workspace import new_scratch
 
 JobStarter = Callable[[DataFrame], StreamingQuery]
@@ -82,8 +82,8 @@ def replay_shards(records: DataFrame, start: JobStarter, deliveries: int) -> Non
     spark = records.sparkSession
     sharded = records.withColumn("shard", F.md5("shard_id"))
     with inbox_for(records) as inbox:
-        # A shard has to exist before its first record. One more than can be united decides that too.
-        for (shard,) in sharded.select("shard").distinct().limit(MAX_UNITED_SHARDS + 1).collect():
+        # A shard has to exist before its first record.
+        for (shard,) in sharded.select("shard").distinct().toLocalIterator():
             Files(spark).make_folder(f"{inbox.path}/shard={shard}")
         for rows in split_by_arrival(sharded, arrival_cuts(records, deliveries)):
             clustered(rows, ["shard"]).write.parquet(inbox.path, mode="append", partitionBy="shard")

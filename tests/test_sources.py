@@ -1,3 +1,4 @@
+import json
 from datetime import datetime
 
 import pytest
@@ -17,6 +18,13 @@ def test_the_configuration_survives_its_file(spark, data, tmp_path):
     assert read_project_file(spark, path).isEmpty()
 
 
+def test_a_configuration_of_any_size_is_one_json_array(spark, tmp_path):
+    columns = "string(id) AS project_id", "'' AS project_name", "NULL AS dimensions", "NULL AS metrics"
+    write_project_file(spark.range(100_001).selectExpr(*columns), f"{tmp_path}/projects.json")
+    assert len(json.loads((tmp_path / "projects.json").read_text())) == 100_001
+    assert read_project_file(spark, f"{tmp_path}/projects.json").count() == 100_001
+
+
 def test_a_broken_configuration_is_an_error(spark, tmp_path):
     # Cut off on purpose for the test.
     (tmp_path / "projects.json").write_text('[{"projectId": 7}, {"projectId"')
