@@ -30,7 +30,7 @@ from tallyfold.operators.typed import flatten_columns, roll_up_columns
 from tallyfold.plans import inputs
 from tallyfold.sinks.targets import Targets, daily_target
 from tallyfold.sources.tables import load, table_path
-from tallyfold.workspace import materialize, new_folder
+from tallyfold.workspace import materialize, new_folder, staged
 
 PERCENTILE_ACCURACY = 2000
 WATERMARK_DELAYS_MINUTES = (1, 5, 15, 60, 1440)
@@ -152,8 +152,9 @@ def sink_daily_targets(
         .withColumn("target_name", daily_target())
         .drop("arrival_day")
     )
-    morning.append(documents.where("hour(batch_start) < 12"))
-    afternoon.append(documents.where("hour(batch_start) >= 12"))
+    with staged(documents) as counted:
+        morning.append(counted.where("hour(batch_start) < 12"))
+        afternoon.append(counted.where("hour(batch_start) >= 12"))
     return (
         afternoon.read(spark, documents.drop("target_name").schema)
         .groupBy("target_name")
