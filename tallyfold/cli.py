@@ -20,6 +20,7 @@ from tallyfold.sources.records import folder_stream, kafka_stream
 from tallyfold.sources.tables import SCHEMAS, read_blocks
 from tallyfold.streaming.runs import START_POSITIONS
 from tallyfold.streaming.service import RollupService, ServiceSettings
+from tallyfold.workspace import Relay
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -38,9 +39,9 @@ def _at_least(smallest: int) -> Callable[[str], int]:
     return whole_number
 
 
-def _projects(spark: SparkSession, path: str) -> Projects:
+def _projects(spark: SparkSession, path: str, snapshots: Relay | None = None) -> Projects:
     if path.endswith(".json"):
-        return Projects(read_project_file(spark, path))
+        return Projects(read_project_file(spark, path, snapshots))
     return Projects(spark.read.schema(SCHEMAS["projects"]).parquet(path))
 
 
@@ -51,8 +52,16 @@ def _addresses(spark: SparkSession, options: Namespace) -> AddressIndex:
 
 def _records(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.kafka:
-        return kafka_stream(spark, *options.kafka, start=options.start, max_records=options.intake_cap)
-    return folder_stream(spark, options.records, max_files=options.intake_cap)
+        return kafka_stream(spark, *options.kafka, start=options.start, max_records=options.fetch_limit)
+    return folder_stream(spark, options.records, max_files=options.fetch_limit)
+
+
+def _external(options: Namespace) -> ConnectorStore | None:
+    if not options.connector:
+        return None
+    source, location = options.connector
+    mappings = f"{options.output}/mappings"
+    return ConnectorStore(source, location, mappings, dict(options.connector_option), options.output_partitions)
 
 
 def _serve(options: Namespace) -> None:
@@ -63,17 +72,20 @@ def _serve(options: Namespace) -> None:
         checkpoint=options.checkpoint,
         document_format=options.format,
         start=options.start,
+        shard_cap=options.intake_cap,
     )
-    external = None
-    if options.connector:
-        external = ConnectorStore(options.connector, dict(options.connector_option), options.output_partitions)
-    spark = start_session(dict(options.conf))
-    service = RollupService(settings, lambda: _projects(spark, options.projects), _addresses(spark, options), external)
-    service.start(_records(spark, options), options.until_idle).awaitTermination()
+    spark, snapshots = start_session(dict(options.conf)), Relay()
+    service = RollupService(
+        settings, lambda: _projects(spark, options.projects, snapshots), _addresses(spark, options), _external(options)
+    )
+    if options.until_idle:
+        service.work_off(_records(spark, options))
+    else:
+        service.start(_records(spark, options)).awaitTermination()
 
 
 def _backfill(options: Namespace) -> None:
-    store = DocumentStore(f"{options.output}/targets", options.format, options.output_partitions)
+    store = _external(options) or DocumentStore(f"{options.output}/targets", options.format, options.output_partitions)
     spark = start_session(dict(options.conf))
     projects, addresses = _projects(spark, options.projects), _addresses(spark, options)
     rebuild_targets(spark, options.backup, store, f"{options.output}/backup_quarantine", projects, addresses)
@@ -116,6 +128,13 @@ def _add_rollup_options(parser: ArgumentParser) -> None:
     parser.add_argument("--ip6-blocks", help="the IPv6 database; without it such addresses give no location")
     parser.add_argument("--output", required=True, help="folder of the daily targets and the side tables")
     parser.add_argument("--format", choices=FORMATS, default="parquet", help="format of the documents")
+    parser.add_argument(
+        "--connector",
+        nargs=2,
+        metavar=("SOURCE", "LOCATION"),
+        help="send flat documents to this Spark data source instead; {target} in the location names the target",
+    )
+    _add_pairs(parser, "--connector-option", "an option of the connector")
     _add_pairs(parser, "--conf", "a Spark setting")
 
 
@@ -128,10 +147,9 @@ def _add_serve_options(parser: ArgumentParser) -> None:
     parser.add_argument("--batch-seconds", required=True, type=_at_least(1), help="the batch interval")
     parser.add_argument("--output-partitions", required=True, type=_at_least(0), help="writing tasks; 0 is automatic")
     parser.add_argument("--start", choices=START_POSITIONS, default="latest", help="where a new service begins")
-    parser.add_argument("--intake-cap", type=_at_least(1), help="most files, or Kafka records, in a micro-batch")
+    parser.add_argument("--intake-cap", type=_at_least(1), help="most records of one shard to work on at once")
+    parser.add_argument("--fetch-limit", type=_at_least(1), help="most files, or Kafka records, to fetch at once")
     parser.add_argument("--until-idle", action="store_true", help="end once the stream is worked off")
-    parser.add_argument("--connector", help="send the documents to this Spark data source instead of to files")
-    _add_pairs(parser, "--connector-option", "an option of the connector")
 
 
 def _parser() -> ArgumentParser:

@@ -109,7 +109,14 @@ def role(name: Column, field_type: Column, metric_keys: Column) -> Column:
     )
 
 
-def dimension_label(dimensions: Column) -> Column:
-    """An array of fields with values as ``name=text|name=text``, sorted by name."""
-    pairs = F.transform(F.sort_array(dimensions), lambda field: F.concat_ws("=", field["name"], field["text"]))
-    return F.array_join(pairs, "|")
+def dimension_label(dimensions: Column, escaped: bool = False) -> Column:
+    """An array of fields with values as ``name=text|name=text``, sorted by name.
+
+    Different fields can give one label, unless each backslash, ``=`` and ``|`` in them is ``escaped``.
+    """
+
+    def pair(field: Column) -> Column:
+        parts = field["name"], field["text"]
+        return F.concat_ws("=", *(F.regexp_replace(part, r"[\\=|]", r"\\$0") if escaped else part for part in parts))
+
+    return F.array_join(F.transform(F.sort_array(dimensions), pair), "|")

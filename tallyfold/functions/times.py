@@ -31,6 +31,15 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01'") + seconds * F.expr("INTERVAL 1 SECOND")
 
 
+def watermark_instant(time: Column) -> Column:
+    """``time`` as an instant for Spark's watermark. That starts in 1970, so year 1 is moved there."""
+    return F.timestamp_seconds(epoch_seconds(time) + _YEAR_ONE_TO_EPOCH)
+
+
+def from_watermark_instant(instant: Column) -> Column:
+    return from_epoch_seconds(F.unix_seconds(instant) - _YEAR_ONE_TO_EPOCH)
+
+
 def day_start(day_number: int) -> Column:
     """Midnight before a day that is counted from 1970, as a constant that filters can push to a scan."""
     return from_epoch_seconds(F.lit(day_number * DAY))

@@ -36,6 +36,13 @@ def without_replays(stored: DataFrame) -> DataFrame:
     return checked.groupBy(content).agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
 
 
+def with_content_id(stored: DataFrame) -> DataFrame:
+    """Add a ``content_id`` that a row shares with its replayed copies and no other row."""
+    content = [finite(F.col(name)) if name in _MEASURES else name for name in stored.columns if name != "row_id"]
+    exactly = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    return stored.withColumn("content_id", F.unhex(F.sha2(F.to_json(F.struct(*content), exactly), 256)))
+
+
 def batch_span(stored: DataFrame, seconds: int) -> tuple[int, int]:
     """The numbers of the periods of the given length in which the first and the last batch started."""
     bounds = [times.period_number(bound("batch_start"), seconds) for bound in (F.min, F.max)]

@@ -1,4 +1,4 @@
-"""Checking the stream against its raw backup, and repairing roll-ups from it."""
+"""Checking the stream against its raw backup, and repairing roll-ups from it or from a quarantine."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,21 +6,30 @@ from pyspark.sql import functions as F
 from tallyfold.functions import times
 from tallyfold.functions.statistics import merge_summaries
 from tallyfold.operators import events, rollup
+from tallyfold.operators.columns import declare_columns
 from tallyfold.operators.locations import AddressIndex
 from tallyfold.operators.projects import Projects
 from tallyfold.operators.reading import inferred_reading
 from tallyfold.operators.schemas import PER_PROJECT_DAY
 from tallyfold.operators.skew import spread
 from tallyfold.plans import inputs
+from tallyfold.sinks.connector import ConnectorStore
 from tallyfold.sinks.documents import DocumentStore
-from tallyfold.sinks.tables import clustered, replace_partitions, saved, write_table
+from tallyfold.sinks.quarantine import EventQuarantine
+from tallyfold.sinks.tables import clustered, read_table, replace_partitions, saved, write_table
 from tallyfold.sinks.upsert import UpsertTable
+from tallyfold.sources.projects import read_project_file, write_project_file
 from tallyfold.sources.tables import SCHEMAS, load, table_path
 from tallyfold.workspace import cached, new_folder, staged
 
 
 def rebuild_targets(
-    spark: SparkSession, backup: str, store: DocumentStore, quarantine: str, projects: Projects, addresses: AddressIndex
+    spark: SparkSession,
+    backup: str,
+    store: DocumentStore | ConnectorStore,
+    quarantine: str,
+    projects: Projects,
+    addresses: AddressIndex,
 ) -> None:
     """Roll up the Parquet backup at ``backup``, and replace the daily targets that it has events for.
 
@@ -28,11 +37,14 @@ def rebuild_targets(
     once, and a day's schema comes from all of its events, so nothing is lost to pinning.
     """
     records = spark.read.schema(SCHEMAS["archive_records"]).parquet(backup).dropDuplicates(["record_id"])
-    decoding = events.with_batch(events.with_arrival_day(events.decode_records(records, *rollup.MEMBERS)))
-    with staged(decoding) as decoded, inferred_reading(decoded, projects, PER_PROJECT_DAY) as read:
+    kept = projects.mark(events.decode_records(records, *rollup.MEMBERS)).where("is_configured OR kind = 'malformed'")
+    with staged(events.with_batch(events.with_arrival_day(kept))) as decoded:
         malformed = decoded.where("kind = 'malformed'").select(*records.columns, "arrival_day")
         replace_partitions(clustered(malformed, ["arrival_day"]), quarantine, ["arrival_day"])
-        store.replace(rollup.roll_up(read, addresses, "batch_start"))
+        with inferred_reading(decoded.where("is_configured"), projects, PER_PROJECT_DAY) as read:
+            sketches = isinstance(store, DocumentStore) and store.is_flat
+            documents = rollup.roll_up(read, addresses, "batch_start", sketches=sketches)
+            store.replace(documents, declare_columns(read.schema, projects, PER_PROJECT_DAY))
 
 
 def backfill_rollup_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -57,7 +69,7 @@ def backfill_rollup_job(spark: SparkSession, data_dir: str, output: str | None =
 
 def _bucket_totals(records: DataFrame, projects: Projects, recovered: bool) -> DataFrame:
     """Copies are dropped after decoding, when an event is a few numbers rather than a payload."""
-    decoded = events.record_events(records, events.PROJECT_ID, events.EVENT_TIME, events.LATENCY)
+    decoded = events.record_events(spread(records), events.PROJECT_ID, events.EVENT_TIME, events.LATENCY)
     routed = events.bucketed(projects.route(decoded))
     return (
         routed.select("record_id", "event_position", "project_id", "bucket_start", "latency")
@@ -75,8 +87,9 @@ def _bucket_totals(records: DataFrame, projects: Projects, recovered: bool) -> D
 def backfill_missed_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the records that only the backup has into the stream's totals, without rebuilding any day.
 
-    Writes the ``totals`` and the list of ``missed`` records; repeating the merge changes nothing. Returns a
-    row per project and bucket, with how many events were recovered and what the merge did to it.
+    Writes the ``totals`` and the list of ``missed`` records. The totals remember their record ids, so a later
+    run on the same ``output`` adds just the new records, and repeating a merge changes nothing. Returns a
+    row per project and bucket, with how many events were recovered and what that did to it.
     """
     output = output or new_folder(spark, "missed-records")
     projects = inputs.projects(spark, data_dir)
@@ -89,14 +102,55 @@ def backfill_missed_merge(spark: SparkSession, data_dir: str, output: str | None
         time_column="bucket_start",
         merges=[F.sum(name).alias(name) for name in ("events", "recovered_events", "latency_count", "latency_sum")],
     )
-    totals.upsert(_bucket_totals(spread(stream), projects, recovered=False), load=0)
-
-    backup = load(spark, data_dir, "archive_records").dropDuplicates(["record_id"])
-    with cached(backup.join(stream.select("record_id").distinct(), "record_id", "left_anti")) as missed:
-        listed = events.with_arrival_day(missed).drop("payload")
-        replace_partitions(listed, f"{output}/missed", ["arrival_day"])
-        totals.upsert(_bucket_totals(missed, projects, recovered=True), load=1)
-    return totals.read_with_outcome(spark, load=1)
+    totals.merge_new(stream, "record_id", lambda records: _bucket_totals(records, projects, recovered=False))
+
+    backup = events.with_arrival_day(load(spark, data_dir, "archive_records"))
+    listing = backup.drop("payload").dropDuplicates(["record_id"])
+    listed = read_table(spark, f"{output}/missed", listing.schema).select("record_id")
+    accounted = totals.merged_ids(spark, "record_id", "bigint").union(listed)
+    missed = clustered(listing.join(accounted, "record_id", "left_anti"), ["arrival_day"])
+    missed.write.parquet(f"{output}/missed", "append", "arrival_day")
+    totals.merge_new(backup, "record_id", lambda records: _bucket_totals(records, projects, recovered=True))
+    outcome = "CASE recovered_events WHEN 0 THEN 'unchanged' WHEN events THEN 'inserted' ELSE 'updated' END AS outcome"
+    return totals.read(spark).selectExpr("*", outcome)
+
+
+def quarantine_redrive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Take on the projects that sent events before they were configured, and lose none of those events.
+
+    A first pass writes the daily ``targets`` and a ``quarantine`` of what it cannot roll up. The projects found
+    there are added to ``projects.json``, and the quarantine is replayed. Returns a row per project and arrival
+    day: the events recovered and remaining, and the buckets and latency that its target then holds.
+    """
+    output = output or new_folder(spark, "redrive")
+    store, configured = DocumentStore(f"{output}/targets"), load(spark, data_dir, "projects")
+    addresses = AddressIndex(load(spark, data_dir, "ip4_blocks"), reusable=True)
+    quarantine = EventQuarantine(f"{output}/quarantine", store, addresses)
+    quarantine.admit(inputs.records(spark, data_dir), Projects(configured))
+
+    strangers = quarantine.read(spark).select("project_id").distinct().join(configured, "project_id", "left_anti")
+    extended = configured.unionByName(strangers.selectExpr("*", "project_id AS project_name"), allowMissingColumns=True)
+    write_project_file(extended, f"{output}/projects.json", version=2)
+    quarantine.replay(spark, Projects(read_project_file(spark, f"{output}/projects.json")))
+
+    written = store.read(spark).selectExpr(
+        "project_id",
+        "date(batch_start) AS arrival_day",
+        "bucket_start",
+        "get(filter(metrics, metric -> metric.name = 'Latency'), 0) AS latency",
+    )
+    held = events.with_arrival_day(quarantine.read(spark)).select(*PER_PROJECT_DAY, "is_recovered")
+    return (
+        written.unionByName(held, allowMissingColumns=True)
+        .groupBy(*PER_PROJECT_DAY)
+        .agg(
+            F.expr("count_if(is_recovered) AS recovered"),
+            F.expr("count_if(NOT is_recovered) AS remaining"),
+            F.expr("count(DISTINCT bucket_start) AS buckets"),
+            F.expr("coalesce(sum(latency.count), 0) AS latency_count"),
+            F.expr("sum(latency.sum) AS latency_sum"),
+        )
+    )
 
 
 def reconcile_stream_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

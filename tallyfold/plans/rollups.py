@@ -1,21 +1,27 @@
 """Batch roll-ups of JSON events, by the dimensions that each project turns out to have or asks for."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.files import Files
 from tallyfold.functions import fields
-from tallyfold.functions.statistics import merge_summaries, summarize
+from tallyfold.functions.statistics import summarize
 from tallyfold.operators import rollup
-from tallyfold.operators.columns import declare_columns
+from tallyfold.operators.columns import TARGETS_COLUMN, USERS_COLUMN, declare_columns
 from tallyfold.operators.events import EVENT_TIME, FIELDS, LATENCY, PROJECT_ID, bucketed, record_events, with_batch
 from tallyfold.operators.pruning import prune_dimensions
-from tallyfold.operators.reading import project_reading, with_dimensions
+from tallyfold.operators.reading import pinned_reading, project_reading, with_dimensions
 from tallyfold.operators.schemas import PER_PROJECT
 from tallyfold.operators.skew import Lookup
 from tallyfold.plans import inputs
+from tallyfold.sinks.connector import ConnectorStore
 from tallyfold.sinks.tables import saved
-from tallyfold.sinks.wide import MAX_COLUMNS, stack_tables, write_wide_tables
-from tallyfold.workspace import materialize, new_folder
+from tallyfold.sinks.united import FIELD_SUMMARY, summarize_fields, targets_by_project, unite_targets
+from tallyfold.sinks.wide import gathered, literal, side_by_side, write_wide_tables
+from tallyfold.workspace import materialize, new_folder, staged
+
+_FOUND_SUM = "aggregate(found.sum, double(NULL), (total, each) -> coalesce(total + each, each))"
+_FOUND_COUNT = "aggregate(found.count, 0L, (total, each) -> total + each)"
 
 
 def rollup_dynamic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -33,36 +39,74 @@ def rollup_dynamic(spark: SparkSession, data_dir: str, output: str | None = None
         roles = saved(read.schema.select("project_id", "field_name", "field_type", "field_role"), f"{output}/schemas")
 
     metrics = Lookup(roles.where("field_role = 'metric'").selectExpr("project_id", "field_name AS metric"), PER_PROJECT)
-    cells = metrics.join(documents.withColumn("dims", rollup.dimension_label())).withColumn(
-        "found", F.expr("get(metrics, int(array_position(metrics.name, metric)) - 1)")
-    )
-    keys = ["project_id", "bucket_start", "dims", "metric"]
-    partial = cells.selectExpr(
-        *keys,
-        "found.min AS min_value",
-        "found.max AS max_value",
-        "found.sum AS sum_value",
-        "coalesce(found.count, 0) AS value_count",
+    # Labels are not escaped, so different dimensions can share one. They merge before rows multiply by metric.
+    labels = documents.groupBy("project_id", "bucket_start", rollup.dimension_label().alias("dims"))
+    cells = metrics.join(labels.agg(F.flatten(F.collect_list("metrics")).alias("metrics")))
+    return cells.withColumn("found", F.expr("filter(metrics, each -> each.name = metric)")).selectExpr(
+        "project_id",
+        "bucket_start",
+        "dims",
+        "metric",
+        "array_min(found.min) AS min_value",
+        "array_max(found.max) AS max_value",
+        f"{_FOUND_SUM} / nullif({_FOUND_COUNT}, 0) AS avg_value",
+        f"{_FOUND_SUM} AS sum_value",
+        f"{_FOUND_COUNT} AS value_count",
     )
-    # Labels are not escaped, so different dimensions can share one.
-    return partial.groupBy(keys).agg(*merge_summaries())
 
 
-def project_rollup_wide(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_columns: int = MAX_COLUMNS
-) -> DataFrame:
+def project_rollup_wide(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each project's roll-up as a plain table with a column per dimension and aggregate, for SQL tools.
 
-    Returns the tables stacked on each other: a row per project, bucket and combination of dimensions.
-    Whatever a project has beyond ``max_columns`` is kept in one map column.
+    Returns the rows of all tables as read back: a row per project, bucket and combination of dimensions, with
+    the columns that all tables share, and all the columns of its own table as a JSON ``document``.
     """
     output = output or new_folder(spark, "wide-rollups")
     projects = inputs.projects(spark, data_dir)
     events = record_events(inputs.records(spark, data_dir), *rollup.MEMBERS)
     with project_reading(events, projects) as read:
         documents = rollup.roll_up(read, inputs.address_index(spark, data_dir))
-        tables = write_wide_tables(documents, declare_columns(read.schema, projects, PER_PROJECT), output, max_columns)
-    return stack_tables(spark, list(tables.values()))
+        write_wide_tables(documents, declare_columns(read.schema, projects, PER_PROJECT), output)
+
+    def read_back(project_id: str) -> DataFrame:
+        return spark.read.parquet(f"{output}/{project_id}").selectExpr(
+            f"{literal(project_id)} AS project_id",
+            f"{fields.TIME_FIELD} AS bucket_start",
+            f"{fields.GEOHASH_FIELD} AS geohash",
+            f"`{USERS_COLUMN}` AS users",
+            f"`{TARGETS_COLUMN}` AS targets",
+            "to_json(struct(*)) AS document",
+        )
+
+    schema = "project_id string, bucket_start timestamp_ntz, geohash string, users long, targets long, document string"
+    return gathered(spark, Files(spark).folders_in(output), read_back, schema)
+
+
+def targets_unite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Unite each project's daily targets, whose columns change from day to day, into a table that spans all days.
+
+    Writes flat ``targets`` with their ``mappings``, and from these alone a table per project under ``united``.
+    Returns a row per project, field and role: its united type, how many targets have it, how many documents
+    have a value, and a metric's total.
+    """
+    output = output or new_folder(spark, "united-targets")
+    store = ConnectorStore("parquet", f"{output}/targets/{{target}}", f"{output}/mappings")
+    projects = inputs.projects(spark, data_dir)
+    routed = projects.route(inputs.logged_events(spark, data_dir, *rollup.MEMBERS))
+    with staged(routed) as events, pinned_reading(events, projects) as read:
+        documents = rollup.roll_up(read, inputs.address_index(spark, data_dir), "batch_start")
+        store.replace(documents, declare_columns(read.schema, projects, read.scope))
+
+    def unite(project: Row) -> None:
+        unite_targets(spark, store, project.targets).write.parquet(f"{output}/united/{project.project_id}")
+
+    def describe(project: Row) -> DataFrame:
+        table = spark.read.parquet(f"{output}/united/{project.project_id}")
+        return summarize_fields(table, project.targets).withColumn("project_id", F.lit(project.project_id))
+
+    listed = targets_by_project(spark, store)
+    side_by_side(spark, listed.toLocalIterator(), unite)
+    return gathered(spark, listed.toLocalIterator(), describe, f"project_id string, {FIELD_SUMMARY}")
 
 
 def rollup_configured_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyfold.functions import geohash, times
 from tallyfold.functions.statistics import mean_of, merge_summaries, summarize
 from tallyfold.operators.events import bucketed, feed_metrics
 from tallyfold.operators.skew import with_group_totals
-from tallyfold.operators.store import batch_span, hourly_series, without_replays
+from tallyfold.operators.store import batch_span, hourly_series, with_content_id, without_replays
 from tallyfold.plans import inputs
 from tallyfold.sinks.snapshots import publish_snapshot, read_snapshot
 from tallyfold.sinks.tables import clustered, saved
@@ -116,23 +116,33 @@ def store_coarsen(spark: SparkSession, data_dir: str, output: str | None = None)
 def store_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the stored roll-ups into a keyed table, and merge the feed's new events into it exactly once.
 
-    Returns the table, a row per project, bucket, event type and metric, with what the merge did to each.
+    The table remembers which stored rows and event ids it holds, so a later run on the same ``output`` adds
+    just what is new. Returns the table, a row per project, bucket, event type and metric, with what the feed
+    did to each.
     """
     group = ["project_id", "bucket_start", "event_type"]
     table = UpsertTable(
         output or new_folder(spark, "merged-store"),
-        "project_id string, bucket_start timestamp_ntz, event_type string, metric string, "
-        "min_value double, max_value double, avg_value double, sum_value double, value_count bigint",
+        "project_id string, bucket_start timestamp_ntz, event_type string, metric string, min_value double, "
+        "max_value double, avg_value double, sum_value double, value_count bigint, is_old boolean, is_new boolean",
         keys=[*group, "metric"],
         time_column="bucket_start",
-        merges=merge_summaries(),
+        merges=[*merge_summaries(), F.bool_or("is_old").alias("is_old"), F.bool_or("is_new").alias("is_new")],
     )
-    table.upsert(without_replays(_stored(spark, data_dir)).groupBy(*table.keys).agg(*table.merges), load=0)
 
-    events = inputs.projects(spark, data_dir).route(bucketed(inputs.feed(spark, data_dir)))
-    values = feed_metrics(inputs.once(events, *group, "latency", "event_value"), group)
-    table.upsert(values.groupBy(*table.keys).agg(*summarize("value")), load=1)
-    return table.read_with_outcome(spark, load=1)
+    def old_rows(stored: DataFrame) -> DataFrame:
+        merged = without_replays(stored).groupBy(*table.keys).agg(*merge_summaries())
+        return merged.selectExpr("*", "true AS is_old", "false AS is_new")
+
+    def new_rows(events: DataFrame) -> DataFrame:
+        values = feed_metrics(inputs.once(events, *group, "latency", "event_value"), group)
+        return values.groupBy(*table.keys).agg(*summarize("value")).selectExpr("*", "false AS is_old", "true AS is_new")
+
+    table.merge_new(with_content_id(_stored(spark, data_dir)), "content_id", old_rows)
+    feed = inputs.projects(spark, data_dir).route(bucketed(inputs.feed(spark, data_dir)))
+    table.merge_new(feed, "event_id", new_rows)
+    outcome = "CASE WHEN NOT is_old THEN 'inserted' WHEN is_new THEN 'updated' ELSE 'unchanged' END AS outcome"
+    return table.read(spark).selectExpr("* EXCEPT (is_old, is_new)", outcome)
 
 
 def store_refile_by_event_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

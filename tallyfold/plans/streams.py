@@ -14,6 +14,7 @@ from tallyfold.sources.tables import load
 from tallyfold.streaming import backlog, intake, registry, rollups
 from tallyfold.streaming.replay import replay, replay_shards
 from tallyfold.streaming.runs import Run
+from tallyfold.streaming.throttle import INTAKE_LOG
 from tallyfold.workspace import new_folder
 
 
@@ -87,20 +88,22 @@ def stream_catch_up(
 ) -> DataFrame:
     """Work off the whole stream as a backlog, at most ``cap`` rows of a shard at a time.
 
-    After a long stop, one huge micro-batch would swamp a cluster sized for live traffic. Returns the intake
-    log summed up per shard: what was taken, in how many micro-batches, and the size of the largest.
+    After a long stop, one huge round would swamp a cluster sized for live traffic. Returns the intake
+    log summed up per shard: what was taken, in how many rounds, and the size of the largest.
     """
     run = Run.under(output or new_folder(spark, "catch-up"))
     backlog.catch_up(load(spark, data_dir, "stream_records"), run, cap)
+    events = backlog.CAUGHT_UP_EVENTS.read(spark, run.output).select("shard_id", "event_position")
     return (
-        backlog.INTAKE_LOG.read(spark, run.output)
+        INTAKE_LOG.read(spark, run.output)
+        .unionByName(events, allowMissingColumns=True)
         .groupBy("shard_id")
         .agg(
             F.sum("records").alias("records"),
-            F.sum("events").alias("events"),
+            F.count("event_position").alias("events"),
             F.min("first_record_id").alias("first_record_id"),
             F.max("last_record_id").alias("last_record_id"),
-            F.count("*").alias("rounds"),
+            F.count("records").alias("rounds"),
             F.max("records").alias("largest_round"),
         )
     )

@@ -1,10 +1,10 @@
 """Plain file tables."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -79,20 +79,24 @@ class StreamTable:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
-    def append(self, rows: DataFrame, output: str, micro_batch: int) -> None:
+    def append(self, rows: DataFrame, output: str, micro_batch: int | Column) -> None:
         numbered = rows.select(*self.columns, F.lit(micro_batch).alias("micro_batch"))
         replace_partitions(numbered, f"{output}/{self.name}", [*self.partition_by, "micro_batch"])
 
     def read(
-        self, spark: SparkSession, output: str, before: int | None = None, only: Collection[str] | None = None
+        self,
+        spark: SparkSession,
+        output: str,
+        written_by: Callable[[Column], Column] | None = None,
+        only: Collection[str] | None = None,
     ) -> DataFrame:
-        """All rows, or those that micro-batches ``before`` the given one wrote.
+        """All rows, or those whose micro-batch number ``written_by`` accepts.
 
         With ``only``, just those values of the first partition column are listed and read.
         """
         path, schema = f"{output}/{self.name}", f"{self.schema}, micro_batch bigint"
         rows = read_table(spark, path, schema) if only is None else read_partitions(spark, path, schema, only)
-        return (rows if before is None else rows.where(f"micro_batch < {before}")).select(self.columns)
+        return (rows if written_by is None else rows.where(written_by(F.col("micro_batch")))).select(self.columns)
 
 
 @dataclass(frozen=True)
@@ -116,3 +120,9 @@ class CarriedRows:
         previous = micro_batch - 1
         rows = read_table(spark, f"{folder}/{self.name}/slot={previous % 2}", f"{self.schema}, micro_batch bigint")
         return rows.where(f"micro_batch = {previous}").drop("micro_batch")
+
+    def latest(self, spark: SparkSession, folder: str) -> tuple[int | None, DataFrame]:
+        """The last micro-batch that handed on any rows, or ``None``, and those rows."""
+        numbers = read_table(spark, f"{folder}/{self.name}", "micro_batch bigint")
+        last = numbers.agg(F.max("micro_batch")).collect()[0][0]
+        return last, no_rows(spark, self.schema) if last is None else self.received(spark, folder, last + 1)

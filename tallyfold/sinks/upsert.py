@@ -1,6 +1,6 @@
 """Exactly-once merges into a Parquet table that is partitioned by time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.files import Files
+from tallyfold.operators.skew import Lookup
 from tallyfold.sinks.tables import clustered, partition_values, read_partitions, read_table, replace_partitions
-from tallyfold.workspace import cached
+from tallyfold.workspace import cached, through_table
 
 _READY = "_READY"
-_BOOKKEEPING = ("first_load", "last_load", "period")
+_BOOKKEEPING = ("last_load", "period")
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,7 @@ class UpsertTable:
     ``merges`` are the aggregates that combine a key's stored row with its new one; they may use
     ``last_load`` to tell which is which. The table has a partition per ``period`` of the key
     ``time_column``, and a load only lists, reads and rewrites those that it touches. Rows record their
-    ``first_load`` and ``last_load``.
+    ``last_load``.
 
     Merged periods are staged before they replace the stored ones. A load that failed half-way is finished
     from its staged copy instead of being merged again, and one that was applied is skipped.
@@ -37,17 +38,11 @@ class UpsertTable:
 
     @property
     def _stored_schema(self) -> str:
-        return f"{self.schema}, first_load bigint, last_load bigint, period date"
+        return f"{self.schema}, last_load bigint, period date"
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.path, self._stored_schema).drop(*_BOOKKEEPING)
 
-    def read_with_outcome(self, spark: SparkSession, load: int) -> DataFrame:
-        """The rows, with what the latest ``load`` did to each: ``inserted``, ``updated`` or ``unchanged``."""
-        outcome = f"CASE {load} WHEN first_load THEN 'inserted' WHEN last_load THEN 'updated' ELSE 'unchanged' END"
-        stored = read_table(spark, self.path, self._stored_schema)
-        return stored.withColumn("outcome", F.expr(outcome)).drop(*_BOOKKEEPING)
-
     def upsert(self, rows: DataFrame, load: int) -> None:
         """Merge in ``rows``, which hold each key at most once. After a failure, repeat the same load first."""
         spark = rows.sparkSession
@@ -67,18 +62,50 @@ class UpsertTable:
         else:
             self._apply(self._numbered(rows, load), load)
 
+    def merged_ids(self, spark: SparkSession, id_column: str, id_type: str) -> DataFrame:
+        """The values of ``id_column`` that ``merge_new`` has taken in."""
+        ids = read_table(spark, f"{self.path}/_loads", f"{id_column} {id_type}, load bigint, content string")
+        return ids.where(F.col("content") == id_column).select(id_column)
+
+    def merge_new(self, source: DataFrame, id_column: str, summarize: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge in ``summarize`` of those rows of ``source`` whose id, never null, no earlier call has brought.
+
+        So loads may overlap or repeat, and are numbered here. A load's ids and rows are entered in a ledger in one
+        step before the merge, and the next call finishes a merge that has failed.
+        """
+        spark, ledger = source.sparkSession, f"{self.path}/_loads"
+        files = Files(spark)
+
+        def apply(number: int) -> None:
+            self.upsert(read_table(spark, f"{ledger}/load={number}/content=rows", self.schema), number)
+
+        if load := len(files.folders_in(ledger)):
+            apply(load - 1)
+        merged = self.merged_ids(spark, id_column, source.schema[id_column].dataType.simpleString())
+        unseen = source.select(id_column).distinct().join(merged, id_column, "left_anti")
+        with files.new_scratch(f"{self.path}/_staged/new") as scratch:
+            entry = f"{scratch.path}/load"
+            ids = through_table(unseen, f"{entry}/content={id_column}")
+            if ids.isEmpty():
+                return
+            fresh = Lookup(ids, [id_column]).join(source, "left_semi") if load else source
+            summarize(fresh).write.parquet(f"{entry}/content=rows")
+            files.make_folder(ledger)
+            files.move(entry, f"{ledger}/load={load}")
+        apply(load)
+
     def _numbered(self, rows: DataFrame, load: int) -> DataFrame:
         number, day = F.lit(load).cast("bigint"), F.col(self.time_column).cast("date")
         period = day if self.period == "day" else F.trunc(day, self.period)
-        return rows.withColumns({"first_load": number, "last_load": number, "period": period})
+        return rows.withColumns({"last_load": number, "period": period})
 
     def _stage(self, incoming: DataFrame, path: str) -> None:
         """Write the touched periods as they will be after the load."""
         with cached(incoming):
             touched = partition_values(incoming, "period")
             earlier = read_partitions(incoming.sparkSession, self.path, self._stored_schema, touched)
-            loads = F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")
-            earlier.unionByName(incoming).groupBy(*self.keys, "period").agg(*self.merges, *loads).write.parquet(path)
+            latest = F.max("last_load").alias("last_load")
+            earlier.unionByName(incoming).groupBy(*self.keys, "period").agg(*self.merges, latest).write.parquet(path)
 
     def _apply(self, periods: DataFrame, load: int) -> None:
         replace_partitions(clustered(periods, ["period"]), self.path, ["period"])

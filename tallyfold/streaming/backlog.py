@@ -1,78 +1,24 @@
-"""Working off a backlog at a capped rate per shard.
-
-Spark's own limits count files or a whole topic's offsets, so they cannot stop one busy shard from
-filling a micro-batch. Here the backlog is divided into *turns* that hold at most the cap of each shard,
-and the stream is given one turn at a time.
-"""
-
-from dataclasses import replace
+"""Working off a backlog at a capped rate per shard."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyfold.files import Files
-from tallyfold.operators.events import EVENT_JSON, decode_records
-from tallyfold.operators.ranking import rank_values
+from tallyfold.operators.events import EVENT_JSON, record_events
 from tallyfold.operators.skew import spread
-from tallyfold.sinks.tables import StreamTable, clustered, replace_partitions
-from tallyfold.sources.records import SHARD_RECORDS_PER_BATCH, folder_stream
-from tallyfold.streaming.replay import running
+from tallyfold.sinks.tables import StreamTable
+from tallyfold.sources.records import SHARD_RECORDS_PER_BATCH
 from tallyfold.streaming.runs import Run
-from tallyfold.workspace import cached
+from tallyfold.streaming.throttle import Throttle
 
 CAUGHT_UP_EVENTS = StreamTable(
     "events", "record_id bigint, event_position int, shard_id string, arrived_at timestamp_ntz, event_json string"
 )
-INTAKE_LOG = StreamTable(
-    "intake_log", "shard_id string, records bigint, events bigint, first_record_id bigint, last_record_id bigint"
-)
-
-
-def with_turns(backlog: DataFrame, cap: int) -> DataFrame:
-    """Give each shard's rows a ``turn`` from 0, ``cap`` at a time in the order of ``record_id``.
-
-    Copies of a record are ranked as one, may straddle turns, and are only multiplied out again once the
-    turns are spread over tasks.
-    """
-    if cap <= 0:
-        raise ValueError(f"the intake cap must be positive, but is {cap}")
-    turns = rank_values(backlog, ["shard_id"], "record_id").selectExpr(
-        "record_id", "before", "copies", f"explode(sequence(before div {cap}, (before + copies - 1) div {cap})) AS turn"
-    )
-    shares = turns.selectExpr(
-        "record_id", "turn", f"least(before + copies, (turn + 1) * {cap}) - greatest(before, turn * {cap}) AS share"
-    )
-    placed = clustered(backlog.dropDuplicates(["record_id"]).join(shares, "record_id"), ["turn"])
-    return placed.withColumn("copy", F.expr("explode(sequence(1, share))")).drop("share", "copy")
 
 
 def catch_up(backlog: DataFrame, run: Run, cap: int = SHARD_RECORDS_PER_BATCH) -> None:
-    """Stream a backlog into ``CAUGHT_UP_EVENTS``, with a line in ``INTAKE_LOG`` per micro-batch and shard.
-
-    Called again after a failure, it goes on with the turns that are left.
-    """
-    spark = backlog.sparkSession
-    files = Files(spark)
-    waiting, admitted = f"{run.checkpoint}/waiting", f"{run.checkpoint}/admitted"
-    if not files.exists(admitted):
-        replace_partitions(with_turns(backlog, cap), waiting, ["turn"])
-        files.make_folder(admitted)
+    """Decode a backlog into ``CAUGHT_UP_EVENTS`` in capped rounds. Called again, it takes what is left."""
 
-    def take(batch: DataFrame, micro_batch: int) -> None:
-        with cached(decode_records(spread(batch), EVENT_JSON)) as decoded:
-            CAUGHT_UP_EVENTS.append(decoded.where("is_event"), run.output, micro_batch)
-            log = decoded.groupBy("shard_id").agg(
-                F.expr("count_if(event_position <= 1) AS records"),
-                F.count_if("is_event").alias("events"),
-                F.min("record_id").alias("first_record_id"),
-                F.max("record_id").alias("last_record_id"),
-            )
-            INTAKE_LOG.append(log, run.output, micro_batch)
+    def take(records: DataFrame, number: int) -> None:
+        CAUGHT_UP_EVENTS.append(record_events(spread(records), EVENT_JSON), run.output, number)
 
-    paced = replace(run, interval_seconds=run.interval_seconds or 0)
-    with running(paced.each_micro_batch(folder_stream(spark, admitted), take)) as query:
-        query.processAllAvailable()
-        for turn in sorted(files.folders_in(waiting), key=lambda name: (len(name), name)):
-            if turn.startswith("turn="):
-                files.move(f"{waiting}/{turn}", f"{admitted}/{turn}")
-                query.processAllAvailable()
+    run.pair_folders(backlog.sparkSession)
+    Throttle(run, cap).work_off(backlog, take)

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyfold.functions import fields, times
 from tallyfold.operators import schemas
-from tallyfold.operators.events import FIELDS, PROJECT_ID, line_events, with_arrival_day
+from tallyfold.operators.events import FIELDS, PROJECT_ID, line_events, with_arrival_day, with_batch
 from tallyfold.operators.projects import Projects
 from tallyfold.operators.schemas import PER_PROJECT_DAY
 from tallyfold.operators.skew import spread
 from tallyfold.sinks.tables import StreamTable, partition_values
+from tallyfold.streaming.batches import Batches, whole_batches
 from tallyfold.streaming.runs import Run
 from tallyfold.workspace import cached
 
@@ -26,17 +27,23 @@ ANNOUNCEMENTS = StreamTable(
 
 
 def register_schemas(
-    layouts: DataFrame, output: str, micro_batch: int, batch_seconds: int = times.BATCH_SECONDS
+    layouts: DataFrame, output: str, batches: Batches, batch_seconds: int = times.BATCH_SECONDS
 ) -> DataFrame:
     """Pin the schema of each project and arrival day in ``layouts`` that the registry does not have yet.
 
+    A schema that came from an open batch is pinned again when more of that batch has come.
     Returns the schemas in force on those days. Other days' folders are not even listed.
     """
     spark = layouts.sparkSession
     days = partition_values(layouts, "arrival_day")
-    known = SCHEMA_REGISTRY.read(spark, output, before=micro_batch, only=days)
+    known = SCHEMA_REGISTRY.read(spark, output, batches.is_final, only=days)
     fresh = layouts.join(known, list(PER_PROJECT_DAY), "left_anti")
-    SCHEMA_REGISTRY.append(schemas.pin_layouts(fresh, batch_seconds), output, micro_batch)
+    if batches.carried_part is not None:
+        # Such a schema stays with its batch, so that it is replaced, even if a straggler has arrived before it.
+        earlier = SCHEMA_REGISTRY.read(spark, output, lambda part: part == batches.carried_part, only=days)
+        dated = fresh.join(earlier.select(*PER_PROJECT_DAY, "pinned_at").distinct(), list(PER_PROJECT_DAY), "left")
+        fresh = dated.withColumn("first_arrival", F.greatest("first_arrival", "pinned_at"))
+    SCHEMA_REGISTRY.append(schemas.pin_layouts(fresh, batch_seconds), output, batches.part("pinned_at"))
     return SCHEMA_REGISTRY.read(spark, output, only=days)
 
 
@@ -44,9 +51,10 @@ def start_schema_registry(lines: DataFrame, projects: Projects, run: Run) -> Str
     """Keep ``SCHEMA_REGISTRY`` up to date from a stream of event lines."""
 
     def register(batch: DataFrame, micro_batch: int) -> None:
-        events = with_arrival_day(line_events(spread(batch), PROJECT_ID, FIELDS))
+        batches = whole_batches(with_batch(batch), run.checkpoint, micro_batch)
+        events = with_arrival_day(line_events(spread(batches.rows), PROJECT_ID, FIELDS))
         with cached(projects.route(schemas.count_layouts(events, PER_PROJECT_DAY))) as layouts:
-            register_schemas(layouts, run.output, micro_batch)
+            register_schemas(layouts, run.output, batches)
 
     return run.each_micro_batch(lines, register)
 
@@ -62,7 +70,7 @@ def start_field_announcements(lines: DataFrame, projects: Projects, run: Run) ->
         sent = schemas.layout_fields(layouts).withColumnRenamed("value_type", "field_type")
         firsts = sent.groupBy(keys).agg(F.min("origin").alias("origin"))
         free = firsts.where(fields.is_free(F.col("field_name")) & fields.holds_value(F.col("field_type")))
-        announced = ANNOUNCEMENTS.read(batch.sparkSession, run.output, before=micro_batch)
+        announced = ANNOUNCEMENTS.read(batch.sparkSession, run.output, lambda number: number < micro_batch)
         ANNOUNCEMENTS.append(free.join(announced, keys, "left_anti").select(*keys, "origin.*"), run.output, micro_batch)
 
     return run.each_micro_batch(lines, announce)

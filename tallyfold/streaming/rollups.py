@@ -14,8 +14,9 @@ from tallyfold.sinks.tables import CarriedRows, StreamTable, read_table
 from tallyfold.sinks.upsert import UpsertTable
 from tallyfold.sources.projects import read_project_file
 from tallyfold.sources.tables import SCHEMAS
+from tallyfold.streaming.batches import whole_batches
 from tallyfold.streaming.runs import Run
-from tallyfold.workspace import cached
+from tallyfold.workspace import Relay, cached
 
 WATERMARK_MINUTES = 5
 DAILY_DISTINCT_ERROR = 0.04
@@ -41,12 +42,13 @@ _WATERMARKS = CarriedRows("watermarks", "batch_start timestamp_ntz, newest times
 
 
 def start_batch_rollups(feed: DataFrame, projects: Projects, run: Run) -> StreamingQuery:
-    """Append each batch's own roll-up to ``BATCH_ROLLUPS``. There is no state: a late event adds a row."""
+    """Append each batch's own roll-up to ``BATCH_ROLLUPS``. No aggregate is kept: a late event adds a row."""
     group = ["project_id", "batch_start", "bucket_start", "event_type"]
 
     def append(events: DataFrame, micro_batch: int) -> None:
-        rows = events.groupBy(group).agg(F.count("*").alias("events"), *summarize("latency", _LATENCY))
-        BATCH_ROLLUPS.append(rows, run.output, micro_batch)
+        batches = whole_batches(events, run.checkpoint, micro_batch)
+        rows = batches.rows.groupBy(group).agg(F.count("*").alias("events"), *summarize("latency", _LATENCY))
+        BATCH_ROLLUPS.append(rows, run.output, batches.part())
 
     events = with_batch(bucketed(projects.route(with_event_time(feed))))
     return run.each_micro_batch(events.select(*group, "latency"), append)
@@ -54,15 +56,13 @@ def start_batch_rollups(feed: DataFrame, projects: Projects, run: Run) -> Stream
 
 def start_closed_buckets(feed: DataFrame, run: Run, delay_minutes: int = WATERMARK_MINUTES) -> StreamingQuery:
     """Write each project's bucket once, when the watermark passes its end; later events are dropped."""
-    # Watermarks need an instant. Going through epoch seconds keeps the session's time zone out of it.
-    instant = F.timestamp_seconds(times.epoch_seconds(F.col("event_time")))
     closed = (
         lateness.plausible_events(feed)
-        .withColumn("instant", instant)
+        .withColumn("instant", times.watermark_instant(F.col("event_time")))
         .withWatermark("instant", f"{delay_minutes} minutes")
         .groupBy("project_id", F.window("instant", f"{times.BUCKET_SECONDS} seconds"))
         .agg(F.count("*").alias("events"), F.count("latency").alias("latency_count"))
-        .withColumn("bucket_start", times.from_epoch_seconds(F.unix_seconds("window.start")))
+        .withColumn("bucket_start", times.from_watermark_instant(F.col("window.start")))
         .drop("window")
     )
     return run.writer(closed).start(f"{run.output}/closed_buckets", "parquet")
@@ -143,8 +143,10 @@ def start_late_diversion(feed: DataFrame, run: Run, delay_minutes: int = WATERMA
 
     def divert(batch: DataFrame, micro_batch: int) -> None:
         events = with_batch(lateness.plausible_events(batch))
-        # Carried times get no batch, so they sort before those of this micro-batch.
-        carried = _WATERMARKS.received(batch.sparkSession, run.checkpoint, micro_batch).selectExpr("NULL", "newest")
+        # The last carried batch may go on in this micro-batch. The others merge into one that sorts first.
+        carried = _WATERMARKS.received(batch.sparkSession, run.checkpoint, micro_batch).selectExpr(
+            "if(batch_start = max(batch_start) OVER (), batch_start, NULL)", "newest"
+        )
         event_times = events.select("batch_start", "event_time").union(carried)
         watermarks = lateness.batch_watermarks(event_times, [delay_minutes])
         judged = Lookup(_WATERMARKS.hand_on(watermarks, run.checkpoint, micro_batch), ["batch_start"]).join(events)
@@ -156,9 +158,11 @@ def start_late_diversion(feed: DataFrame, run: Run, delay_minutes: int = WATERMA
 
 def start_configured_counts(feed: DataFrame, project_file: str, run: Run) -> StreamingQuery:
     """Append counts per bucket to ``CONFIGURED_COUNTS``, reading the configuration afresh for each micro-batch."""
+    snapshots = Relay()
 
     def count(events: DataFrame, micro_batch: int) -> None:
-        configured = read_project_file(events.sparkSession, project_file).select("project_id", "config_version")
+        projects = read_project_file(events.sparkSession, project_file, snapshots)
+        configured = projects.select("project_id", "config_version")
         counts = Lookup(configured, ["project_id"]).join(events).groupBy(*events.columns, "config_version")
         CONFIGURED_COUNTS.append(counts.agg(F.count("*").alias("events")), run.output, micro_batch)
 

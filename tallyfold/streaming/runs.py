@@ -36,7 +36,7 @@ class Run:
         if Files(spark).exists(f"{self.output}/{_PAIRED}"):
             raise FileExistsError(f"{self.output} holds an earlier run, which only its own checkpoint can continue")
 
-    def _pair_folders(self, spark: SparkSession) -> None:
+    def pair_folders(self, spark: SparkSession) -> None:
         """Micro-batch numbers start again with a new checkpoint, so it would replace an old output's rows."""
         files = Files(spark)
         if not files.exists(f"{self.checkpoint}/{_PAIRED}"):
@@ -46,7 +46,7 @@ class Run:
             files.write_text(f"{self.output}/{_PAIRED}", self.checkpoint)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        self._pair_folders(stream.sparkSession)
+        self.pair_folders(stream.sparkSession)
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
         if self.interval_seconds is None:
             return writer.trigger(availableNow=True)

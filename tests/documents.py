@@ -23,7 +23,7 @@ def _aggregates(read: list[plain.Reading], project: plain.Project) -> dict:
 
 def assert_flat_documents(documents: list[dict], read: list[plain.Reading], project: plain.Project) -> None:
     """``documents`` are the roll-up of readings that share a schema. An absent count is 0."""
-    columns = ["Geohash", *map(plain.dimension_column, read[0].dimensions)]
+    columns = ["Geohash", *project.dimension_columns(read[0].schema)]
     keyed = {(each["EventDate"], *(plain.text_of(each.get(name)) for name in columns)): each for each in documents}
     groups = plain.group(read, lambda r: (r.event.bucket, r.geohash, *r.dimensions.values()))
     assert len(documents) == len(groups)

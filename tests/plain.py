@@ -222,10 +222,6 @@ class Blocks:
         return block and point(block.latitude, block.longitude)
 
 
-def dimension_column(name: str) -> str:
-    return f"{name}.dimension" if name.partition("(")[0] in AGGREGATIONS and name.endswith(")") else name
-
-
 class Project:
     def __init__(self, row):
         entries = [entry for entry in row.metrics or [] if entry and entry["field_name"] is not None]
@@ -245,10 +241,16 @@ class Project:
         taken = self.fields | self.keys
         return [n for n, t in schema.items() if is_free(n) and t not in ("bigint", "double") and n not in taken]
 
+    def dimension_columns(self, schema: dict) -> dict[str, str]:
+        taken = self.aggregate_columns(schema)
+        return {f"{name}.dimension" if name in taken else name: schema[name] for name in self.dimensions(schema)}
+
     def columns(self, schema: dict) -> dict[str, str]:
-        columns = {dimension_column(name): schema[name] for name in self.dimensions(schema)}
-        columns |= {"EventDate": "timestamp", "Geohash": "string"}
-        columns |= {f"approx_count_distinct({name})": "bigint" for name in ("Identity_UserId", "TargetId")}
+        fixed = {"EventDate": "timestamp", "Geohash": "string"}
+        return fixed | self.dimension_columns(schema) | self.aggregate_columns(schema)
+
+    def aggregate_columns(self, schema: dict) -> dict[str, str]:
+        columns = {f"approx_count_distinct({name})": "bigint" for name in ("Identity_UserId", "TargetId")}
         for name in self.metrics(schema):
             columns |= {f"{aggregation}({name})": schema[name] for aggregation in ("min", "max", "sum")}
             columns |= {f"avg({name})": "double", f"count({name})": "bigint"}
@@ -371,6 +373,10 @@ class Reading(NamedTuple):
     dimensions: dict
     metrics: dict
 
+    @property
+    def document(self) -> tuple:
+        return self.event.project, self.event.batch, self.event.bucket, self.geohash, *self.dimensions.values()
+
     @property
     def dims(self) -> str:
         return label({**self.dimensions, "Geohash": self.geohash})

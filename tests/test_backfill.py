@@ -1,6 +1,12 @@
+from types import SimpleNamespace
+
 import pyarrow.parquet as pq
 
-from tallyfold.plans import backfill
+from tallyfold.operators.projects import Projects
+from tallyfold.plans import backfill, inputs
+from tallyfold.sinks.documents import DocumentStore
+from tallyfold.sinks.quarantine import EventQuarantine
+from tallyfold.sources.projects import read_project_file
 from tests import plain
 from tests.dataset import assert_as_stated, assert_rows
 
@@ -38,3 +44,23 @@ def test_reconcile_stream_archive(spark, data, tmp_path):
     balance = pq.read_table(tmp_path / "balance").to_pylist()
     differing = sum(row["other_payload"] + row["only_stream"] + row["only_archive"] for row in balance)
     assert pq.read_table(tmp_path / "differences").num_rows == differing
+
+
+def test_quarantine_redrive(spark, data, tmp_path):
+    days = plain.by_project_day(event for event in data.stream_events if event.project is not None)
+    bare = plain.Project(SimpleNamespace(dimensions=None, metrics=None))
+    extended = SimpleNamespace(projects={project: bare for project, _ in days} | data.projects, blocks=data.blocks)
+    expected = []
+    for key, events in days.items():
+        read = plain.readings(extended, {key: events}, plain.pinned_schema)
+        *_, total, count = plain.statistics(reading.metrics.get("Latency") for reading in read)
+        recovered = 0 if key[0] in data.projects else len(read)
+        expected.append((*key, recovered, len(events) - len(read), len({r.event.bucket for r in read}), count, total))
+    assert any(row[2] for row in expected)
+    assert_rows(backfill.quarantine_redrive(spark, data.path, str(tmp_path)), expected)
+
+    written, configuration = set(tmp_path.rglob("*")), read_project_file(spark, f"{tmp_path}/projects.json")
+    assert {row.project_id for row in configuration.collect()} == set(extended.projects)
+    store, addresses = DocumentStore(f"{tmp_path}/targets"), inputs.address_index(spark, data.path)
+    EventQuarantine(f"{tmp_path}/quarantine", store, addresses).replay(spark, Projects(configuration))
+    assert set(tmp_path.rglob("*")) == written

@@ -93,17 +93,23 @@ def test_targets_are_exported_as_the_store(spark, tmp_path):
     assert_rows(load(spark, str(tmp_path), "stored_rollups").drop("row_id"), [expected])
 
 
-def test_a_connector_gets_the_same_ids_when_a_micro_batch_is_repeated(spark, tmp_path):
+def test_the_service_and_a_backfill_send_a_connector_the_same_flat_documents(spark, tmp_path):
+    def sent() -> list[dict]:
+        lines = (line for file in tmp_path.glob("sent/rollup-7-20240229/**/part-*") for line in file.open())
+        return sorted(map(json.loads, lines), key=lambda document: document["Kind"])
+
     site = Deployment(tmp_path)
     site.configure(7)
-    site.deliver(odd_rows.at(), odd_rows.event(Kind="a"), odd_rows.event(Kind="b"))
-    connector = "--connector=parquet", f"--connector-option=path={tmp_path}/sent"
-    for attempt in ("first", "again"):
-        places = f"--output={tmp_path / attempt}", f"--checkpoint={tmp_path / attempt}/checkpoint"
-        site.serve("--start=earliest", *places, *connector)
-    sent = plain.group(pq.read_table(tmp_path / "sent").to_pylist(), lambda document: document["document_id"])
-    assert sorted(first["dimensions"][0]["text"] for first, again in sent.values() if first == again) == ["a", "b"]
-    assert not (tmp_path / "first" / "targets").exists()
+    delivered = site.deliver(odd_rows.at(), odd_rows.event(Kind="a", Latency=2), odd_rows.event(Kind="b"))
+    connector = "--connector", "json", f"{tmp_path}/sent/{{target}}"
+    site.serve("--start=earliest", "--intake-cap=5", *connector)
+    served = sent()
+    assert [(document["Kind"], document.get("sum(Latency)")) for document in served] == [("a", 2), ("b", None)]
+    assert not (tmp_path / "out" / "targets").exists()
+
+    write_rows("archive_records", [delivered], tmp_path / "backup.parquet")
+    site.run("backfill", f"--backup={tmp_path}/backup.parquet", *connector)
+    assert sent() == served
 
 
 def test_running_a_job(spark, data, tmp_path):

@@ -1,10 +1,10 @@
+import json
 import re
 
 import pyarrow.parquet as pq
 
 from tallyfold.plans import rollups
-from tallyfold.sinks.wide import OVERFLOW_COLUMN
-from tests import odd_rows, plain
+from tests import plain
 from tests.dataset import assert_rows
 from tests.documents import assert_flat_documents
 
@@ -23,30 +23,19 @@ def test_rollup_dynamic(spark, data, tmp_path):
 
 
 def test_project_rollup_wide(spark, data, tmp_path):
-    stacked = rollups.project_rollup_wide(spark, data.path, str(tmp_path)).toArrow()
+    returned = rollups.project_rollup_wide(spark, data.path, str(tmp_path)).toArrow()
     arrow_types = {"bigint": "int64", "double": "double", "boolean": "bool", "timestamp": "timestamp[us]"}
-    rows = 0
+    rows = []
     for project_id, read in plain.group(readings(data, data.stream_events), lambda r: r.event.project).items():
         table = pq.read_table(tmp_path / project_id)
-        assert set(table.column_names) <= set(stacked.column_names)
-        assert set(table["project_id"].to_pylist()) == {project_id}
-        table = table.drop_columns("project_id")
+        rows += [(project_id, frozenset(n for n, v in row.items() if v is not None)) for row in table.to_pylist()]
         table = table.rename_columns([re.sub(r"\.\d+\Z", "", name) for name in table.column_names])
         columns = data.projects[project_id].columns(read[0].schema)
         assert {field.name: str(field.type) for field in table.schema} == {
             name: arrow_types.get(column_type, "string") for name, column_type in columns.items()
         }
         assert_flat_documents(table.to_pylist(), read, data.projects[project_id])
-        rows += table.num_rows
-    assert stacked.num_rows == rows
-
-
-def test_columns_beyond_the_limit_of_a_wide_table_are_kept_in_a_map(spark, make_data, tmp_path):
-    body = odd_rows.event(Kind="upper", kind="lower", price=2)
-    data = make_data(stream_records=[odd_rows.record(odd_rows.wrapped(body))], projects=[odd_rows.project("7")])
-    (row,) = rollups.project_rollup_wide(spark, data.path, str(tmp_path / "wide"), max_columns=9).collect()
-    assert (row["Kind"], row["kind.2"], row["max(price)"]) == ("upper", "lower", 2)
-    assert row[OVERFLOW_COLUMN] == {"min(price)": "2", "sum(price)": "2"}
+    assert_rows([(row["project_id"], frozenset(json.loads(row["document"]))) for row in returned.to_pylist()], rows)
 
 
 def test_rollup_configured_dimensions(spark, data):

@@ -27,8 +27,7 @@ def test_an_upsert_only_rewrites_the_days_that_it_touches(spark, counts, tmp_pat
     counts.upsert(spark.createDataFrame([(MONDAY, "a", 1), (TUESDAY, None, 2)], COUNTS), 0)
     monday = set(tmp_path.glob(f"period={MONDAY}/*"))
     counts.upsert(spark.createDataFrame([(TUESDAY, None, 3), (TUESDAY, "b", 4)], COUNTS), 1)
-    expected = [(MONDAY, "a", 1, "unchanged"), (TUESDAY, None, 5, "updated"), (TUESDAY, "b", 4, "inserted")]
-    assert_rows(counts.read_with_outcome(spark, 1), expected)
+    assert_rows(counts.read(spark), [(MONDAY, "a", 1), (TUESDAY, None, 5), (TUESDAY, "b", 4)])
     assert monday and monday == set(tmp_path.glob(f"period={MONDAY}/*"))
 
 
@@ -48,6 +47,18 @@ def test_a_load_that_fails_after_replacing_its_days_is_not_added_twice(spark, co
     assert_rows(counts.read(spark), [(MONDAY, "a", 2)])
 
 
+def test_a_merge_that_fails_after_its_ids_are_entered_is_finished_by_the_next(spark, counts, monkeypatch):
+    def merge(ids: range) -> None:
+        events = spark.range(ids.start, ids.stop).select("id", F.lit(MONDAY).alias("day"), F.lit("a").alias("name"))
+        counts.merge_new(events, "id", lambda rows: rows.groupBy("day", "name").agg(F.count("*").alias("events")))
+
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(upsert, "replace_partitions", None)
+        merge(range(3))
+    merge(range(2, 5))
+    assert_rows(counts.read(spark), [(MONDAY, "a", 5)])
+
+
 def test_a_failed_snapshot_leaves_the_earlier_one_in_force(spark, tmp_path):
     publish_snapshot(spark.range(2), str(tmp_path))
     with pytest.raises(Exception, match="stopped"):
@@ -62,8 +73,8 @@ def test_any_target_can_be_read_alone_and_replaced_alone(spark, tmp_path, file_f
     names = ["rollup-7-20240229", "../a b+c", "é*%41~", "x=1"]
     targets = Targets(str(tmp_path / "targets"), file_format, partitions)
     rows = spark.createDataFrame(list(enumerate(names)), "events bigint, target_name string")
-    targets.append_once(rows, 0)
-    targets.append_once(rows, 0)
+    for _ in range(2):
+        targets.append_once(rows.withColumn("micro_batch", F.lit(0)))
     for row in enumerate(names):
         assert_rows(targets.read(spark, "events bigint", row[1]), [row])
     targets.replace(rows.where("events = 0").withColumn("events", F.lit(9).cast("bigint")))

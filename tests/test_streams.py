@@ -1,6 +1,6 @@
 import itertools
 import math
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -103,6 +103,12 @@ def test_stream_watermark_rollup(spark, data):
         assert sum(row.latency is not None for row in safe) <= latencies <= sum(r.latency is not None for r in events)
 
 
+def test_a_first_event_from_before_1970_is_not_late(spark, make_data):
+    feed = [odd_rows.feed_row(event_date="1969-12-31T10:01:00"), odd_rows.feed_row(odd_rows.at(minutes=1))]
+    closed = streams.stream_watermark_rollup(spark, make_data(app_events=feed).path, deliveries=1)
+    assert_rows(closed, [("7", datetime(1969, 12, 31, 10), 1, 0)])
+
+
 def test_stream_daily_users(spark, data):
     days = plain.group(data.feed, lambda row: (row.project_id, row.time.date()))
     found = tuples(streams.stream_daily_users(spark, data.path))
