@@ -1,5 +1,6 @@
 """Cut a page into leaf blocks: the runs of text between block-level tags and line breaks."""
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -15,6 +16,10 @@ _UNSEEN_TAGS = frozenset(
     "audio canvas iframe noscript object script select style svg template textarea title video".split()
 )
 
+# Eight digits already name no character, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+
 # The open blocks that a start tag ends, since their end tags may be left out.
 _PARAGRAPH = frozenset({"p"})
 _ENDED_BY = {
@@ -113,7 +118,9 @@ class _Outline(HTMLParser):
 def outline(html: str | None) -> tuple[list[Element], list[Block]]:
     """A page's elements and blocks in order. Character references are decoded, and white space becomes one space."""
     parser = _Outline()
-    parser.feed(html or "")
-    parser.close()
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html or ""))
+    # Closing hands over what is left as text, which a tag or comment that the page breaks off in is not.
+    if not _MARKUP_START.match(parser.rawdata):
+        parser.close()
     parser.end_block()
     return parser.elements, parser.blocks

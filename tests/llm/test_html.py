@@ -8,14 +8,18 @@ from html import unescape
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings, strategies
 
 from tallyfold.llm.html import extract_main_text, train_extractor
 from tallyfold.llm.html.blocks import outline
 from tallyfold.llm.html.crf import ChainModel, fit_chains, pair_marginals
+from tallyfold.llm.html.features import describe
 from tests.dataset import assert_rows
 from tests.llm import corpus
 
 LABELLED = "html string, main_text string"
+SCRAPS = [f"<{end}{tag}>" for tag in "p a li td h1 svg main root script br".split() for end in ("", "/")]
+SCRAPS += ["x", " ", "&nbsp;", "<", ">", "&#", "<![", "<!--", "-->", "<?", "<div class", "<b style hidden>", '="', "\0"]
 LAYOUTS = (
     "<nav>{menu}</nav><div class=ad>{0}</div><article>{article}</article><aside><p>{1}</p></aside><footer>{2}</footer>",
     "<div id=menu>{menu}</div><div class=post>{article}<div class=promo>{0}</div></div><div id=comments><p>{1}<p>{2}",
@@ -45,12 +49,23 @@ def model(spark):
         ("<div>a<div>b</div>c</div></span></div>d", ["a", "b", "c", "d"]),
         ("<b><p>a</b> b</p><![if x]>1 < 2<![ >", ["a b", "1 < 2"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
+        ('<p>cut off <a href="/x', ["cut off"]),
+        pytest.param(f"<p>&#{'0' * 5000}65;&#{'9' * 5000}; R&D", ["A\ufffd R&D"], id="endless references"),
     ],
 )
 def test_pages_are_cut_into_leaf_blocks(html, texts):
     assert [block.text for block in outline(html)[1]] == texts
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(strategies.lists(strategies.sampled_from(SCRAPS), max_size=40).map("".join))
+def test_no_markup_is_too_broken_to_describe(html):
+    elements, blocks = outline(html)
+    features, joints = describe(elements, blocks)
+    assert len(features) == len(joints) == len(blocks)
+    assert all(block.text and block.text == " ".join(block.text.split()) for block in blocks)
+
+
 def test_omitted_end_tags_do_not_nest_siblings():
     elements, blocks = outline("<ul><li><p><b>a<li><p>b<ul><li>c</ul></ul>")
     lists = [elements[elements[block.element].box] for block in blocks]
