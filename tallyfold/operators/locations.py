@@ -154,7 +154,9 @@ class AddressIndex:
     def _with_ipv4_block(self, rows: DataFrame) -> DataFrame:
         address, length = F.col("address"), F.col("prefix_length")
         paged = rows.withColumn("page", F.shiftright(address, _PAGE_BITS))
-        found = self._ranges.join(paged, "left", F.expr("range_start <= address AND address < range_end"))
+        # Only distinct addresses are ever shuffled here, and a page has too few of those to be hot.
+        no_hot_pages = paged.limit(0).groupBy("page").count()
+        found = self._ranges.join(paged, "left", F.expr("range_start <= address AND address < range_end"), no_hot_pages)
         network = addresses.ipv4_network(addresses.ipv4_block_start(address, length), length)
         return found.withColumn("network", network).drop("page", "range_start", "range_end", "prefix_length")
 

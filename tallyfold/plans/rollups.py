@@ -95,7 +95,7 @@ def targets_unite(spark: SparkSession, data_dir: str, output: str | None = None)
     routed = projects.route(inputs.logged_events(spark, data_dir, *rollup.MEMBERS))
     with staged(routed) as events, pinned_reading(events, projects) as read:
         documents = rollup.roll_up(read, inputs.address_index(spark, data_dir), "batch_start")
-        store.replace(documents, declare_columns(read.schema, projects, read.scope))
+        store.create(documents, declare_columns(read.schema, projects, read.scope))
 
     def unite(project: Row) -> None:
         unite_targets(spark, store, project.targets).write.parquet(f"{output}/united/{project.project_id}")
