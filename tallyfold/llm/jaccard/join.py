@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.llm.columns import packed, unpacked
+from tallyfold.llm.hashing import small_batches
 from tallyfold.llm.jaccard import blocks, matrix
 from tallyfold.llm.jaccard.product import tile_links, tile_stars
 from tallyfold.llm.jaccard.similarity import Similarity
@@ -42,7 +43,11 @@ class _Layout:
 @contextmanager
 def _laid_out(docs: DataFrame, similarity: Similarity) -> Iterator[_Layout]:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    with staged(matrix.signatures(docs, similarity)) as signed, matrix.distinct_rows(signed) as rows:
+    with (
+        small_batches(docs.sparkSession),
+        staged(matrix.signatures(docs, similarity)) as signed,
+        matrix.distinct_rows(signed) as rows,
+    ):
         seats = blocks.seats(rows, similarity)
         with staged(KeyFilter(seats, "doc_id").suspects(docs).distinct()) as texts:
             yield _Layout(signed, rows, seats, texts)
