@@ -14,7 +14,7 @@ DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 _LEAST_SLICE_ROWS = 100
 # Slices are dealt by hash, so it takes several per partition to even them out.
 _SLICES_PER_PARTITION = 8
-_GROUP_SALTS = 4096
+_LEAST_GROUP_SLICES = 256
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -109,7 +109,8 @@ def with_group_totals(
     results meet in a window, and rows join their own slice. Keys must not be null.
     """
     slice_keys = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(member), F.lit(_GROUP_SALTS)))
+    slices = max(_LEAST_GROUP_SLICES, shuffle_partitions(rows))
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(member), F.lit(slices)))
     partial = sliced.groupBy(slice_keys).agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
     group = Window.partitionBy(*keys)
     complete = partial.withColumns({name: merge(name).over(group) for name, (merge, _) in totals.items()})
