@@ -133,17 +133,22 @@ class NeighbourIndex:
         self, vectors: DataFrame, sample_rows: int = 8192, shard_rows: int = 16_384, block_queries: int = 8192
     ):
         usable = _usable(vectors)
-        lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-        self._length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+        lengths = usable.groupBy(F.size("embedding").alias("length"))
+        sizes = lengths.agg(F.count("*").alias("rows"), F.count_distinct("vec_id").alias("ids"))
+        self._length, rows, self._count = sizes.orderBy(F.desc("ids"), "length").first() or (1, 0, 0)
         self._rows = usable.where(F.size("embedding") == self._length)
-        self._shards = max(math.ceil(count / shard_rows), vectors.sparkSession.sparkContext.defaultParallelism)
+        if rows > self._count:
+            self._rows = materialize(self._rows.distinct(), "distinct-vectors")
+            self._count = self._rows.count()
+        self._shards = max(math.ceil(self._count / shard_rows), vectors.sparkSession.sparkContext.defaultParallelism)
         self._block_queries = block_queries
-        sample = _matrix(self._sample(self._rows, sample_rows).toArrow()) if count else np.zeros((1, 1))
-        self.coder = BinaryCoder.fit(sample)
+        sample = self._sample(sample_rows, seed=0).toArrow()
+        self.coder = BinaryCoder.fit(_matrix(sample) if len(sample) else np.zeros((1, self._length)))
 
-    @staticmethod
-    def _sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
-        return rows.orderBy(F.xxhash64(F.lit(seed), "vec_id", "embedding")).limit(size)
+    def _sample(self, size: int, seed: int) -> DataFrame:
+        """About ``size`` rows and no more. A hash thins them out first, so that only those meet in one task."""
+        digest = F.xxhash64(F.lit(seed), "vec_id", "embedding")
+        return self._rows.where(F.pmod(digest, F.lit(max(self._count, 1))) < size).orderBy(digest).limit(size)
 
     def _as_queries(self, queries: DataFrame) -> DataFrame:
         usable = _usable(queries).where(F.size("embedding") == self._length).distinct()
@@ -161,7 +166,7 @@ class NeighbourIndex:
             found = _search_shard(coder, rows, block, k, radius) if len(rows) and len(block) else ()
             return pa.Table.from_pylist(list(found), _FOUND_ARROW)
 
-        shards = dealt(self._rows.distinct(), "shard", self._shards, "block", blocks)
+        shards = dealt(self._rows, "shard", self._shards, "block", blocks)
         found = shards.cogroup(dealt(queries, "block", blocks, "shard", self._shards)).applyInArrow(search, _FOUND)
         once = found.groupBy("query_key", "vec_id").agg(F.min("score").alias("score"), F.min("hamming").alias("bits"))
         rank = F.row_number().over(Window.partitionBy("query_key").orderBy("score", "vec_id"))
@@ -169,7 +174,7 @@ class NeighbourIndex:
 
     def radius_for(self, k: int, recall: float = 0.98, probes: int = 128) -> int:
         """The Hamming radius that holds ``recall`` of the true ``k`` nearest of ``probes`` rows, chosen by hash."""
-        truth = self._nearest(self._as_queries(self._sample(self._rows, probes, seed=1)), k, self.coder.bits)
+        truth = self._nearest(self._as_queries(self._sample(probes, seed=1)), k, self.coder.bits)
         distances = [row.bits for row in truth.select("bits").collect()]
         return int(np.quantile(distances, recall, method="higher")) if distances else self.coder.bits
 
