@@ -31,19 +31,29 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_BATCH_BYTES_SETTING)
 
 
-def word_hashes(texts: pa.Array, normalize: Callable[[pa.Array], pa.Array]) -> Iterator[np.ndarray]:
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """The hash of each string. Each distinct one is hashed once."""
+    coded = strings.cast(pa.large_binary()).dictionary_encode()
+    vocabulary = coded.dictionary.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))[coded.indices.to_numpy()]
+
+
+def word_hashes(
+    texts: pa.Array,
+    normalize: Callable[[pa.Array], pa.Array],
+    hash_words: Callable[[pa.Array], np.ndarray] = string_hashes,
+) -> Iterator[np.ndarray]:
     """For each text, the hashes of its words after ``normalize``. ASCII white space parts words; null has none.
 
-    Texts are split about a megabyte at a time, and each distinct word of such a chunk is hashed once.
+    Texts are split about a megabyte at a time, and ``hash_words`` sees each distinct word of such a chunk once. It
+    may give a row of several hashes for each.
     """
     chunk_of = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // _CHUNK_BYTES
     for start, stop in pairwise([0, *np.flatnonzero(np.diff(chunk_of)) + 1, len(texts)]):
         pieces = pc.ascii_split_whitespace(normalize(texts[start:stop].fill_null("")))
         is_word = pc.binary_length(pieces.values).to_numpy() > 0
-        coded = pieces.values.cast(pa.large_binary()).dictionary_encode()
-        vocabulary = coded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
-        words = hashes[coded.indices.to_numpy()[is_word]]
+        coded = pieces.values.dictionary_encode()
+        words = hash_words(coded.dictionary).take(coded.indices.to_numpy()[is_word], axis=0)
         words_before = np.concatenate([[0], np.cumsum(is_word)])[pieces.offsets.to_numpy()]
         yield from (words[first:end] for first, end in pairwise(words_before.tolist()))
 

@@ -3,6 +3,10 @@
 It is fitted by FTRL-proximal (McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013). Each
 feature has its own learning rate, so that a rare insult is learnt from a few examples, and the L1 penalty keeps
 nearly all weights at exactly zero. Features only mark presence, so a long text cannot dilute an insult.
+
+A toxic text is mostly harmless words, which would share the blame. So each feature is scaled by how much it shifts
+the odds of the label (Wang and Manning, "Baselines and Bigrams", 2012). A word also counts under its first letters,
+which lets the inflections and compounds of an insult pool their evidence.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,34 +19,72 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.llm.columns import packed, unpacked
-from tallyfold.llm.hashing import distinct, gram_hashes, small_batches, word_hashes
+from tallyfold.llm.hashing import distinct, gram_hashes, small_batches, string_hashes, word_hashes
 
 THRESHOLD = 0.5
 
-# Words take the lower half of the feature space, pairs of words the upper half, and the bias comes last.
+# Words and stems take the lower half of the slots, pairs of words the upper half, and the bias comes last.
 _HALF_BITS = 21
 _FIRST_PAIR = 1 << _HALF_BITS
 _BIAS = 2 * _FIRST_PAIR
+# A very long text has a feature in a good share of all slots. Further bits of the hash, above the slot's number, tell
+# the feature that earned a weight from those that only share its slot.
+_CHECK_MASK = 0xFF << _BIAS.bit_length()
 _PAIR_OFFSETS = ((0, 1), (0, 2), (0, 3))
 # A text has many more distinct pairs than words. At full strength they would learn it by heart.
 _PAIR_STRENGTH = 0.25
+_STEM_LETTERS = (4, 6)
+# Each feature starts as if seen in this many average examples, so that one chance meeting with a label says little.
+_PRIOR_EXAMPLES = 8
+_STANDARD_ERRORS = 2
+
+Examples = list[tuple[np.ndarray, int]]
 
 
 def _letters_and_digits(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN\pM\s]+", " ")
 
 
+def _with_stems(words: pa.Array) -> np.ndarray:
+    """A row for each word: its hash and those of its stems. Its own hash stands in for a stem that it lacks."""
+    own, lengths = string_hashes(words), pc.utf8_length(words).to_numpy()
+    stems = [
+        np.where(lengths >= letters, ~string_hashes(pc.utf8_slice_codeunits(words, 0, letters)), own)
+        for letters in _STEM_LETTERS
+    ]
+    return np.column_stack([own, *stems])
+
+
 def _features(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text its distinct features: words, bigrams, pairs that skip one or two words, and the bias."""
-    shift = np.uint64(64 - _HALF_BITS)
-    for words in word_hashes(texts, _letters_and_digits):
-        singles = (words >> shift).astype(np.int32)
-        pairs = [(gram_hashes(words, offsets) >> shift).astype(np.int32) + _FIRST_PAIR for offsets in _PAIR_OFFSETS]
+    """For each text its distinct features: words, stems, bigrams, pairs that skip one or two words, and the bias."""
+    used_bits = np.uint64(_CHECK_MASK | (_FIRST_PAIR - 1))
+    for forms in word_hashes(texts, _letters_and_digits, _with_stems):
+        words, singles = forms[:, 0], (forms.ravel() & used_bits).astype(np.int32)
+        pairs = [(gram_hashes(words, pair) & used_bits).astype(np.int32) + _FIRST_PAIR for pair in _PAIR_OFFSETS]
         yield distinct(np.concatenate([singles, *pairs, np.array([_BIAS], np.int32)]))
 
 
-def _strengths(features: np.ndarray) -> np.ndarray:
-    return np.where((features < _FIRST_PAIR) | (features == _BIAS), 1.0, _PAIR_STRENGTH)
+def _slots(features: np.ndarray) -> np.ndarray:
+    return (features & ~_CHECK_MASK).astype(np.intp)
+
+
+def _strengths(examples: Examples) -> np.ndarray:
+    """For each slot, the value of a present feature: by how much it shifts the log-odds of the label.
+
+    A shift towards toxic that may be chance counts for nothing, since a long clean text would gather many of those.
+    """
+    counts = np.zeros((2, _BIAS + 1), np.float32)
+    for features, label in examples:
+        counts[label, _slots(features)] += 1
+    shares = counts[:, _BIAS:] / len(examples)
+    counts += _PRIOR_EXAMPLES * shares
+    clean, toxic = counts
+    shifts = np.log(toxic / clean * (shares[0] / shares[1]))
+    is_evidence = (shifts < 0) | (shifts > _STANDARD_ERRORS * np.sqrt(1 / clean + 1 / toxic))
+    strengths = np.abs(shifts) * is_evidence
+    strengths[_FIRST_PAIR:] *= _PAIR_STRENGTH
+    strengths[_BIAS] = 1
+    return strengths
 
 
 def _probability(margin):
@@ -53,9 +95,9 @@ def _probability(margin):
 class Ftrl:
     """The optimizer. A feature's learning rate is ``alpha / (beta + root of its summed squared gradients)``."""
 
-    alpha: float = 4.0
+    alpha: float = 0.5
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 1.0
     l2: float = 0.01
     epochs: int = 3
     seed: int = 0
@@ -64,34 +106,57 @@ class Ftrl:
         shrunk = np.sign(pull) * np.maximum(np.abs(pull) - self.l1, 0)
         return -shrunk / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def fit(self, examples: list[tuple[np.ndarray, int]]) -> np.ndarray:
-        """The weight of every feature, after one update for each example in each epoch."""
+    def fit(self, examples: Examples, strengths: np.ndarray | float = 1.0) -> np.ndarray:
+        """What each slot adds to the log-odds, after one update for each example in each epoch.
+
+        An example has the features that are present in it and a label; ``strengths`` are their values, by slot.
+        """
         pull, squares = np.zeros((2, _BIAS + 1), np.float32)
+        strengths = np.broadcast_to(np.asarray(strengths, np.float32), pull.shape)
         shuffler = np.random.default_rng(self.seed)
         for _ in range(self.epochs):
             for features, label in map(examples.__getitem__, shuffler.permutation(len(examples))):
-                strengths, before = _strengths(features), squares[features]
-                weights = self._weights(pull[features], before)
-                gradient = (_probability(weights @ strengths) - label) * strengths
+                slots = _slots(features)
+                values, before = strengths[slots].astype(float), squares[slots]
+                weights = self._weights(pull[slots], before)
+                gradient = (_probability(weights @ values) - label) * values
                 after = before + gradient**2
-                pull[features] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
-                squares[features] = after
-        return self._weights(pull, squares)
+                pull[slots] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
+                squares[slots] = after
+        return self._weights(pull, squares) * strengths
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The features whose weight is not zero. The hash space bounds them to about four million."""
+    """The features whose weight is not zero. There is at most one in each of about four million slots."""
 
     features: np.ndarray
     weights: np.ndarray
 
+    @classmethod
+    def fit(cls, examples: Examples, ftrl: Ftrl) -> "ToxicityModel":
+        """Give each slot's weight to the feature that the examples of the weight's label have there most often."""
+        if len({label for _, label in examples}) < 2:
+            return cls(np.empty(0, np.int64), np.empty(0, np.float32))
+        weights = ftrl.fit(examples, _strengths(examples))
+        favours = (weights < 0, weights > 0)
+        weighted = [features[favours[label][_slots(features)]] for features, label in examples]
+        features, counts = np.unique(np.concatenate(weighted), return_counts=True)
+        by_count = features[np.argsort(-counts, kind="stable")].astype(np.int64)
+        slots, firsts = np.unique(_slots(by_count), return_index=True)
+        return cls(by_count[firsts], weights[slots])
+
     def probabilities(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-        effects = np.zeros(_BIAS + 1, np.float32)
-        effects[self.features] = self.weights * _strengths(self.features)
+        """The score of each text. A model without weights knows no insult, and gives 0."""
+        owners, effects = np.zeros(_BIAS + 1, np.int32), np.zeros(_BIAS + 1, np.float32)
+        owners[_slots(self.features)], effects[_slots(self.features)] = self.features, self.weights
+
+        def margin(found: np.ndarray) -> float:
+            known = found[owners[_slots(found)] == found]
+            return effects[_slots(known)].sum(dtype=float) if len(self.features) else -np.inf
+
         for texts in batches:
-            margins = np.fromiter((effects[found].sum(dtype=float) for found in _features(texts)), float, len(texts))
-            yield pa.array(_probability(margins))
+            yield pa.array(_probability(np.fromiter(map(margin, _features(texts)), float, len(texts))))
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -113,7 +178,7 @@ def train_toxicity(
     hash of their ids, and of those as many as have ``max_features`` features together, at four bytes each.
 
     Null ids and null labels teach nothing. An id with conflicting labels is toxic, and one with several texts
-    counts once, with the greatest. Without any example all weights are zero.
+    counts once, with the greatest. Without examples of both labels there are no weights.
     """
 
     @F.arrow_udf("array<int>")
@@ -129,10 +194,11 @@ def train_toxicity(
                     kept, free = np.split(free, [len(features)])
                     kept[:] = features.values
                     examples.append((kept, label))
-        weights = ftrl.fit(examples)
-        yield pa.record_batch({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
+        model = ToxicityModel.fit(examples, ftrl)
+        yield pa.record_batch({"feature": model.features, "weight": model.weights})
 
-    sample = _training_sample(docs, labels, max_rows).select("doc_id", "toxic", featurize("text").alias("features"))
+    features = featurize(F.make_valid_utf8("text")).alias("features")
+    sample = _training_sample(docs, labels, max_rows).select("doc_id", "toxic", features)
     ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id", "toxic"))
     with small_batches(docs.sparkSession):
         fitted = ordered.mapInArrow(fit, "feature long, weight float").toArrow()
@@ -146,18 +212,18 @@ def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return ToxicityModel(*shared.value).probabilities(batches)
 
-    return packed(docs, toxicity=toxicity("text"))
+    return packed(docs, toxicity=toxicity(F.make_valid_utf8("text")))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, to every row, without a shuffle.
 
     It depends on the whole text, however long, and on nothing else; so repeated rows agree. Null and empty
-    texts get the score of the bias alone. No rows give no rows.
+    texts get the score of the bias alone. Bytes that are not UTF-8 part words. No rows give no rows.
     """
     return unpacked(_scored(docs, model), "toxicity")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs``, unchanged, that score at most ``threshold``. A model that has learnt nothing keeps all."""
-    return unpacked(_scored(docs, model).where(F.col("toxicity") <= threshold))
+    """The rows of ``docs``, unchanged, that score below ``threshold``. A model that has learnt nothing keeps all."""
+    return unpacked(_scored(docs, model).where(F.col("toxicity") < threshold))

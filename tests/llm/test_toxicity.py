@@ -54,6 +54,29 @@ def test_odd_rows_are_scored_as_documented(spark, model):
     assert score_toxicity(docs.limit(0), model).isEmpty()
 
 
+def test_an_unseen_inflection_of_an_insult_is_caught(spark, model):
+    docs = corpus.frame(spark, [(1, "w1 blorfish w2"), (2, "w1 bloated w2")])
+    assert_rows(drop_toxic(docs, model).select("doc_id"), [(2,)])
+
+
+def test_a_text_that_fills_most_slots_gets_no_weight_by_chance(spark, model):
+    words = "array_join(transform(sequence(1, 1000000), n -> string(n + id * 1000000)), ' ')"
+    docs = spark.range(4).selectExpr("id AS doc_id", f"if(id = 0, '', {words}) AS text")
+    assert score_toxicity(docs, model).select("toxicity").distinct().count() == 1
+
+
+def test_bytes_that_are_not_utf8_part_words(spark, model):
+    # Corrupted text, made up for the test.
+    docs = corpus.frame(spark, [(1, b"w1\xffblorf\xc3"), (2, b"w1\xffw2\xc3")], "doc_id long, text binary")
+    assert_rows(drop_toxic(docs.selectExpr("doc_id", "string(text) AS text"), model).select("doc_id"), [(2,)])
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_one_label_alone_teaches_nothing(labelled, label):
+    one_sided = train_toxicity(labelled, labelled.where(f"toxic = {label}"))
+    assert_rows(score_toxicity(labelled, one_sided).select("toxicity").distinct(), [(0.0,)])
+
+
 def test_the_sample_is_bounded_and_ignores_partitioning_repeats_and_null_labels(spark, labelled):
     plain_model = train_toxicity(labelled, labelled, max_rows=200)
     noisy = labelled.select("doc_id", "toxic").union(corpus.frame(spark, [(None, 1), (3, None), (0, 0)], LABELS))
