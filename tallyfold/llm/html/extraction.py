@@ -44,7 +44,7 @@ def train_extractor(labelled: DataFrame, max_chains: int = 2000) -> ChainModel:
         for page in (page for batch in batches for page in batch.to_pylist()):
             yield pa.RecordBatch.from_pylist(list(_chains(**page)), _CHAIN)
 
-    pages = labelled.select("html", "main_text").dropna()
+    pages = labelled.select(*(F.make_valid_utf8(name).alias(name) for name in ("html", "main_text"))).dropna()
     chains = pages.mapInArrow(to_chains, "features array<array<string>>, joints array<int>, labels array<int>")
     sample = chains.orderBy(F.xxhash64("features", "labels")).limit(max_chains).toArrow()
     if not len(sample):
@@ -61,12 +61,12 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     """Add to every row the main ``text`` of its ``html``: the blocks that the model keeps, one to a line.
 
     A null or empty page gives an empty text. Pages of any length and depth are read whole, also with broken
-    markup. Each row is decoded by itself, without a shuffle, so ids do not matter and repeated rows agree. No rows
-    give no rows.
+    markup; bytes that are not UTF-8 become U+FFFD. Each row is decoded by itself, without a shuffle, so ids do not
+    matter and repeated rows agree. No rows give no rows.
     """
 
     @F.arrow_udf("string")
     def main_text(batch: pa.Array) -> pa.Array:
         return pa.array([_main_text(html.as_py(), model) for html in batch], pa.string())
 
-    return unpacked(packed(pages, text=main_text("html")), "text")
+    return unpacked(packed(pages, text=main_text(F.make_valid_utf8("html"))), "text")

@@ -124,3 +124,10 @@ def test_odd_pages_are_extracted_as_documented(spark, model):
     assert extract_main_text(pages.limit(0), model).isEmpty()
     with pytest.raises(ValueError, match="no labelled page"):
         train_extractor(pages.limit(0))
+
+
+def test_a_page_in_another_encoding_does_not_fail_the_job(spark, model):
+    # Corrupted text, made up for the test.
+    raw = corpus.frame(spark, [(b"<article><h1>Caf\xe9</h1><p>Some text.</p></article>",)], "html binary")
+    extracted = extract_main_text(raw.selectExpr("string(html) AS html"), model)
+    assert_rows(extracted.select("text"), [("Caf\ufffd\nSome text.",)])
