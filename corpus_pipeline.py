@@ -2,7 +2,7 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet in the shared folder and read
 again, so that losing an executor repeats a part of one stage at most. All stages but the last return the columns
-that they were given. The operators' docstrings say what becomes of nulls, empty texts and repeated rows.
+that they were given, whatever their names. Every stage reads texts of any length whole, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,28 +14,45 @@ from tallyfold.workspace import Relay
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier learnt from the folder's labelled documents rejects. Without labels all rows stay."""
+    """Drop what a classifier learnt from the folder's labelled documents scores at 0.5 or more.
+
+    Only the text counts, so repeated rows go or stay together. Null and empty texts are scored as having no words.
+    Unless some documents are labelled toxic and some clean, all rows stay.
+    """
     return toxicity.drop_toxic(docs, corpus_toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% of five-word shingles. Texts without words all stay."""
+    """Keep the smallest id of each group linked by 80% or more of five-word shingles.
+
+    Null and empty texts, and rows without an id, are in no group and stay. Of rows equal in id and text, one stays.
+    """
     return jaccard.drop_near_duplicates(docs, jaccard.similarity_classes(docs))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that repeat ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and as items they match nothing. Equal texts go or stay together, with or without an id.
+    """
     report = decontamination.find_contamination(docs, load(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, report)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources weigh 1, 2, 3 in turn. Texts without words go."""
+    """Repeat or leave out documents until the sources weigh 1, 2, 3 in turn.
+
+    Texts without words go. Null is a source and an id like any other, rows that share both are copied together, and
+    a tie in the draw goes to the smaller id.
+    """
     return mixing.apply_mix(docs, mixing.plan_mix(docs, mixing.cyclic_weights(docs)))
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, also each repeat, its own ``shard`` and ``slot``, and put the rows in that order."""
+    """Give every row its own ``shard`` and ``slot``, in place of any such columns, and put the rows in that order.
+
+    That includes each repeat of a row, rows without an id, and null and empty texts.
+    """
     return sharding.in_reading_order(sharding.assign_shards(docs, SHARDS))
 
 
