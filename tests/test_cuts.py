@@ -104,6 +104,37 @@ def test_one_file_with_a_hot_shard_passes_within_the_cap(spark, tmp_path, monkey
     assert_rows(sums(make_service().store.read(spark)), [expected[0], (at(minutes=1), ("Value",), (12.0,))])
 
 
+def test_capped_rounds_are_taken_singly_and_share_a_write_across_a_failure(spark, tmp_path, monkeypatch, make_service):
+    steps, stage, roll_up = [], service.staged, RollupService._roll_up
+
+    def write(self, batches, projects) -> None:
+        roll_up(self, batches, projects)
+        steps.append("write")
+        if steps.count("write") == 2:
+            raise OSError("lost the machine")
+
+    monkeypatch.setattr(service, "staged", lambda rows: steps.append(rows.count()) or stage(rows))
+    monkeypatch.setattr(RollupService, "_roll_up", write)
+    source, capped = Source(spark, tmp_path, "stream_records"), make_service(shard_cap=2, rounds_per_write=3)
+    source.deliver(*(sent_at(second, Latency=1) for second in range(6)), sent_at(59, Value=2))
+    with pytest.raises(Exception, match="lost the machine"):
+        capped.work_off(source.stream)
+    capped.work_off(source.stream)
+
+    assert steps == [2, 2, 2, "write", 1, "write", 1, "write"]
+    assert_rows(sums(capped.store.read(spark)), [(NOON, ("Latency", "Value"), (6.0, 2.0))])
+    taken = INTAKE_LOG.read(spark, capped.settings.output).select("round", "records")
+    assert_rows(taken, [(0, 2), (1, 2), (2, 2), (3, 1)])
+
+
+@pytest.mark.parametrize("configured", [0, 3, 300])
+def test_rounds_are_routed_alike_for_any_number_of_projects(spark, make_data, configured):
+    data = make_data(projects=[project(str(number)) for number in range(configured)])
+    events = spark.range(-1, 310).selectExpr("string(nullif(id, -1)) AS project_id")
+    marked = Projects(load(spark, data.path, "projects")).marker(events)
+    assert_rows(marked, [(None, False), *((str(number), number < configured) for number in range(310))])
+
+
 def test_a_throttle_resumes_from_each_shards_position(spark, make_data, run):
     first, copied, last = (record("[]", shard_id="a") for _ in range(3))
     records = load(spark, make_data(stream_records=[first, *[copied] * 3, last]).path, "stream_records")
