@@ -87,5 +87,6 @@ def component_roots(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def label_components(nodes: DataFrame, node: str, edges: DataFrame, label: str, scope: Sequence[str] = ()) -> DataFrame:
     """Add to distinct ``nodes`` a column ``label`` that names the smallest node of their component."""
-    roots = component_roots(edges, scope).withColumnRenamed("node", node)
+    # Nearly every node may have a root, so the roots must not pass through a broadcast.
+    roots = component_roots(edges, scope).withColumnRenamed("node", node).hint("merge")
     return nodes.join(roots, [*scope, node], "left").withColumn(label, F.coalesce("root", node)).drop("root")

@@ -12,7 +12,7 @@ from tallyfold.operators.components import component_roots
 from tallyfold.operators.locations import AddressIndex
 from tallyfold.operators.ranking import rank_values
 from tallyfold.operators.skew import BROADCAST_LIMIT_SETTING, Lookup, with_group_totals
-from tallyfold.plans import aggregates, fields, geo, ingest, rollups, store
+from tallyfold.plans import aggregates, audience, fields, geo, ingest, rollups, store
 from tests import odd_rows, plain
 from tests.dataset import assert_as_stated, assert_rows
 
@@ -58,6 +58,15 @@ def test_group_totals_split_a_hot_group(spark, configure, no_broadcast):
     assert largest_partition(totalled) < 1000
 
 
+def test_group_totals_and_circles_broadcast_nothing(spark, make_data, capsys):
+    totalled = with_group_totals(with_a_hot_key(spark), ["key"], "id", first=(F.min, "id"))
+    assert "Broadcast" not in plan_of(totalled, capsys)
+    sign_ins = [odd_rows.feed_row(installation_id=name, user_id=user) for name, user in (("a", 1), ("b", 1), ("c", 2))]
+    circles = audience.identity_stitching(spark, make_data(app_events=sign_ins).path)
+    assert_rows(circles, [("7", "a", "a", 2, 1), ("7", "b", "a", 2, 1), ("7", "c", "c", 1, 1)])
+    assert "Broadcast" not in plan_of(circles, capsys)
+
+
 def test_ranks_run_on_across_the_ranges_of_a_group(spark, configure):
     configure(*NO_COALESCING)
     rows = with_a_hot_key(spark).selectExpr("nullif(key, 1) AS key", "id % 700 AS value")
