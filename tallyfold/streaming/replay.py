@@ -27,6 +27,18 @@ def arrival_cuts(table: DataFrame, deliveries: int) -> list[int]:
     return sorted({number * times.BATCH_SECONDS for number in batches})
 
 
+def last_day_cut(table: DataFrame) -> int:
+    """A batch start, in epoch seconds, half-way through the last arrival day that has several batches.
+
+    That day has rows on both sides of it. If no day has several batches, it is the start of the last batch.
+    """
+    arrived_at = F.col("arrived_at")
+    batch = times.period_number(arrived_at, times.BATCH_SECONDS)
+    days = table.groupBy(arrived_at.cast("date")).agg(F.min(batch).alias("first"), F.max(batch).alias("last"))
+    middle = days.selectExpr("max_by(last - (last - first) div 2, (first < last, last))").collect()[0][0]
+    return (middle or 0) * times.BATCH_SECONDS
+
+
 def split_by_arrival(table: DataFrame, cuts: Sequence[int]) -> list[DataFrame]:
     """The rows before, between and after rising cuts in epoch seconds. The filters reach the scan."""
     arrived_at = F.col("arrived_at")
