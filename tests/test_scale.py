@@ -5,9 +5,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyfold.functions import json_text
 from tallyfold.operators.components import component_roots
 from tallyfold.operators.locations import AddressIndex
 from tallyfold.operators.ranking import rank_values
@@ -121,6 +123,17 @@ def test_json_of_any_depth_keeps_its_events(spark, make_data):
     assert_rows(found.selectExpr("project_id", "length(event_json)"), [("7", 24_030), ("8", 49)])
 
 
+def test_decoded_values_do_not_pile_up_in_a_python_worker(spark):
+    parts = {
+        "filler": json_text.Part(pa.string(), lambda _: "x" * 4000),
+        "held": json_text.Part(pa.int64(), lambda _: pa.total_allocated_bytes()),
+    }
+    texts = spark.range(0, 10_000, numPartitions=1).selectExpr("to_json(struct(id)) AS text")
+    decoded = texts.select(json_text.decode_object(F.col("text"), parts).alias("found"))
+    size, growth = decoded.selectExpr("sum(length(found.filler))", "max(found.held) - min(found.held)").first()
+    assert size == 40_000_000 and growth < size / 8
+
+
 def test_a_schema_of_several_pages_rolls_up_without_a_broadcast(spark, make_data, no_broadcast):
     chance = random.Random(6)
     metadata = [{f"m{n}": str(chance.randrange(99)) for n in chance.sample(range(50), size)} for size in range(30)]
