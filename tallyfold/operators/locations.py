@@ -144,8 +144,9 @@ class AddressIndex:
 
     def __init__(self, blocks: DataFrame, ip6_blocks: DataFrame | None = None, reusable: bool = False):
         ranges = _disjoint_ranges(parse_ipv4_blocks(blocks).where("first_address IS NOT NULL"))
-        # A range starts at one of a block's two edges or at the start of a page.
-        self._ranges = Lookup(ranges, ["page"], max_bytes=(2 * blocks.count() + _PAGES) * _RANGE_BYTES)
+        if not reusable:
+            # A range starts at one of a block's two edges or at the start of a page.
+            self._ranges = Lookup(ranges, ["page"], max_bytes=(2 * blocks.count() + _PAGES) * _RANGE_BYTES)
         if reusable or not self._ranges.is_small:
             ranges = materialize(ranges, "address-ranges")
             self._ranges = Lookup(ranges, ["page"], max_bytes=ranges.count() * _RANGE_BYTES)

@@ -162,3 +162,11 @@ def test_columns_and_filters_reach_the_scan(spark, data, capsys):
     assert re.findall(r"(\w+):", read) == ["project_id", "event_date", "user_id", "target_id"]
     pushed = re.findall("PushedFilters: (.*)", plan_of(store.store_heatmap(spark, data.path), capsys))
     assert pushed and all("EqualTo(metric,Latency)" in filters for filters in pushed)
+
+
+def test_a_reusable_address_index_does_not_count_its_blocks(spark, monkeypatch):
+    blocks = spark.sql("SELECT explode(array('10.0.0.0/24', 'junk', NULL)) AS network, 1D AS latitude, 2D AS longitude")
+    monkeypatch.setattr(blocks, "count", lambda: pytest.fail("the blocks were read just to be counted"))
+    events = spark.sql("SELECT explode(array('10.0.0.7', '10.0.1.7', NULL)) AS ip_address")
+    found = AddressIndex(blocks, reusable=True).resolve(events).select("ip_address", "network")
+    assert_rows(found, [("10.0.0.7", "10.0.0.0/24"), ("10.0.1.7", None), (None, None)])
