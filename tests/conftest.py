@@ -61,6 +61,20 @@ def configure(spark):
         spark.conf.unset(setting)
 
 
+@pytest.fixture
+def fetched(spark, monkeypatch) -> list[list[str]]:
+    """The files behind each result that is fetched during a test. One that comes from a cache has none."""
+    frame, seen = type(spark.range(0)), []
+    for name in ("collect", "toLocalIterator"):
+
+        def watched(rows, fetch=getattr(frame, name)):
+            seen.append(rows.inputFiles())
+            return fetch(rows)
+
+        monkeypatch.setattr(frame, name, watched)
+    return seen
+
+
 @pytest.fixture
 def no_broadcast(configure):
     """Treat every lookup as too large to broadcast."""

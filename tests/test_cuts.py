@@ -1,18 +1,22 @@
 """Streams fed piece by piece with made-up rows: results must not depend on where the pieces are cut."""
 
 import itertools
+import re
 from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfold.operators.locations import AddressIndex
 from tallyfold.operators.projects import Projects
 from tallyfold.sinks.connector import ConnectorStore
+from tallyfold.sinks.tables import CarriedRows
 from tallyfold.sources.projects import write_project_file
 from tallyfold.sources.records import shard_streams
 from tallyfold.sources.tables import SCHEMAS, load
 from tallyfold.streaming import intake, registry, rollups, service
+from tallyfold.streaming.batches import whole_batches
 from tallyfold.streaming.runs import Run
 from tallyfold.streaming.service import RollupService, ServiceSettings
 from tallyfold.streaming.throttle import INTAKE_LOG, Throttle
@@ -85,6 +89,51 @@ def test_an_external_store_only_gets_closed_batches_and_a_straggler_replaces_not
     assert len(set(sent["rollup.id"].to_pylist())) == 3
 
 
+def test_the_open_batch_takes_no_pass_over_all_events(spark, make_data, make_service, monkeypatch, fetched, capsys):
+    records = load(spark, make_data(stream_records=[sent_at(1), sent_at(60)]).path, "stream_records")
+    monkeypatch.setattr(RollupService, "_roll_up", lambda *_: None)
+    monkeypatch.setattr(CarriedRows, "hand_on", lambda self, rows, *_: rows.explain("formatted"))
+    make_service().process(records, 0)
+    assert not [file for files in fetched for file in files if "/rows/" in file]
+    assert re.search(r"PushedFilters: .*EqualTo\(batch_second,", capsys.readouterr().out)
+
+
+def test_only_a_configured_projects_event_closes_the_open_batch(spark, tmp_path, run, make_service):
+    source, repeated, later = Source(spark, tmp_path, "stream_records"), sent_at(1, Latency=1), at(minutes=9)
+    # The broken payloads are made up for the test.
+    broken = [record("{", later), record("{", None), record("", later) | {"payload": None}]
+    for piece in ([repeated, repeated], [*broken, record(wrapped(event(99)), later)], [sent_at(2, Latency=4)]):
+        source.deliver(*piece)
+        make_service().work_off(source.stream)
+    assert_rows(sums(make_service().store.read(spark)), [(NOON, ("Latency",), (6.0,))])
+    assert service.QUARANTINE.read(spark, run.output).count() == len(broken)
+
+
+@pytest.mark.parametrize(
+    ("minutes", "worked_on", "left_open"),
+    [
+        ([], [], [0]),
+        ([None], [None], [0]),
+        ([0, 0], [0, 0, 0], [0, 0, 0]),
+        ([0, 1], [0, 0, 1], [1]),
+        ([1, None], [1, None], [1]),
+        ([-1], [-1], [0]),
+        ([-1, 0], [-1, 0, 0], [0, 0]),
+        ([-1, 1], [-1, 1], [1]),
+        ([-1, 0, 1], [-1, 0, 0, 1], [1]),
+    ],
+)
+def test_a_carried_batch_only_joins_rows_that_continue_it(spark, tmp_path, minutes, worked_on, left_open):
+    def batch_rows(starts: list[int | None]):
+        offsets = spark.range(1).select(F.explode(F.lit(starts).cast("array<int>")).alias("minutes"))
+        return offsets.selectExpr("TIMESTAMP_NTZ '1970-01-01' + minutes * INTERVAL 1 MINUTE AS batch_start")
+
+    whole_batches(batch_rows([0]), str(tmp_path), 0)
+    assert_rows(whole_batches(batch_rows(minutes), str(tmp_path), 1).rows, tuples(batch_rows(worked_on)))
+    carried = pq.read_table(tmp_path / "open_batch" / "slot=1", columns=["batch_start"])
+    assert_rows(carried, tuples(batch_rows(left_open)))
+
+
 def test_one_file_with_a_hot_shard_passes_within_the_cap(spark, tmp_path, monkeypatch, run, make_service):
     stored, stage = [], service.staged
     monkeypatch.setattr(service, "staged", lambda rows: stored.extend(tuples(rows.select("project_id"))) or stage(rows))
