@@ -6,9 +6,12 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfold.plans import rollups, schemas, service
-from tallyfold.sinks.documents import from_flat_json
+from tallyfold.sinks.documents import DOCUMENT_SCHEMA, from_flat_json
+from tallyfold.sinks.tables import no_rows
+from tallyfold.sinks.wide import for_each_wide_table
 from tests import plain
 from tests.dataset import assert_rows, tuples
 from tests.odd_rows import at, event, line, project, record, wrapped
@@ -32,6 +35,24 @@ def test_wide_tables_have_all_columns_under_each_projects_own_names(spark, make_
     assert len(rows) == 52 and json.loads(rows["58"].document)["max(only58)"] == 58
 
 
+@pytest.mark.parametrize(
+    ("names", "expected"), [(["7", "7", "a/b=%", "", None, "undeclared"], [("", 1), ("7", 2), ("a/b=%", 1)]), ([], [])]
+)
+def test_the_tables_that_have_documents_are_found_without_reading_these(spark, fetched, names, expected):
+    def of_projects(ids: list[str | None]):
+        return spark.range(1).select(F.explode(F.lit(ids).cast("array<string>")).alias("project_id"))
+
+    documents = of_projects(names).unionByName(no_rows(spark, DOCUMENT_SCHEMA), allowMissingColumns=True)
+    facts = "'Geohash' AS column_name", "'string' AS column_type", "'Geohash' AS field_name"
+    columns = of_projects(["7", "a/b=%", "", None, "idle"]).selectExpr(
+        "project_id", *facts, "'dimension' AS field_role", "string(NULL) AS aggregation"
+    )
+    sizes = []
+    for_each_wide_table(documents, columns, F.col("project_id"), lambda to, rows, _: sizes.append((to, rows.count())))
+    assert sorted(sizes) == expected
+    assert fetched == [[]]
+
+
 def test_a_dimension_is_only_renamed_if_an_aggregate_has_its_name(spark, make_data):
     body = event(**{"count(items)": "free", "min(Latency)": "taken"}, Latency=1)
     columns = schemas.target_mapping(spark, make_data(event_lines=[line(body)], projects=[project("7")]).path)
