Gather the faults once in quarantine_bad_input

Symptom: The faults were gathered from all decoded elements twice, once to size them for a broadcast and once to join them.
Evidence: With 284,176 records, the 353 MB of cached elements were scanned three times, and two of these stages were the same aggregation.
Fix: The faults are sized while the good events are written, from their count and an estimate of their groups; that size only chooses the kind of join.
Effect: at 1 GB of input CPU 544 -> 716 s, shuffle 2.35 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 11.44 -> 7.87 GB, longest task 21 -> 31 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2028 -> 2376 s, shuffle 13.77 -> 13.71 GB, spill 0.06 -> 0.00 GB, read 62.69 -> 42.55 GB, longest task 47 -> 57 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 580 -> 456 s, shuffle 2.35 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 11.44 -> 7.87 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -1,6 +1,6 @@
 """Decoding, routing and accounting for what arrives."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions import times
@@ -29,6 +29,11 @@ WELL_KNOWN_MEMBERS = (
     events.LATITUDE,
 )
 
+# A generous measure of the faults in a broadcast, where each record and reason is a row that lists its positions.
+_FAULT_BYTES = """
+    160 * approx_count_distinct(if(reason IS NULL, NULL, xxhash64(record_id, reason))) + 4 * count(reason) AS bytes
+"""
+
 
 def envelope_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each record's kind of envelope, and how many elements and events it carries.
@@ -62,13 +67,16 @@ def quarantine_bad_input(spark: SparkSession, data_dir: str, output: str | None
     columns = ["record_id", "event_position", "arrived_at", "project_id", "event_time", "event_json"]
 
     with cached(judged.select(*columns, "reason").distinct()) as elements:
-        write_table(elements.where("reason IS NULL AND event_position > 0").select(columns), f"{output}/good_events")
+        # The faults are sized on the way, or the lookup would gather them twice.
+        size = Observation()
+        good = elements.observe(size, F.expr(_FAULT_BYTES)).where("reason IS NULL AND event_position > 0")
+        write_table(good.select(columns), f"{output}/good_events")
         faults = (
             elements.where("reason IS NOT NULL")
             .groupBy("record_id", "reason")
             .agg(F.sort_array(F.collect_list("event_position")).alias("event_positions"))
         )
-        originals = Lookup(faults, ["record_id"]).join(load(spark, data_dir, "stream_records"))
+        originals = Lookup(faults, ["record_id"], size.get["bytes"]).join(load(spark, data_dir, "stream_records"))
         rejected = events.with_arrival_day(originals.dropDuplicates(["record_id", "reason"]))
         quarantine = saved(rejected, f"{output}/quarantine", ["reason", "arrival_day"])
     return quarantine.select(
